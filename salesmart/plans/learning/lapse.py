@@ -5,8 +5,8 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import model
@@ -20,7 +20,7 @@ _PRIOR_DAYS = 90
 
 
 def customer_histories(orders: DataFrame, today: date, until: date) -> DataFrame:
-    """Each customer's ``features`` as known ``today``, and whether they ``lapsed``: no order by ``until``."""
+    """Each customer's ``signals`` as known ``today``, and whether they ``lapsed``: no order by ``until``."""
     ordered = F.col("orderdate")
     age = F.when(ordered <= today, F.datediff(F.lit(today), ordered))
     customers = labelled(orders, ["customer_id", "orderdate"]).where(ordered <= until).groupBy("customer_id")
@@ -34,8 +34,22 @@ def customer_histories(orders: DataFrame, today: date, until: date) -> DataFrame
     # Silence means more in a frequent buyer: this is how many orders the usual pace would have brought.
     pace = F.col("orders") / (F.col("tenure_days") - F.col("recency_days") + _PRIOR_DAYS)
     signals = ["orders", "recency_days", "tenure_days", "recent_orders", pace * F.col("recency_days")]
-    features = array_to_vector(F.array(*map(F.log1p, signals)))
-    return histories.where(F.col("orders") > 0).withColumn("features", features)
+    return histories.where(F.col("orders") > 0).withColumn("signals", F.array(*map(F.log1p, signals)))
+
+
+def fit_lapse(histories: DataFrame) -> Column:
+    """A logistic regression on ``histories``, as an expression that gives a probability from ``signals``.
+
+    If the examples do not show both outcomes, there is nothing to learn but their smoothed share.
+    """
+    features, label = array_to_vector(F.col("signals")), F.col("lapsed").cast("int")
+    examples = materialize(histories.select(features.alias("features"), label.alias("label")), "examples")
+    total, lapsed = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if lapsed in (0, total):
+        return F.lit((lapsed + 1) / (total + 2))
+    fit = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
+    terms = (F.col("signals")[index] * float(weight) for index, weight in enumerate(fit.coefficients.toArray()))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(fit.intercept))))
 
 
 def lapse_probabilities(orders: DataFrame, today: date, until: date) -> DataFrame:
@@ -44,17 +58,10 @@ def lapse_probabilities(orders: DataFrame, today: date, until: date) -> DataFram
     The model learns from the same question asked one such period earlier, whose answer is known by today.
     Later orders only fill in ``lapsed``, for judging it.
     """
-    earlier = customer_histories(orders, today - (until - today), today)
-    examples = materialize(earlier.select("features", F.col("lapsed").cast("int").alias("label")), "examples")
-    total, lapsed = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-
-    current = customer_histories(orders, today, until)
-    if 0 < lapsed < total:
-        current = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples).transform(current)
-        probability = vector_to_array(F.col("probability"))[1]
-    else:
-        probability = F.lit((lapsed + 1) / (total + 2))
-    return current.select("customer_id", "orders", "recency_days", "lapsed", probability.alias("lapse_probability"))
+    probability = fit_lapse(customer_histories(orders, today - (until - today), today))
+    return customer_histories(orders, today, until).select(
+        "customer_id", "orders", "recency_days", "lapsed", probability.alias("lapse_probability")
+    )
 
 
 def run_customer_lapse_model(
