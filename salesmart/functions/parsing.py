@@ -46,9 +46,19 @@ def try_parse(text: Column, kind: T.DataType) -> Column:
 
 
 def parse(text: Column, kind: T.DataType, label: str) -> Column:
-    """Like :func:`try_parse`, but malformed text fails the job with a message naming ``label``."""
-    complaint = F.concat(F.lit(f"{label} is not a valid {kind.simpleString()}: "), text)
-    return F.when(text.isNotNull(), F.coalesce(try_parse(text, kind), F.raise_error(complaint)))
+    """Like :func:`try_parse`, but malformed text fails the job with a message naming ``label``.
+
+    Nearly all text is exactly how Spark prints its value, and needs no pattern. The rest is checked inside a
+    lambda: inlined for a dozen columns, the check would make the generated method too long for the JVM to
+    compile, and reading a file three times slower.
+    """
+
+    def checked(unusual: Column) -> Column:
+        complaint = F.concat(F.lit(f"{label} is not a valid {kind.simpleString()}: "), unusual)
+        return F.coalesce(try_parse(unusual, kind), F.raise_error(complaint))
+
+    value = text.try_cast(kind)
+    return F.when(value.cast("string").eqNullSafe(text), value).otherwise(F.transform(F.array(text), checked)[0])
 
 
 def csv_fields(record: Column, width: int) -> Column:

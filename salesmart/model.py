@@ -19,6 +19,7 @@ from salesmart.functions.revenue import discount_amount, gross_revenue, net_reve
 from salesmart.operators.changes import apply_changes
 from salesmart.operators.filters import EVERYTHING, Selection
 from salesmart.operators.measures import SUMS, sums_of
+from salesmart.operators.parallelism import spread_if_compact
 from salesmart.schemas import FACT, PRODUCT_DIM, SUPPLIERS_DIM, VIEW_COLUMNS, VIEW_PRODUCT_COLUMNS, StarTable
 from salesmart.sources.tables import Source, replacing
 
@@ -84,7 +85,8 @@ def priced_lines(source: Source) -> DataFrame:
 
 def line_sums(source: Source) -> DataFrame:
     """The number of ``lines`` and their sums for every order id in ``order_details``."""
-    return priced_lines(source).groupBy("orderid").agg(F.count("*").alias("lines"), *sums_of(SUMS))
+    lines = spread_if_compact(_renamed(source["order_details"], _LINE), "orderid")
+    return with_amounts(lines).groupBy("orderid").agg(F.count("*").alias("lines"), *sums_of(SUMS))
 
 
 def with_order_attributes(rows: DataFrame, source: Source, *attributes: str) -> DataFrame:
@@ -110,14 +112,16 @@ def order_lines(source: Source, *attributes: str, selection: Selection = EVERYTH
     """The selected order lines with their amounts, the columns of :func:`orders`, and ``attributes``.
 
     Customers are looked up once per order rather than per line. The join on the order comes last, which
-    leaves the lines of an order together for counting distinct orders.
+    leaves the lines of an order together for counting distinct orders, and the wide amounts are calculated
+    only after it.
     """
     wanted = {*attributes, *selection.labels}
-    lines = priced_lines(source)
+    lines = _renamed(source["order_details"], _LINE)
     if wanted.intersection(_PRODUCT_ATTRIBUTES):
         catalog = product_dim(source).withColumnRenamed("unitprice", "listprice")
         lines = lines.join(catalog.select("productid", *_PRODUCT_ATTRIBUTES), "productid", "left")
-    return selection.apply(lines.join(orders(source, *wanted), "orderid"))
+    joined = spread_if_compact(lines, "orderid").join(orders(source, *wanted), "orderid")
+    return with_amounts(selection.apply(joined))
 
 
 def with_totals(rows: DataFrame, source: Source, how: str = "inner") -> DataFrame:
