@@ -120,7 +120,12 @@ def order_lines(source: Source, *attributes: str, selection: Selection = EVERYTH
     if wanted.intersection(_PRODUCT_ATTRIBUTES):
         catalog = product_dim(source).withColumnRenamed("unitprice", "listprice")
         lines = lines.join(catalog.select("productid", *_PRODUCT_ATTRIBUTES), "productid", "left")
-    joined = spread_if_compact(lines, "orderid").join(orders(source, *wanted), "orderid")
+    if lines.isStreaming:
+        # A batch touches few of the orders, so it finds those first and looks up only theirs.
+        found = lines.join(spread_if_compact(orders(source), "orderid"), "orderid")
+        joined = with_order_attributes(found, source, *wanted)
+    else:
+        joined = spread_if_compact(lines, "orderid").join(orders(source, *wanted), "orderid")
     return with_amounts(selection.apply(joined))
 
 
@@ -204,6 +209,6 @@ def after_order_changes(source: Source) -> Source:
 def lines_of(source: Source, named: DataFrame) -> DataFrame:
     """The rows of ``order_details`` whose ``order_id`` occurs in ``named``.
 
-    Where few orders are named, this drops all other lines at the scan, before any shuffle.
+    Where ``named`` is stored in small files, this drops all other lines at the scan, before any shuffle.
     """
     return source["order_details"].join(named.select("order_id").distinct(), "order_id", "left_semi")

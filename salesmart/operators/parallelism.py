@@ -1,14 +1,33 @@
-"""Keeping all cores busy on inputs that are small in bytes but not in rows."""
+"""Keeping all cores busy where one Spark job, or one small file, would not."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 _MEGABYTE = 1024 * 1024
 # By default, Spark gives a task no less than this much of a file.
 _SMALLEST_SPLIT = 4 * _MEGABYTE
 
 
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """``action`` for each of a few independent ``items``, with their Spark jobs running side by side.
+
+    All actions run to their end before the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        # Each thread needs its own copy of the caller's job group and other local properties.
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in running]
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark plans with: for a scan that of its files, and enormous where it is unknown."""
     return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from salesmart import model
 from salesmart.operators.columns import stack
 from salesmart.operators.measures import LINE_INPUTS, summarize
-from salesmart.plans.migration.publish import store
 from salesmart.schemas import FACT
 from salesmart.sources.scratch import ScratchTable, materialize
 from salesmart.sources.tables import ParquetSource, Source
@@ -80,7 +79,7 @@ def serve_reports(snapshot: Snapshot, labels: Sequence[str] = REPORT_LABELS) ->
 
 def _store_report_lines(source: Source, warehouse: Warehouse) -> None:
     lines = model.order_lines(source, *REPORT_LABELS)
-    store(warehouse, FACT, lines.select(*LINE_INPUTS, *REPORT_LABELS, "orderdate"))
+    warehouse.replace_table(FACT.name, lines.select(*LINE_INPUTS, *REPORT_LABELS))
 
 
 def run_cached_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -36,12 +36,13 @@ def refresh_fact(source: Source, warehouse: Warehouse) -> list[int]:
     if newest is None:
         return []
 
-    winners = winning_changes(feed.join(arrived, "order_id", "left_semi"), "order_id")
-    changed = replacing(source, order_headers=surviving(winners), order_details=model.lines_of(source, arrived))
+    # Once stored, the ids have a known size, and are broadcast to the large tables if they are few.
+    named = ScratchTable(arrived.select("order_id").distinct(), "changed_orders")
+    headers = surviving(winning_changes(feed.join(named.rows, "order_id", "left_semi"), "order_id"))
+    changed = replacing(source, order_headers=headers, order_details=model.lines_of(source, named.rows))
     rebuilt = ScratchTable(with_month_partition(model.fact(changed)), "rebuilt_lines")
 
-    stored = warehouse.read(FACT.name)
-    changed_ids = arrived.select(F.col("order_id").alias("orderid")).distinct()
+    stored, changed_ids = warehouse.read(FACT.name), named.rows.toDF("orderid")
     outdated = stored.join(changed_ids, "orderid", "left_semi")
     affected = outdated.select(MONTH_PARTITION).union(rebuilt.rows.select(MONTH_PARTITION)).distinct()
     months = sorted(row[0] for row in affected.collect())
@@ -49,6 +50,7 @@ def refresh_fact(source: Source, warehouse: Warehouse) -> list[int]:
     kept = stored.where(F.col(MONTH_PARTITION).isin(months)).join(changed_ids, "orderid", "left_anti")
     warehouse.replace_partitions(FACT.name, kept.unionByName(rebuilt.rows), MONTH_PARTITION, months)
     warehouse.set_property(FACT.name, FEED_POSITION, str(newest))
+    named.drop()
     rebuilt.drop()
     return months
 

@@ -78,7 +78,7 @@ class MaintainedSummary(ABC):
 
     def _groups_changed_since(self, version: int) -> DataFrame:
         entered = self.ledger.written_since(version)
-        replaced = self.ledger.read(version).join(entered, self.key, "left_semi")
+        replaced = self.ledger.lookup(entered, version)
         taken_back = replaced.withColumns({name: -F.col(name) for name in self.amounts})
         changes = self._sum(entered.unionByName(taken_back))
         stored = self.summary.read().select(*self.groups, F.struct(*self.amounts).alias("stored"))

@@ -11,9 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.ranking import first_per_group
-from salesmart.sources.scratch import ScratchTable, materialize
+from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import ParquetSource
 
+_POOL = ["pool", "private"]
+# While no order is larger, each is kept in one partition and its pool is summed without a shuffle.
+_LARGEST_ORDER_KEPT_TOGETHER = 100_000
+# A score is 16 bytes, so this many make a broadcast of a few tens of megabytes.
+_MOST_SCORES_BROADCAST = 1_000_000
+# The lineage is cut after this many steps.
+_STEPS_PER_WRITE = 5
+
 
 def basket_members(details: DataFrame) -> DataFrame:
     """Each product once per order that holds other products too, with the number of those ``partners``."""
@@ -41,24 +49,45 @@ def neighbour_counts(members: DataFrame) -> DataFrame:
     return counts.groupBy("productid").agg(F.sum("partners").alias("neighbours"))
 
 
+def pool_stakes(members: DataFrame, products: DataFrame) -> DataFrame:
+    """The pools that each product pays its score per link into, and how many times it ``draws`` each of them.
+
+    Every order is a pool that its products draw once. What a product paid in itself is no link, so it also has
+    a private pool, which it draws negatively once for each of its orders.
+    """
+    shared = members.join(products, "productid").select("productid", "order_id", F.lit(False), "links", F.lit(1))
+    private = products.select("productid", "productid", F.lit(True), "links", -F.col("orders"))
+    return shared.union(private).toDF("productid", *_POOL, "links", "draws")
+
+
 def affinity_scores(members: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of the linked products after ``iterations`` steps; the scores add up to 1."""
-    products = materialize(
-        members.groupBy("productid").agg(F.count("*").alias("orders"), F.sum("partners").alias("weight")), "products"
+    totals = members.groupBy("productid").agg(
+        F.count("*").alias("orders"), F.sum("partners").alias("links"), F.max("partners").alias("largest_order")
     )
-    even_share = 1 / max(products.count(), 1)
-    current = ScratchTable(products.withColumn("score", F.lit(even_share)), "scores")
-    per_link = F.col("score") / F.col("weight")
-    for _ in range(iterations):
-        sent = members.join(current.rows.select("productid", per_link.alias("sent")), "productid")
-        pools = sent.groupBy("order_id").agg(F.sum("sent").alias("pool"))
-        received = members.join(pools, "order_id").groupBy("productid").agg(F.sum("pool").alias("pooled"))
-        # Each pool also holds what the product itself put in, which is no link and is taken out again.
-        score = (1 - damping) * even_share + damping * (F.col("pooled") - F.col("orders") * per_link)
-        updated = current.rows.join(received, "productid").withColumn("score", score).drop("pooled")
-        earlier, current = current, ScratchTable(updated, "scores")
-        earlier.drop()
-    return current.rows.select("productid", "score")
+    products = materialize(totals, "linked_products")
+    product_count, largest_order = products.agg(F.count("*"), F.zeroifnull(F.max("largest_order"))).first()
+
+    stakes = pool_stakes(members, products)
+    if largest_order <= _LARGEST_ORDER_KEPT_TOGETHER:
+        width = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        stakes = stakes.repartition(width, *_POOL).sortWithinPartitions(_POOL)
+    stakes.persist().count()
+
+    even_share = 1 / max(product_count, 1)
+    paid = F.sum(F.col("score") / F.col("links")).alias("paid")
+    drawn = ((1 - damping) * even_share + damping * F.sum(F.col("paid") * F.col("draws"))).alias("score")
+    scores = products.select("productid", F.lit(even_share).alias("score"))
+    try:
+        for step in range(1, iterations + 1):
+            known = F.broadcast(scores) if product_count <= _MOST_SCORES_BROADCAST else scores.hint("merge")
+            pools = stakes.join(known, "productid").groupBy(_POOL).agg(paid)
+            scores = stakes.join(pools.hint("merge"), _POOL).groupBy("productid").agg(drawn)
+            if step % _STEPS_PER_WRITE == 0 or step == iterations:
+                scores = materialize(scores, "scores")
+    finally:
+        stakes.unpersist()
+    return scores
 
 
 def product_affinity(details: DataFrame) -> DataFrame:

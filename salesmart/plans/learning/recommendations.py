@@ -44,7 +44,7 @@ def taste_clusters(purchases: DataFrame, clusters: int = 16, signal_products: in
         CountVectorizer(inputCol="signals", outputCol="bought"),
         IDF(inputCol="bought", outputCol="telling"),
         Normalizer(inputCol="telling", outputCol="features"),
-        KMeans(k=clusters, seed=0, maxIter=15, tol=0.01, predictionCol="taste"),
+        KMeans(k=clusters, seed=0, maxIter=15, tol=0.01, solver="row", predictionCol="taste"),
     ]
     placed = Pipeline(stages=steps).fit(profiles).transform(profiles)
     return materialize(placed.select("customer_id", "owned", "taste"), "tastes")
@@ -71,13 +71,19 @@ def taste_rankings(purchases: DataFrame, tastes: DataFrame) -> DataFrame:
 def recommend(purchases: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` best products that each customer of ``purchases`` has not bought, or all that remain.
 
-    Someone who owns n products is sure to find them among the first n + ``count`` of their taste's ranking.
+    Someone who owns n products finds them within the first n + ``count`` places of their taste's ranking, each
+    at most ``count`` places after the top or after a product they own. Only those places are tried.
     """
     tastes = taste_clusters(purchases)
-    ranking = taste_rankings(purchases, tastes).withColumnRenamed("position", "place")
-    places = tastes.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owned") + count)))
-    new = places.join(ranking, ["taste", "place"]).join(purchases, _PURCHASE, "left_anti")
-    return top_per_group(new, ["customer_id"], ["place"], count).select("customer_id", "position", "productid", "score")
+    ranking = materialize(taste_rankings(purchases, tastes).withColumnRenamed("position", "place"), "rankings")
+    placed = purchases.join(tastes, "customer_id").join(ranking, ["taste", "productid"])
+    taken = placed.where(F.col("place") < F.col("owned") + count).select("customer_id", "taste", "place")
+    starts = taken.union(tastes.select("customer_id", "taste", F.lit(0)))
+    tried = starts.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(count))))
+    nearest = tried.groupBy("customer_id", "taste", (F.col("place") + F.col("step")).alias("place"))
+    free = nearest.agg(F.min("step").alias("step")).where(F.col("step") > 0)
+    offers = top_per_group(free, ["customer_id"], ["place"], count).join(ranking, ["taste", "place"])
+    return offers.select("customer_id", "position", "productid", "score")
 
 
 def backtest(lines: DataFrame, cutoff: date) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from salesmart import model
 from salesmart.operators.measures import labelled, measure, sums_of
+from salesmart.operators.parallelism import concurrently
 from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import ParquetSource, Source
 from salesmart.sources.warehouse import Warehouse
@@ -47,7 +48,9 @@ def assign_segments(values: DataFrame, segments: int = 5, attempts: int = 3) ->
     )
     logged = customers.withColumns(axes)
     points = scaling.fit(logged).transform(logged)
-    fits = (KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points) for seed in range(attempts))
+    # The row solver also works when there are fewer distinct points than segments.
+    starts = [KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row") for seed in range(attempts)]
+    fits = concurrently(points.sparkSession, lambda start: start.fit(points), starts)
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return best.transform(points).select(*customers.columns, F.col("prediction").alias("segment"))
 

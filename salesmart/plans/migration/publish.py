@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salesmart import model
 from salesmart.functions.dates import month_partition
 from salesmart.operators.columns import stack
+from salesmart.operators.parallelism import concurrently
 from salesmart.plans.quality.profile import profile_tables
 from salesmart.schemas import (
     ANALYSIS_VIEW,
@@ -64,8 +65,7 @@ def publish_views(warehouse: Warehouse, tables: Sequence[StarTable] = STAR_TABLE
 
 def publish(source: Source, warehouse: Warehouse, tables: Sequence[StarTable] = STAR_TABLES) -> Warehouse:
     """Build ``tables`` straight from the source, without CSV in between, and publish their views."""
-    for table in tables:
-        store(warehouse, table, model.star_table(source, table))
+    concurrently(warehouse.spark, lambda table: store(warehouse, table, model.star_table(source, table)), tables)
     publish_views(warehouse, tables)
     return warehouse
 

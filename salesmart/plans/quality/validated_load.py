@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import model
+from salesmart.operators.parallelism import concurrently
 from salesmart.plans.migration.publish import store
 from salesmart.schemas import FACT
 from salesmart.sources.tables import ParquetSource, Source
@@ -41,8 +42,11 @@ def load_validated(source: Source, warehouse: Warehouse) -> None:
     outcome = F.when(F.col("has_order"), line_outcome()).otherwise("no_order")
     judged = model.priced_lines(source).join(headers, "orderid", "left").withColumn("outcome", outcome)
     rejected = judged.where(F.col("outcome") != ACCEPTED).select(*_LINE_VALUES, "outcome")
-    warehouse.replace_table(QUARANTINE, rejected)
-    store(warehouse, FACT, model.fact(source).where(line_outcome() == ACCEPTED))
+    writes = [
+        lambda: warehouse.replace_table(QUARANTINE, rejected),
+        lambda: store(warehouse, FACT, model.fact(source).where(line_outcome() == ACCEPTED)),
+    ]
+    concurrently(warehouse.spark, lambda write: write(), writes)
 
 
 def stored_outcomes(warehouse: Warehouse) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # No join carries a broadcast hint. Spark chooses from measured sizes, and splits the partition of a
+    # Lookups carry no broadcast hint. Spark chooses from measured sizes, and splits the partition of a
     # best-selling product or a dominant customer even where that costs one more shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -55,6 +55,11 @@ class KeyedTable:
             return rows
         return rows.join(self._scan(patches), self.key, "left_anti").unionByName(self._newest(patches))
 
+    def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """Like :meth:`read`, but only the rows of ``keys``, which are picked out before anything is merged."""
+        found = self._scan(self._visible(version)).join(keys, self.key, "left_semi")
+        return first_per_group(found, self.key, [F.desc(_VERSION)]).drop(_VERSION)
+
     def written_since(self, version: int) -> DataFrame:
         """The current rows of the keys that were upserted after an earlier ``version``."""
         return self._newest([p for p in self._parts() if p.kind == _PATCH and p.version > version])

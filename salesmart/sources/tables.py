@@ -11,6 +11,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.operators.parallelism import concurrently
 from salesmart.schemas import ORDER_DATABASE, SOURCE_TABLES
 from salesmart.sources import files
 
@@ -59,8 +60,10 @@ class ParquetSource(Mapping[str, DataFrame]):
 
         Parquet reads a declared column that the files lack as nulls, which a migration would then publish.
         """
-        for name in ORDER_DATABASE:
-            if not files.exists(self.spark, self.path(name)):
-                raise SourceError(f"source table {name} is missing from {self.folder}")
-            require_columns(name, self.spark.read.parquet(self.path(name)).columns)
+        concurrently(self.spark, self._check, list(ORDER_DATABASE))
         return self
+
+    def _check(self, name: str) -> None:
+        if not files.exists(self.spark, self.path(name)):
+            raise SourceError(f"source table {name} is missing from {self.folder}")
+        require_columns(name, self.spark.read.parquet(self.path(name)).columns)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,7 +44,7 @@ class Warehouse:
         placement = f"LOCATION {_literal(str(location))}" if location else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(namespace)} {placement}")
         described = spark.sql(f"DESCRIBE NAMESPACE {_identifier(namespace)}").collect()
-        self.location = dict(described)["Location"]
+        self.location = unquote(dict(described)["Location"])
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:

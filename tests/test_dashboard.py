@@ -2,7 +2,6 @@
 
 from datetime import date
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from salesmart.plans.dashboard.snapshot import Snapshot
 from salesmart.plans.migration.publish import publish
 from salesmart.plans.quality.verify import control_totals
 from salesmart.schemas import ANALYSIS_VIEW
+from salesmart.sources.scratch import scratch_root
 from salesmart.sources.tables import ParquetSource, replacing
 from salesmart.sources.warehouse import Warehouse
 from tests.compare import rows_of
@@ -146,7 +146,7 @@ def test_an_empty_selection_leaves_only_the_cards(published):
 def test_a_snapshot_outlives_a_reload_and_the_loss_of_its_cache(spark, shop, warehouse):
     publish(shop, warehouse)
     with Snapshot(warehouse, ANALYSIS_VIEW) as snapshot:
-        first_copy = Path(urlparse(snapshot.rows.inputFiles()[0]).path)
+        [first_copy] = Path(scratch_root(spark)).glob("snapshot_*")
         publish(replacing(shop, order_headers=shop["order_headers"].where("order_id = 1")), warehouse)
         spark.catalog.clearCache()
         assert (snapshot.generation, snapshot.rows.count()) == (1, 5)

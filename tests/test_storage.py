@@ -66,16 +66,17 @@ def test_a_record_with_missing_fields_fails_the_read(spark, tmp_path):
 
 @pytest.mark.parametrize("partition_by", [None, "key"])
 def test_a_table_is_replaced_only_by_a_finished_write(spark, warehouse, partition_by):
-    warehouse.replace_table("t", pairs(spark, (1, "old")), partition_by)
+    [old_file] = warehouse.replace_table("t", pairs(spark, (1, "old")), partition_by).inputFiles()
     warehouse.replace_view("v", f"SELECT key, value FROM {warehouse.qualified('t')}")
     with pytest.raises(Exception, match="stop"):
         warehouse.replace_table("t", failing(pairs(spark, (2, "broken"))), partition_by)
     assert rows_of(warehouse.read("v")) == [(1, "old")]
 
-    warehouse.replace_table("t", pairs(spark, (3, "new")), partition_by)
+    [new_file] = warehouse.replace_table("t", pairs(spark, (3, "new")), partition_by).inputFiles()
     assert rows_of(warehouse.read("v")) == [(3, "new")]
     assert list(base_tables(spark, warehouse.namespace)) == ["t"]
-    assert len(warehouse.superseded_folders("t")) == 2
+    superseded = [Path(folder).name for folder in warehouse.superseded_folders("t")]
+    assert any(name in old_file for name in superseded) and not any(name in new_file for name in superseded)
 
 
 def test_partitions_are_replaced_added_and_dropped_without_touching_others(spark, warehouse):
@@ -105,6 +106,7 @@ def test_a_keyed_table_keeps_the_newest_row_of_each_key(spark, tmp_path):
     assert reopened.version() == 3
     assert rows_of(reopened.read()) == [(1, "d"), (2, "b"), (3, "c")]
     assert rows_of(reopened.read(version=1)) == [(1, "a"), (2, "b"), (3, "b")]
+    assert rows_of(reopened.lookup(pairs(spark, (3, ""), (9, "")), version=1)) == [(3, "b")]
     assert rows_of(reopened.written_since(1)) == [(1, "d"), (3, "c")]
     assert len({Path(path).parent for path in reopened.read().inputFiles()}) == 2
     with pytest.raises(ValueError, match="already at version 3"):
