@@ -69,14 +69,14 @@ FROM (SELECT shippingcompany, strftime(order_date, '%Y-%m') AS month, count(*) A
 """
 
 ORDER_BACKLOG = f"""{STAR_SCHEMA},
-open_days AS (
-    SELECT shippingcompany, order_id AS orderid,
-           unnest(generate_series(order_date, least(shipped_date - 1, today.today), INTERVAL 1 DAY))::DATE AS as_of_date
-    FROM {_CARRIED}, today WHERE shippingcompany IS NOT NULL
+valued AS (
+    SELECT shippingcompany, order_date, least(shipped_date - 1, (FROM today)) AS last_open, net
+    FROM {_CARRIED} LEFT JOIN (SELECT orderid, sum(netrevenue) AS net FROM priced GROUP BY 1) ON orderid = order_id
+    WHERE shippingcompany IS NOT NULL
 )
-SELECT shippingcompany, as_of_date, count(DISTINCT orderid) AS open_orders,
-       coalesce(sum(netrevenue), 0)::DOUBLE AS open_netrevenue
-FROM open_days LEFT JOIN priced USING (orderid) GROUP BY 1, 2
+SELECT shippingcompany, as_of_date, count(*) AS open_orders, coalesce(sum(net), 0)::DOUBLE AS open_netrevenue
+FROM (SELECT *, unnest(generate_series(order_date, last_open, INTERVAL 1 DAY))::DATE AS as_of_date FROM valued)
+GROUP BY 1, 2
 """
 
 SUPPLIER_CATALOG = f"""{STAR_SCHEMA}

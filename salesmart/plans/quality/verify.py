@@ -63,10 +63,30 @@ def diff_facts(old: DataFrame, new: DataFrame) -> DataFrame:
     What is compared is the number of lines and the columns that come from the order, which all lines of an
     order share within one copy.
     """
+    counted = (fact.groupBy(*_LINE_KEY, *_ORDER_COLUMNS).agg(F.count("*").alias("lines")) for fact in (old, new))
+    return _diff_counted(*counted)
 
-    def side(fact: DataFrame, name: str) -> DataFrame:
-        counted = fact.groupBy(*_LINE_KEY, *_ORDER_COLUMNS).agg(F.count("*").alias(f"{name}_lines"))
-        return counted.select(*_LINE_KEY, f"{name}_lines", F.struct(*_ORDER_COLUMNS).alias(name))
+
+def pending_fact_changes(source: Source) -> DataFrame:
+    """:func:`diff_facts` between the fact before and after the order feed, without building either in full.
+
+    An order that the feed does not name is the same in both, and the others have the same lines in both.
+    """
+    changes = source["order_changes"]
+    before = replacing(
+        source,
+        order_headers=source["order_headers"].join(changes, "order_id", "left_semi"),
+        order_details=model.lines_of(source, changes),
+    )
+    counts = model.priced_lines(before).groupBy(_LINE_KEY).agg(F.count("*").alias("lines"))
+    copies = (before, model.after_order_changes(before))
+    return _diff_counted(*(counts.join(model.orders(copy, *_ORDER_COLUMNS), "orderid") for copy in copies))
+
+
+def _diff_counted(old: DataFrame, new: DataFrame) -> DataFrame:
+    def side(counted: DataFrame, name: str) -> DataFrame:
+        inherited = F.struct(*_ORDER_COLUMNS).alias(name)
+        return counted.select(*_LINE_KEY, F.col("lines").alias(f"{name}_lines"), inherited)
 
     paired = side(old, "old").join(side(new, "new"), _LINE_KEY, "full").fillna(0, ["old_lines", "new_lines"])
     old_lines, new_lines = F.col("old_lines"), F.col("new_lines")
@@ -112,12 +132,4 @@ def run_reconcile_monthly_kpis(spark: SparkSession, source_dir: str) -> DataFram
 
 def run_fact_row_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the order lines that pending order changes add, remove or alter."""
-    source = ParquetSource(spark, source_dir)
-    changes = source["order_changes"]
-    # An order that the feed does not name is the same in both copies, so neither needs it.
-    affected = replacing(
-        source,
-        order_headers=source["order_headers"].join(changes, "order_id", "left_semi"),
-        order_details=model.lines_of(source, changes),
-    )
-    return diff_facts(model.fact(affected), model.fact(model.after_order_changes(affected)))
+    return pending_fact_changes(ParquetSource(spark, source_dir))

@@ -1,4 +1,4 @@
-"""The Spark session that the command line and the tests run in."""
+"""The Spark settings that the jobs rely on, and a session that has them."""
 
 from __future__ import annotations
 
@@ -6,19 +6,34 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
-    # Lookups carry no broadcast hint. Spark chooses from measured sizes, and splits the partition of a
-    # best-selling product or a dominant customer even where that costs one more shuffle.
+# Lookups carry no broadcast hint. Spark chooses from measured sizes, and with these settings it splits the
+# partition of a dominant product, customer or order even where that costs one more shuffle.
+SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column expression makes building a plan several times slower.
+}
+
+_SESSION_SETTINGS = {
+    **SKEW_SETTINGS,
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Batches and iterations repeat their plans, and should find the generated code already compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str = "salesmart", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to ``settings`` or spark-submit."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those ``settings`` on which the session's owner has made no choice, and return their keys."""
+    left_open = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in left_open:
+        spark.conf.set(key, settings[key])
+    return left_open

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators.parallelism import concurrently
 from salesmart.schemas import ORDER_DATABASE, SOURCE_TABLES
+from salesmart.session import SKEW_SETTINGS, fill_in
 from salesmart.sources import files
 
 Source = Mapping[str, DataFrame]
@@ -36,9 +37,13 @@ def require_columns(name: str, found: list[str]) -> None:
 
 
 class ParquetSource(Mapping[str, DataFrame]):
-    """A folder with one Parquet file or dataset per table, called ``<table>.parquet``."""
+    """A folder with one Parquet file or dataset per table, called ``<table>.parquet``.
+
+    Any key of a source may be dominant, so opening one turns on skew handling unless the session rules it out.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
+        fill_in(spark, SKEW_SETTINGS)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from salesmart.operators.columns import empty_table
 from salesmart.schemas import SOURCE_TABLES
+from salesmart.session import fill_in
 from salesmart.sources.keyed_table import KeyedTable
 from salesmart.sources.scratch import scratch_folder
 from salesmart.sources.tables import ParquetSource, Source
@@ -28,19 +27,6 @@ _STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 class StreamJob(ABC):
     """A streaming job over the arriving rows of table ``feed``; ``source`` holds the static tables."""
 
@@ -68,8 +54,13 @@ class StreamJob(ABC):
         """Start or resume: a batch every ``interval``, or else until all that has arrived is processed."""
         writer = self.writer(arriving).option("checkpointLocation", f"{self.folder}/progress")
         timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _state_settings(self.spark):
+        # The query copies the session's settings as it starts, so other streams need not be affected.
+        borrowed = fill_in(self.spark, _STATE_SETTINGS)
+        try:
             return timed.start()
+        finally:
+            for key in borrowed:
+                self.spark.conf.unset(key)
 
     def catch_up(self, arriving: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, stop, and return the result."""
