@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _MEGABYTE = 1024 * 1024
 # By default, Spark gives a task no less than this much of a file.
 _SMALLEST_SPLIT = 4 * _MEGABYTE
@@ -28,6 +30,17 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: S
     return [future.result() for future in running]
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The partitions for a shuffle that adaptive execution cannot resize, such as that of streaming state.
+
+    This is the session's setting, except that a single machine left at Spark's default gets one per core.
+    """
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return context.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark plans with: for a scan that of its files, and enormous where it is unknown."""
     return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())

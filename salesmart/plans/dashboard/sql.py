@@ -43,7 +43,9 @@ _SHORT_LABELS = f"""{_compact("grossrevenue")} AS gross_label, {_compact("discou
 _ORDERS_LABEL = "format('{:,}', orders) AS orders_label"
 _DAYS_LABEL = "printf('%.2f', avg_days) AS days_label"
 
-KPI_CARDS = f"{STAR_SCHEMA} SELECT *, {_SHORT_LABELS}, {_ORDERS_LABEL}, {_DAYS_LABEL} FROM (SELECT {KPIS} FROM selected)"
+KPI_CARDS = f"""{STAR_SCHEMA}
+SELECT *, {_SHORT_LABELS}, {_ORDERS_LABEL}, {_DAYS_LABEL} FROM (SELECT {KPIS} FROM selected)
+"""
 
 SLICED_KPIS = f"""{STAR_SCHEMA}
 SELECT count(*) AS lines, count(shippeddate) AS shipped_lines, {KPIS} FROM selected WHERE {_SLICED}

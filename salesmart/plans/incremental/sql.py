@@ -51,7 +51,8 @@ WITH entered AS (
     USING (order_id)
 )
 SELECT order_id AS orderid, line.product_id AS productid, entered_at, line.unit_price AS unitprice, quantity,
-       CASE WHEN change_op IS NULL THEN opening.unit_price WHEN change_op <> 'D' THEN latest.unit_price END AS listprice,
+       CASE WHEN change_op IS NULL THEN opening.unit_price WHEN change_op <> 'D' THEN latest.unit_price END
+           AS listprice,
        listprice - line.unit_price AS price_gap
 FROM entered line
 ASOF LEFT JOIN ({_EFFECTIVE_CHANGES}) latest ON latest.product_id = line.product_id AND entered_at >= changed_at

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators.parallelism import shuffle_width
 from salesmart.operators.ranking import first_per_group
 from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import ParquetSource
@@ -70,8 +71,7 @@ def affinity_scores(members: DataFrame, iterations: int = 20, damping: float = 0
 
     stakes = pool_stakes(members, products)
     if largest_order <= _LARGEST_ORDER_KEPT_TOGETHER:
-        width = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        stakes = stakes.repartition(width, *_POOL).sortWithinPartitions(_POOL)
+        stakes = stakes.repartition(shuffle_width(members.sparkSession), *_POOL).sortWithinPartitions(_POOL)
     stakes.persist().count()
 
     even_share = 1 / max(product_count, 1)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from salesmart.operators.columns import empty_table
+from salesmart.operators.parallelism import SHUFFLE_PARTITIONS, shuffle_width
 from salesmart.schemas import SOURCE_TABLES
 from salesmart.session import fill_in
 from salesmart.sources.keyed_table import KeyedTable
@@ -55,7 +56,7 @@ class StreamJob(ABC):
         writer = self.writer(arriving).option("checkpointLocation", f"{self.folder}/progress")
         timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         # The query copies the session's settings as it starts, so other streams need not be affected.
-        borrowed = fill_in(self.spark, _STATE_SETTINGS)
+        borrowed = fill_in(self.spark, {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_width(self.spark))})
         try:
             return timed.start()
         finally:

@@ -80,7 +80,8 @@ def test_nothing_selected_is_zero_on_the_cards_but_null_in_control_totals(lines)
 
 
 def test_an_order_counts_in_each_category_and_unlabelled_lines_in_none(lines):
-    assert rows_of(summarize(lines, ["categoryname"], ["orders", "netrevenue"])) == [("Parts", 2, 105), ("Tools", 2, 30)]
+    per_category = summarize(lines, ["categoryname"], ["orders", "netrevenue"])
+    assert rows_of(per_category) == [("Parts", 2, 105), ("Tools", 2, 30)]
 
 
 def test_a_measure_of_ones_own(lines):

@@ -38,7 +38,8 @@ def test_the_shipping_model_beats_the_training_mean(spark, folder):
 def test_the_forecast_against_a_flat_baseline(spark, data_root, scale, allowed):
     folder = str(data_root / scale)
     days = forecast.run_revenue_forecast(spark, folder)
-    known = f"""{STAR_SCHEMA}, daily AS (SELECT categoryname, orderdate, sum(netrevenue) AS net FROM analysis GROUP BY ALL)
+    known = f"""{STAR_SCHEMA},
+        daily AS (SELECT categoryname, orderdate, sum(netrevenue) AS net FROM analysis GROUP BY ALL)
         SELECT categoryname, DATE '1998-06-03' + ahead::INT AS forecast_date,
                coalesce(sum(net) FILTER (orderdate = DATE '1998-06-03' + ahead::INT), 0)::DOUBLE AS actual,
                coalesce(sum(net) FILTER (DATE '1998-06-03' - orderdate BETWEEN 1 AND 56), 0)::DOUBLE / 56 AS baseline

@@ -26,8 +26,8 @@ def skewed(spark):
     """Key 0 holds most rows, with long stretches that have no value."""
     generator = random.Random(7)
     keys = generator.choices(range(5), weights=[12, 1, 1, 1, 1], k=400)
-    rows = [(key, time, generator.randrange(9) if time // 120 != 1 and time % 3 else None) for time, key in enumerate(keys)]
-    return frame(spark, "key time value", rows)
+    values = [generator.randrange(9) if time // 120 != 1 and time % 3 else None for time in range(400)]
+    return frame(spark, "key time value", zip(keys, range(400), values))
 
 
 def test_a_dominant_group_is_split_into_blocks(skewed):

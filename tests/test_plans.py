@@ -83,12 +83,14 @@ def test_a_date_range_prunes_the_months_of_the_published_view(spark, mixed_dir):
     assert re.search(r"PartitionFilters: \[[^\]]*>= 199610[^\]]*<= 199712", plan_of(DEFAULT_SELECTION.apply(view)))
 
 
-def test_the_lines_of_a_dominant_product_are_split_over_tasks(spark, mixed_dir, configure):
+@pytest.mark.parametrize("key", ["product_id", "order_id"])
+def test_the_lines_of_a_dominant_key_are_split_over_tasks(spark, mixed_dir, configure, key):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     source = ParquetSource(spark, mixed_dir)
-    one_product = source["order_details"].repartition(8).withColumn("product_id", F.sign("product_id").cast("long"))
-    report = summarize(model.order_lines(replacing(source, order_details=one_product), "categoryname"), ["categoryname"])
+    lopsided = source["order_details"].repartition(8).withColumn(key, F.sign(key).cast("long"))
+    lines = model.order_lines(replacing(source, order_details=lopsided), "categoryname")
+    report = summarize(lines, ["categoryname"])
     report.collect()
     assert "skew=true" in plan_of(report)
 

@@ -23,8 +23,9 @@ def pairs(spark, *rows):
 
 
 def failing(rows):
-    """``rows`` with a value that fails while it is being written."""
-    return rows.repartition(2).withColumn("value", F.when(F.col("key") < 0, F.col("value")).otherwise(F.raise_error("stop")))
+    """``rows`` whose values fail while they are being written, unless their key is negative."""
+    value = F.when(F.col("key") < 0, F.col("value")).otherwise(F.raise_error("stop"))
+    return rows.repartition(2).withColumn("value", value)
 
 
 def test_staged_text_survives_for_spark_and_for_other_readers(spark, tmp_path, many_partitions):
