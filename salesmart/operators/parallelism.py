@@ -1,4 +1,4 @@
-"""Keeping all cores busy where one Spark job, or one small file, would not."""
+"""Keeping all cores busy where one Spark job, one small file or one dominant key would not."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -56,3 +57,13 @@ def spread_if_compact(rows: DataFrame, key: str) -> DataFrame:
     if _MEGABYTE < estimated_bytes(rows) < _SMALLEST_SPLIT * min(cores, 8):
         return rows.repartition(cores, key).hint("merge")
     return rows
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, salts: int = 16) -> DataFrame:
+    """An inner join on ``key`` that divides the rows of each key among ``salts`` tasks by ``spread_by``.
+
+    This is for streams with state, where Spark does not split skewed joins by itself.
+    """
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    return salted.join(copies, [key, "_salt"]).drop("_salt")

@@ -5,6 +5,8 @@ A row belongs to a ``panel`` and has a ``position`` in it; the columns that its
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from salesmart.operators.columns import stack
 from salesmart.operators.filters import DEFAULT_SELECTION, Selection
 from salesmart.operators.measures import KPIS, PERFORMANCE, add_up, summarize
 from salesmart.operators.ordered import BlockWindow
-from salesmart.operators.ranking import by_measure, numbered
+from salesmart.operators.ranking import numbered
 from salesmart.plans.dashboard import charts
 from salesmart.plans.migration.publish import publish_to_scratch
 from salesmart.schemas import ANALYSIS_VIEW, FACT, PRODUCT_DIM
@@ -21,14 +23,17 @@ from salesmart.sources.scratch import materialize
 from salesmart.sources.warehouse import Warehouse
 
 
-def _panel(name: str, chart: DataFrame, order: list[Column] | None = None) -> DataFrame:
-    """A short chart, whose first column is its label, numbered in ``order`` or else by label."""
-    rows = chart.withColumnRenamed(chart.columns[0], "label")
-    return numbered(rows, order or ["label"]).withColumn("panel", F.lit(name))
+def _panel(name: str, chart: DataFrame, label: str, rank: Column | None = None) -> DataFrame:
+    """A chart as a panel whose rows go by ``rank``, with missing ranks last, and then by ``label``."""
+    last = F.lit(math.inf)
+    placing = {"panel": F.lit(name), "rank": last if rank is None else F.coalesce(rank, last)}
+    return chart.withColumns(placing).withColumnRenamed(label, "label")
 
 
-def _ranking_panels(sales: DataFrame, label: str) -> DataFrame:
-    return charts.top_and_bottom(sales, label).withColumnsRenamed({"ranking": "panel", label: "label"})
+def _beside_rankings(sales: DataFrame, label: str, *panels: DataFrame) -> DataFrame:
+    """The top and bottom ranking of ``label``, followed by some short ``panels`` with their positions."""
+    rankings = charts.top_and_bottom(sales, label).withColumnsRenamed({"ranking": "panel", label: "label"})
+    return stack([rankings, numbered(stack(panels), ["rank", "label"], by=["panel"])])
 
 
 def _cells(lines: DataFrame, *order_attributes: str) -> DataFrame:
@@ -43,37 +48,40 @@ def overview_page(warehouse: Warehouse, selection: Selection) -> DataFrame:
     """Panels ``kpi`` (the cards), ``geo`` (the map), ``month`` (the trend) and ``shipper`` (days to ship)."""
     lines = selection.apply(warehouse.read(ANALYSIS_VIEW)).withColumn("orderdate", month_start("orderdate"))
     cells = _cells(lines, "country", "city", "orderdate", "shippingcompany")
-    places = charts.revenue_by_place(cells).withColumnsRenamed({"country": "label", "city": "sublabel"})
     panels = [
-        summarize(cells).withColumns({"panel": F.lit("kpi"), "position": F.lit(1)}),
-        BlockWindow(by=[], order=["label", "sublabel"]).numbered(places).withColumn("panel", F.lit("geo")),
-        _panel("month", charts.monthly_trend(cells)),
-        _panel("shipper", charts.shipping_speed(cells), by_measure("avg_days", "label", ascending=True)),
+        summarize(cells).withColumn("panel", F.lit("kpi")),
+        _panel("geo", charts.revenue_by_place(cells).withColumnRenamed("city", "sublabel"), "country"),
+        _panel("month", charts.monthly_trend(cells), "month"),
+        _panel("shipper", charts.shipping_speed(cells), "shippingcompany", rank=F.col("avg_days")),
     ]
-    return stack(panels).select("panel", F.col("position").cast("int"), "label", "sublabel", *KPIS)
+    # The map has a row for every city, so unlike the other pages this one grows with the customers.
+    page = BlockWindow(by=["panel"], order=["rank", "label", "sublabel"]).numbered(stack(panels))
+    return page.select("panel", F.col("position").cast("int"), "label", "sublabel", *KPIS)
 
 
 def product_page(warehouse: Warehouse, selection: Selection) -> DataFrame:
     """Panels ``top`` and ``bottom`` (products by orders), ``category`` (performance) and ``stock``."""
     lines = selection.apply(warehouse.read(ANALYSIS_VIEW))
-    panels = [
-        _ranking_panels(lines, "productname"),
-        _panel("category", charts.performance(lines, "categoryname")),
-        _panel("stock", charts.stock_by_category(warehouse.read(PRODUCT_DIM.name))),
-    ]
-    return stack(panels).select("panel", "position", "label", *PERFORMANCE, *charts.STOCK)
+    page = _beside_rankings(
+        lines,
+        "productname",
+        _panel("category", charts.performance(lines, "categoryname"), "categoryname"),
+        _panel("stock", charts.stock_by_category(warehouse.read(PRODUCT_DIM.name)), "categoryname"),
+    )
+    return page.select("panel", "position", "label", *PERFORMANCE, *charts.STOCK)
 
 
 def employee_page(warehouse: Warehouse, selection: Selection) -> DataFrame:
     """Panels ``top`` and ``bottom`` (employees by orders), ``title`` (performance) and ``per_order``."""
     cells = _cells(selection.apply(warehouse.read(ANALYSIS_VIEW)), "title", "employeename")
     per_order = charts.revenue_per_order(cells, "employeename")
-    panels = [
-        _ranking_panels(cells, "employeename"),
-        _panel("title", charts.performance(cells, "title")),
-        _panel("per_order", per_order, by_measure("revenue_per_order", "label")),
-    ]
-    return stack(panels).select("panel", "position", "label", *PERFORMANCE, "revenue_per_order", "rounded")
+    page = _beside_rankings(
+        cells,
+        "employeename",
+        _panel("title", charts.performance(cells, "title"), "title"),
+        _panel("per_order", per_order, "employeename", rank=-F.col("revenue_per_order")),
+    )
+    return page.select("panel", "position", "label", *PERFORMANCE, "revenue_per_order", "rounded")
 
 
 PAGES = {"overview": overview_page, "product": product_page, "employee": employee_page}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ class Snapshot:
         self.name = name
         self.columns = list(columns)
         self.generation = 1
-        self._copy = self._load()
+        self._copy, self._loaded_at = self._load(), time.monotonic()
 
     @property
     def rows(self) -> DataFrame:
@@ -42,9 +43,14 @@ class Snapshot:
         self.warehouse.spark.catalog.refreshTable(self.warehouse.qualified(self.name))
         fresh = self._load()
         self.release()
-        self._copy = fresh
+        self._copy, self._loaded_at = fresh, time.monotonic()
         self.generation += 1
 
+    def refresh_if_older(self, seconds: float = 600) -> None:
+        """Refresh a copy of that age. A front end calls this between screens to bound how stale they get."""
+        if time.monotonic() - self._loaded_at >= seconds:
+            self.refresh()
+
     def release(self) -> None:
         """Free the memory and the files of the current copy."""
         self._copy.rows.unpersist()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -26,6 +26,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(target))
 
 
+def file_count(scan: DataFrame) -> int:
+    """The number of files behind ``scan``, without fetching their names into Python."""
+    return len(scan._jdf.inputFiles())
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it can never be seen half written."""
     system, target = hadoop_path(spark, path)

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.operators.parallelism import estimated_bytes
 from salesmart.operators.ranking import first_per_group
 from salesmart.sources import files
 from salesmart.sources.scratch import unique_name
 
-_SNAPSHOT, _PATCH = "snapshot", "patch"
+# A snapshot holds all rows, a patch those of one upsert, and a digest those of all patches since the snapshot.
+_SNAPSHOT, _PATCH, _DIGEST = "snapshot", "patch", "digest"
 _VERSION = "_version"
 
 
@@ -28,8 +30,8 @@ class KeyedTable:
 
     An upsert writes only its own rows, to a new folder, and then an empty marker file. Readers ignore
     folders without a marker, so a stop at any moment leaves the previous version readable. Reading takes
-    each key's newest row; once ``max_patches`` have piled up, they are folded into a new snapshot. Keys must
-    not be null, and only one job may write at a time.
+    each key's newest row, and patches are compacted once ``max_patches`` have piled up. Keys must not be
+    null, and only one job may write at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], max_patches: int = 64):
@@ -80,8 +82,21 @@ class KeyedTable:
             self.compact()
 
     def compact(self) -> None:
-        """Fold the patches into a new snapshot. The rows and the version stay as they are."""
-        self._write(self.read(), self.version(), _SNAPSHOT)
+        """Merge the patches into one, or into the snapshot once they reach a quarter of its size."""
+        snapshot, *patches = self._visible()
+        if not patches:
+            return
+        if 4 * estimated_bytes(self._scan(patches)) < estimated_bytes(self._scan([snapshot])):
+            self._write(self._newest(patches), patches[-1].version, _DIGEST)
+        else:
+            self._write(self.read(), patches[-1].version, _SNAPSHOT)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither this version nor the one before it needs, for a retention policy."""
+        parts = self._parts()
+        previous = min(sorted({part.version for part in parts})[-2:])
+        needed = self._visible(previous)
+        return [f"{self.folder}/{part.name}" for part in parts if part.version <= previous and part not in needed]
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         name = unique_name(f"{version:010d}_{kind}")
@@ -95,12 +110,14 @@ class KeyedTable:
         return [_Part(int(name.split("_")[0]), name.split("_")[1], name) for name in names]
 
     def _visible(self, version: int | None = None) -> list[_Part]:
-        """The last snapshot up to ``version``, followed by the patches on top of it."""
+        """The last snapshot up to ``version``, followed by the digest and the patches on top of it."""
         parts = [part for part in self._parts() if version is None or part.version <= version]
         if not parts:
             raise FileNotFoundError(f"nothing has been written to {self.folder}")
         snapshot = max(part for part in parts if part.kind == _SNAPSHOT)
-        return [snapshot, *(part for part in parts if part.version > snapshot.version)]
+        digests = [part for part in parts if part.kind == _DIGEST and part.version > snapshot.version]
+        base = [snapshot, *digests[-1:]]
+        return [*base, *(part for part in parts if part.version > base[-1].version)]
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         paths = [f"{self.folder}/{part.name}" for part in parts]

@@ -6,6 +6,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,12 +15,13 @@ from salesmart.sources.files import hadoop_path
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+def unique_name(label: str) -> str:
+    """``label`` with a random suffix, valid both as a folder name and as an SQL identifier."""
+    return f"{label}_{uuid.uuid4().hex[:12]}"
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder that is removed
-    when the process ends.
-    """
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a session on a single machine may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
     if configured:
@@ -32,9 +34,18 @@ def scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def unique_name(label: str) -> str:
-    """``label`` with a random suffix, valid both as a folder name and as an SQL identifier."""
-    return f"{label}_{uuid.uuid4().hex[:12]}"
+@cache
+def _own_folder(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent}/{unique_name('salesmart')}"
+    system, target = hadoop_path(spark, folder)
+    system.mkdirs(target)
+    system.deleteOnExit(target)
+    return folder
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """This session's own folder inside the shared one. It is removed when the application ends."""
+    return _own_folder(spark, shared_folder(spark))
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -14,6 +14,7 @@ from salesmart.operators.columns import empty_table
 from salesmart.operators.parallelism import SHUFFLE_PARTITIONS, shuffle_width
 from salesmart.schemas import SOURCE_TABLES
 from salesmart.session import fill_in
+from salesmart.sources import files
 from salesmart.sources.keyed_table import KeyedTable
 from salesmart.sources.scratch import scratch_folder
 from salesmart.sources.tables import ParquetSource, Source
@@ -76,7 +77,7 @@ class StreamJob(ABC):
         """
         source = ParquetSource(spark, source_dir)
         job, history = cls(spark, source, scratch_folder(spark, "stream")), source[cls.feed]
-        landing, file_count = source.path(cls.feed), len(history.inputFiles())
+        landing, file_count = source.path(cls.feed), files.file_count(history)
         if file_count < batches:
             landing, file_count = f"{job.folder}/landing", batches
             history.repartition(batches, F.xxhash64(*history.columns)).write.parquet(landing)

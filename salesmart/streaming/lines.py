@@ -9,8 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from salesmart import model
 from salesmart.operators.columns import stack
 from salesmart.operators.measures import PERFORMANCE, SUMS, labelled, measure, sums_of
+from salesmart.operators.parallelism import salted_join
 from salesmart.schemas import FACT
 from salesmart.sources.keyed_table import KeyedTable
+from salesmart.sources.scratch import materialize
 from salesmart.sources.staging import watch_csv
 from salesmart.sources.tables import replacing
 from salesmart.streaming.job import StreamJob, upserting
@@ -64,8 +66,9 @@ class CategoryPerformance(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/categories", ["categoryname"])
 
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
-        source = replacing(self.source, order_details=arriving)
-        lines = labelled(model.order_lines(source, "categoryname"), ["categoryname"])
+        catalog = labelled(model.product_dim(self.source), ["categoryname"]).select("productid", "categoryname")
+        known = model.order_lines(replacing(self.source, order_details=arriving))
+        lines = salted_join(known, materialize(catalog, "product_categories"), "productid", spread_by="orderid")
         first_seen = lines.select("categoryname", "orderid").dropDuplicates()
         amounts = stack([lines.select("categoryname", *SUMS), first_seen.withColumn("orders", F.lit(1))])
         return upserting(amounts.groupBy("categoryname").agg(*sums_of(PERFORMANCE)), self.table)

@@ -150,8 +150,9 @@ def test_a_snapshot_outlives_a_reload_and_the_loss_of_its_cache(spark, shop, war
         [first_copy] = Path(scratch_root(spark)).glob("snapshot_*")
         publish(replacing(shop, order_headers=shop["order_headers"].where("order_id = 1")), warehouse)
         spark.catalog.clearCache()
+        snapshot.refresh_if_older(seconds=3600)
         assert (snapshot.generation, snapshot.rows.count()) == (1, 5)
-        snapshot.refresh()
+        snapshot.refresh_if_older(seconds=0)
         assert (snapshot.generation, snapshot.rows.count()) == (2, 2)
         assert not first_copy.exists()
     assert not snapshot.rows.is_cached

@@ -88,7 +88,8 @@ def test_the_lines_of_a_dominant_key_are_split_over_tasks(spark, mixed_dir, conf
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     source = ParquetSource(spark, mixed_dir)
-    lopsided = source["order_details"].repartition(8).withColumn(key, F.sign(key).cast("long"))
+    details = source["order_details"]
+    lopsided = details.repartition(8).withColumn(key, F.least(key, F.lit(details.first()[key])))
     lines = model.order_lines(replacing(source, order_details=lopsided), "categoryname")
     report = summarize(lines, ["categoryname"])
     report.collect()

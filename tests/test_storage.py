@@ -109,11 +109,28 @@ def test_a_keyed_table_keeps_the_newest_row_of_each_key(spark, tmp_path):
     assert rows_of(reopened.read(version=1)) == [(1, "a"), (2, "b"), (3, "b")]
     assert rows_of(reopened.lookup(pairs(spark, (3, ""), (9, "")), version=1)) == [(3, "b")]
     assert rows_of(reopened.written_since(1)) == [(1, "d"), (3, "c")]
-    assert len({Path(path).parent for path in reopened.read().inputFiles()}) == 2
     with pytest.raises(ValueError, match="already at version 3"):
         reopened.upsert(pairs(spark, (1, "e")), version=3)
 
 
+@pytest.mark.parametrize("stored_rows, snapshot_rewritten", [(3, True), (100_000, False)])
+def test_piled_up_patches_rewrite_the_snapshot_only_if_it_is_not_much_larger(
+    spark, tmp_path, stored_rows, snapshot_rewritten
+):
+    table = KeyedTable(spark, tmp_path, ["key"], max_patches=3)
+    table.upsert(spark.range(stored_rows).selectExpr("int(id) AS key", "'stored' AS value"))
+    first_files = set(table.read().inputFiles())
+    for value in "abcd":
+        table.upsert(pairs(spark, (1, value), (-ord(value), "added")))
+
+    rows = table.read()
+    assert rows_of(rows.groupBy("value").count()) == [("added", 4), ("d", 1), ("stored", stored_rows - 1)]
+    assert first_files.isdisjoint(rows.inputFiles()) == snapshot_rewritten
+    in_use = {Path(path).parent.name for path in rows.inputFiles()}
+    superseded = {Path(folder).name for folder in table.superseded_folders()}
+    assert len(in_use) <= 3 and len(superseded) >= 3 and in_use.isdisjoint(superseded)
+
+
 def test_a_failed_upsert_leaves_the_previous_version(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["key"])
     table.upsert(pairs(spark, (1, "a")))
@@ -124,7 +141,7 @@ def test_a_failed_upsert_leaves_the_previous_version(spark, tmp_path):
 
 def test_scratch_tables_live_in_the_configured_folder_until_dropped(spark):
     table = ScratchTable(pairs(spark, (1, "a")), "trial")
-    [folder] = Path(spark.conf.get(SCRATCH_SETTING)).glob("trial_*")
+    [folder] = Path(spark.conf.get(SCRATCH_SETTING)).glob("*/trial_*")
     table.drop()
     assert not folder.exists()
 

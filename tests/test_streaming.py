@@ -115,6 +115,14 @@ def test_each_staged_file_is_loaded_once(spark, tmp_path):
     assert rows_of(loaded.select(*record)) == [(1, 'two\n"lines"', 12), (2, 'two\n"lines"', 12)]
 
 
+def test_a_history_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
+    history = tmp_path / "order_changes.parquet"
+    history.mkdir()
+    for day in range(1, 7):
+        pq.write_table(arrow_table("order_changes", [change(day, "U", day, 1)]), history / f"{day}.parquet")
+    assert rows_of(OrderState.replay(spark, str(tmp_path)).select("last_change_id", "changes")) == [(6, 6)]
+
+
 @pytest.mark.parametrize("job_type", [FactAppend, OrderState, ShippingAlerts])
 def test_a_job_that_has_seen_nothing_has_an_empty_result(spark, source, tmp_path, job_type):
     (tmp_path / "landing").mkdir()
