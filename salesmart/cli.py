@@ -18,16 +18,23 @@ from salesmart import model, plans, streaming
 from salesmart.operators.filters import SLICER_COLUMNS, Selection
 from salesmart.operators.measures import KPIS
 from salesmart.operators.reconcile import Figure
+from salesmart.plans.analysis.calendars import publish_date_dimension
+from salesmart.plans.analysis.estimates import publish_reach_sketches, publish_sample
+from salesmart.plans.dashboard.cube import publish_cube
 from salesmart.plans.dashboard.pages import PAGES
 from salesmart.plans.dashboard.slicers import sidebar
 from salesmart.plans.incremental.fact import backfill_range, refresh_fact
+from salesmart.plans.incremental.history import publish_history
 from salesmart.plans.incremental.merge import OrderCopy, ProductDimCopy
 from salesmart.plans.incremental.summaries import MonthlySummary
+from salesmart.plans.learning.segments import publish_segments
+from salesmart.plans.migration.archive import load_archive
 from salesmart.plans.migration.extract import extract
 from salesmart.plans.migration.load import load
 from salesmart.plans.migration.publish import publish
 from salesmart.plans.migration.refresh import ReconciliationError, Refresh
 from salesmart.plans.quality.profile import profile_columns, profile_tables, source_tables
+from salesmart.plans.quality.validated_load import load_validated
 from salesmart.plans.quality.verify import PUBLISHED_FIGURES, PUBLISHED_WINDOW, verify_kpis
 from salesmart.session import build_session
 from salesmart.sources.jdbc import JdbcSource
@@ -38,6 +45,17 @@ from salesmart.streaming import alerts, lines, live, orders
 
 log = logging.getLogger(__name__)
 
+TABLE_BUILDERS = {
+    "validated-fact": load_validated,
+    "archive": load_archive,
+    "calendars": publish_date_dimension,
+    "slicer-cube": publish_cube,
+    "reach-sketches": publish_reach_sketches,
+    "sample": publish_sample,
+    "product-history": publish_history,
+    "customer-segments": publish_segments,
+}
+
 MERGE_TARGETS = {"orders": OrderCopy, "product-dim": ProductDimCopy, "monthly-summary": MonthlySummary}
 
 STREAM_JOBS = {
@@ -107,6 +125,11 @@ def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     return profile_tables(base_tables(spark, args.namespace))
 
 
+def _build(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Build one of the further warehouse tables from the source, replacing an earlier one."""
+    return TABLE_BUILDERS[args.name](ParquetSource(spark, args.source), _warehouse(spark, args))
+
+
 def _verify(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare the stored fact's KPIs in a date window with expected figures."""
     figures = dict(args.expect) if args.expect else PUBLISHED_FIGURES
@@ -191,6 +214,7 @@ def build_parser() -> ArgumentParser:
     command(_load, staging, warehouse, output)
     command(_refresh, database, staging, warehouse, output)
     command(_publish, database, warehouse, output)
+    command(_build, folder, warehouse, output).add_argument("name", choices=TABLE_BUILDERS)
     command(_sidebar, warehouse, output)
     command(_apply_changes, folder, warehouse)
 

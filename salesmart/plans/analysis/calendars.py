@@ -9,7 +9,7 @@ from salesmart import model
 from salesmart.functions.dates import month_label, month_start
 from salesmart.operators.measures import TOTALS, add_up, labelled, measure
 from salesmart.sources.scratch import materialize
-from salesmart.sources.tables import ParquetSource
+from salesmart.sources.tables import ParquetSource, Source
 from salesmart.sources.warehouse import Warehouse
 
 DATE_TABLE = "date_dim"
@@ -44,9 +44,9 @@ def date_dimension(sales: DataFrame) -> DataFrame:
     )
 
 
-def publish_date_dimension(sales: DataFrame, warehouse: Warehouse) -> DataFrame:
+def publish_date_dimension(source: Source, warehouse: Warehouse) -> DataFrame:
     """Replace the calendar table, and return it read back."""
-    return warehouse.replace_table(DATE_TABLE, date_dimension(sales))
+    return warehouse.replace_table(DATE_TABLE, date_dimension(model.order_totals(source, "hiredate")))
 
 
 def measures_by_date_role(order_totals: DataFrame) -> DataFrame:
@@ -60,8 +60,7 @@ def measures_by_date_role(order_totals: DataFrame) -> DataFrame:
 
 def run_date_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the calendars for order date, shipped date and hire date."""
-    sales = model.order_totals(ParquetSource(spark, source_dir), "hiredate")
-    return publish_date_dimension(sales, Warehouse.in_scratch(spark))
+    return publish_date_dimension(ParquetSource(spark, source_dir), Warehouse.in_scratch(spark))
 
 
 def run_measures_by_date_role(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from salesmart import model
 from salesmart.functions.dates import month_label, month_start
 from salesmart.functions.sketches import distinct_sketch, in_sample
 from salesmart.operators.measures import LINE_INPUTS, add_up, labelled
-from salesmart.sources.tables import ParquetSource
+from salesmart.sources.tables import ParquetSource, Source
 from salesmart.sources.warehouse import Warehouse
 
 REACH_TABLE = "customer_reach_sketches"
@@ -75,10 +75,20 @@ def category_preview(sample: DataFrame, categories: DataFrame, one_in: int) -> D
     )
 
 
+def publish_reach_sketches(source: Source, warehouse: Warehouse) -> DataFrame:
+    """Replace the table of monthly customer sketches, and return it read back."""
+    return warehouse.replace_table(REACH_TABLE, monthly_reach_sketches(model.order_lines(source, "categoryname")))
+
+
+def publish_sample(source: Source, warehouse: Warehouse, one_in: int = 10) -> DataFrame:
+    """Replace the table of sampled lines, and return it read back."""
+    sampled = sample_orders(model.order_lines(source, "categoryname"), one_in)
+    return warehouse.replace_table(SAMPLE_TABLE, sampled.select(*LINE_INPUTS, "productid", "orderdate", "categoryname"))
+
+
 def run_approx_customer_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store monthly customer sketches per category, and estimate reach for any period from them."""
-    lines = model.order_lines(ParquetSource(spark, source_dir), "categoryname")
-    return customer_reach(Warehouse.in_scratch(spark).replace_table(REACH_TABLE, monthly_reach_sketches(lines)))
+    return customer_reach(publish_reach_sketches(ParquetSource(spark, source_dir), Warehouse.in_scratch(spark)))
 
 
 def run_approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,7 +98,6 @@ def run_approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> Da
 
 def run_sampled_category_preview(spark: SparkSession, source_dir: str, one_in: int = 10) -> DataFrame:
     """Store a one-in-ten sample of whole orders, and estimate each category's sales from it."""
-    lines = model.order_lines(ParquetSource(spark, source_dir), "categoryname")
-    sampled = sample_orders(lines, one_in).select(*LINE_INPUTS, "productid", "orderdate", "categoryname")
-    sample = Warehouse.in_scratch(spark).replace_table(SAMPLE_TABLE, sampled)
-    return category_preview(sample, lines.select("categoryname").dropna().distinct(), one_in)
+    source = ParquetSource(spark, source_dir)
+    sold = model.order_lines(source, "categoryname").select("categoryname").dropna().distinct()
+    return category_preview(publish_sample(source, Warehouse.in_scratch(spark), one_in), sold, one_in)

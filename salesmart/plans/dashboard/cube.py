@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from salesmart import model
 from salesmart.functions.dates import month_label, month_start
 from salesmart.operators.measures import KPIS, aggregates_for, measure
-from salesmart.sources.tables import ParquetSource
+from salesmart.sources.tables import ParquetSource, Source
 from salesmart.sources.warehouse import Warehouse
 
 CUBE_TABLE = "slicer_cube"
@@ -35,18 +36,22 @@ def slicer_cube(lines: DataFrame) -> DataFrame:
     dated = lines.withColumn("month", month_start("orderdate"))
     finest = dated.groupingSets([_DIMENSIONS, _ORDER_DIMENSIONS], *_DIMENSIONS)
     cells = finest.agg(_selectable(["categoryname"]), *aggregates_for(dated)).where("selectable")
-    subsets = reduce(lambda sets, name: sets + [[*s, name] for s in sets], _ORDER_DIMENSIONS, [["categoryname"]])
+    subsets = [
+        ["categoryname", *chosen]
+        for size in range(len(_ORDER_DIMENSIONS) + 1)
+        for chosen in combinations(_ORDER_DIMENSIONS, size)
+    ]
     cube = cells.groupingSets(subsets, *_DIMENSIONS).agg(_selectable(_ORDER_DIMENSIONS), *aggregates_for(cells))
     labelled = cube.where("selectable").withColumn("month", month_label("month"))
     return labelled.select(*_DIMENSIONS, *map(measure, KPIS))
 
 
-def publish_cube(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the serving table with the cube of ``lines``, and return it read back."""
+def publish_cube(source: Source, warehouse: Warehouse) -> DataFrame:
+    """Replace the serving table, and return it read back."""
+    lines = model.order_lines(source, "categoryname", "country", "title")
     return warehouse.replace_table(CUBE_TABLE, slicer_cube(lines))
 
 
 def run_slicer_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Precompute and store the KPIs for every choice of category, country, title and month."""
-    lines = model.order_lines(ParquetSource(spark, source_dir), "categoryname", "country", "title")
-    return publish_cube(lines, Warehouse.in_scratch(spark))
+    return publish_cube(ParquetSource(spark, source_dir), Warehouse.in_scratch(spark))

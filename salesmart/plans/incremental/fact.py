@@ -27,7 +27,8 @@ def refresh_fact(source: Source, warehouse: Warehouse) -> list[int]:
     """Rebuild the lines of the orders that changed since the last run; return the months rewritten.
 
     A new change may be older than one applied before, so an order's winner is taken from the whole feed. The
-    feed position is recorded last: a run that stops earlier is repeated, and arrives at the same rows.
+    feed position is recorded last: a run that stops earlier is repeated, and arrives at the same rows. A
+    fact that was just rebuilt has no position, and gets the whole feed.
     """
     feed = source["order_changes"]
     position = warehouse.get_property(FACT.name, FEED_POSITION)

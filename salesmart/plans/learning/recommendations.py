@@ -6,15 +6,17 @@ Nothing scores all products for all customers, so the work grows with the purcha
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import model
+from salesmart.operators.clustering import k_means
 from salesmart.operators.measures import labelled
 from salesmart.operators.ordered import BlockWindow
 from salesmart.operators.ranking import by_measure, top_per_group
@@ -33,21 +35,24 @@ def taste_clusters(purchases: DataFrame, clusters: int = 16, signal_products: in
     They only place a customer; any product at all can be recommended.
     """
     popular = purchases.groupBy("productid").count().orderBy(by_measure("count", "productid"))
-    signals = popular.limit(signal_products).select("productid", F.col("productid").cast("string").alias("signal"))
-    per_customer = purchases.join(signals, "productid", "left").groupBy("customer_id")
-    profiles = materialize(
-        per_customer.agg(F.count("*").alias("owned"), F.collect_list("signal").alias("signals")), "profiles"
-    )
-    if profiles.isEmpty():
+    buyers = dict(popular.take(signal_products))
+    product = F.col("productid")
+    signals = F.collect_list(F.when(product.isin(list(buyers)), product.cast("string"))).alias("signals")
+    profiles = materialize(purchases.groupBy("customer_id").agg(F.count("*").alias("owned"), signals), "profiles")
+    if not buyers:
         return profiles.select("customer_id", "owned", F.lit(0).alias("taste"))
+
+    # A product that nearly everyone buys says little about taste.
+    customers = profiles.count()
+    rarity = Vectors.dense([math.log(customers / count) for count in buyers.values()])
     steps = [
-        CountVectorizer(inputCol="signals", outputCol="bought"),
-        IDF(inputCol="bought", outputCol="telling"),
-        Normalizer(inputCol="telling", outputCol="features"),
-        KMeans(k=clusters, seed=0, maxIter=15, tol=0.01, solver="row", predictionCol="taste"),
+        CountVectorizerModel.from_vocabulary(list(map(str, buyers)), inputCol="signals", outputCol="bought"),
+        ElementwiseProduct(scalingVec=rarity, inputCol="bought", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
     ]
-    placed = Pipeline(stages=steps).fit(profiles).transform(profiles)
-    return materialize(placed.select("customer_id", "owned", "taste"), "tastes")
+    points = PipelineModel(steps).transform(profiles)
+    placed = k_means(points, "customer_id", clusters, max_steps=15).transform(points)
+    return materialize(placed.select("customer_id", "owned", F.col("prediction").alias("taste")), "tastes")
 
 
 def taste_rankings(purchases: DataFrame, tastes: DataFrame) -> DataFrame:
@@ -59,7 +64,7 @@ def taste_rankings(purchases: DataFrame, tastes: DataFrame) -> DataFrame:
     )
     context = {
         "tastes": sizes.agg(F.collect_list(F.struct("taste", "members"))).scalar(),
-        "prior": _PRIOR_CUSTOMERS * F.col("overall") / sizes.agg(F.sum("members")).scalar(),
+        "prior": _PRIOR_CUSTOMERS * F.col("overall").cast("double") / sizes.agg(F.sum("members")).scalar(),
     }
     own = F.zeroifnull(F.try_element_at("by_taste", F.col("taste")))
     score = (own + F.col("prior")) / (F.col("members") + _PRIOR_CUSTOMERS)
@@ -90,10 +95,9 @@ def backtest(lines: DataFrame, cutoff: date) -> DataFrame:
     """Recommendations from the lines before ``cutoff``, each marked with whether it was ``bought_later``."""
     before = F.col("orderdate") < cutoff
     pairs = labelled(lines, ["customer_id", "orderdate"]).groupBy(_PURCHASE)
-    history = materialize(
-        pairs.agg(F.log1p(F.count_if(before)).alias("interest"), F.bool_or(~before).alias("bought_later")),
-        "purchases",
-    )
+    # Repeat purchases count, but ever less. As decimals they add up the same in any order, so ties are stable.
+    interest = F.log1p(F.count_if(before)).cast("decimal(8,4)").alias("interest")
+    history = materialize(pairs.agg(interest, F.bool_or(~before).alias("bought_later")), "purchases")
     offers = recommend(history.where(F.col("interest") > 0))
     later = history.where(F.col("interest") == 0).select(*_PURCHASE, "bought_later")
     judged = offers.join(later, _PURCHASE, "left").fillna(False, ["bought_later"])

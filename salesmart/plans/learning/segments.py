@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import model
+from salesmart.operators.clustering import k_means
 from salesmart.operators.measures import labelled, measure, sums_of
-from salesmart.operators.parallelism import concurrently
 from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import ParquetSource, Source
 from salesmart.sources.warehouse import Warehouse
@@ -30,7 +29,7 @@ def assign_segments(values: DataFrame, segments: int = 5, attempts: int = 3) ->
     """Add ``segment`` by k-means on the standardized logarithms of :func:`customer_values`.
 
     Logarithms keep the largest customers from getting segments to themselves. K-means finds a local optimum,
-    so it is started ``attempts`` times and the tightest result is kept.
+    so it is started ``attempts`` times and the tightest result is kept. Segment 0 is the most valuable.
     """
     customers = materialize(values, "customer_values")
     if customers.isEmpty():
@@ -48,11 +47,11 @@ def assign_segments(values: DataFrame, segments: int = 5, attempts: int = 3) ->
     )
     logged = customers.withColumns(axes)
     points = scaling.fit(logged).transform(logged)
-    # The row solver also works when there are fewer distinct points than segments.
-    starts = [KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row") for seed in range(attempts)]
-    fits = concurrently(points.sparkSession, lambda start: start.fit(points), starts)
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return best.transform(points).select(*customers.columns, F.col("prediction").alias("segment"))
+    fit = k_means(points, "customer_id", segments, attempts)
+    centre_values = [centre[list(axes).index("log_value")] for centre in fit.clusterCenters()]
+    richest_first = sorted(range(len(centre_values)), key=lambda cluster: -centre_values[cluster])
+    segment = F.array_position(F.lit(richest_first), F.col("prediction")) - 1
+    return fit.transform(points).select(*customers.columns, segment.cast("int").alias("segment"))
 
 
 def publish_segments(source: Source, warehouse: Warehouse) -> DataFrame:

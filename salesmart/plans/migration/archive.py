@@ -17,7 +17,7 @@ from salesmart.functions.dates import days_to_ship
 from salesmart.functions.parsing import csv_fields, csv_value, is_decimal, is_integer, try_parse
 from salesmart.model import with_amounts
 from salesmart.schemas import DATE, FACT
-from salesmart.sources.tables import ParquetSource
+from salesmart.sources.tables import ParquetSource, Source
 from salesmart.sources.warehouse import Warehouse
 
 ARCHIVE_FACT = "archive_fact"
@@ -53,8 +53,9 @@ def parse_records(records: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason).drop("_values")
 
 
-def load_archive(records: DataFrame, warehouse: Warehouse) -> DataFrame:
+def load_archive(source: Source, warehouse: Warehouse) -> DataFrame:
     """Store sound records in the fact's shape and quarantine the others; return the stored lines."""
+    records = source["archive_records"]
     parsed = parse_records(records.where(F.col("record_no") != _HEADER_RECORD)).persist()
     try:
         rejected = parsed.where(F.col("reason").isNotNull())
@@ -103,7 +104,7 @@ def infer_types(records: DataFrame) -> DataFrame:
 
 def run_archive_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the archived CSV records into the fact's shape, quarantining the bad ones."""
-    return load_archive(ParquetSource(spark, source_dir)["archive_records"], Warehouse.in_scratch(spark))
+    return load_archive(ParquetSource(spark, source_dir), Warehouse.in_scratch(spark))
 
 
 def run_archive_file_check(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def line_outcome() -> Column:
     )
 
 
-def load_validated(source: Source, warehouse: Warehouse) -> None:
+def load_validated(source: Source, warehouse: Warehouse) -> DataFrame:
     """Replace the fact with the sound lines, and the quarantine table with all others and their outcome.
 
     The quarantine is found by a second, narrow join, which costs less than holding on to the wide fact.
@@ -47,6 +47,7 @@ def load_validated(source: Source, warehouse: Warehouse) -> None:
         lambda: store(warehouse, FACT, model.fact(source).where(line_outcome() == ACCEPTED)),
     ]
     concurrently(warehouse.spark, lambda write: write(), writes)
+    return stored_outcomes(warehouse)
 
 
 def stored_outcomes(warehouse: Warehouse) -> DataFrame:
@@ -57,6 +58,4 @@ def stored_outcomes(warehouse: Warehouse) -> DataFrame:
 
 def run_validated_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load sound lines into the fact, quarantine the rest, and return every line with its outcome."""
-    warehouse = Warehouse.in_scratch(spark)
-    load_validated(ParquetSource(spark, source_dir), warehouse)
-    return stored_outcomes(warehouse)
+    return load_validated(ParquetSource(spark, source_dir), Warehouse.in_scratch(spark))

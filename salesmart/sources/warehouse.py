@@ -43,8 +43,7 @@ class Warehouse:
         self.namespace = namespace
         placement = f"LOCATION {_literal(str(location))}" if location else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(namespace)} {placement}")
-        described = spark.sql(f"DESCRIBE NAMESPACE {_identifier(namespace)}").collect()
-        self.location = unquote(dict(described)["Location"])
+        self.location = self._location_of(f"NAMESPACE {_identifier(namespace)}")
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
@@ -89,9 +88,12 @@ class Warehouse:
         """
         table, folder = self.qualified(name), self._new_folder(name)
         _writer(rows, column).save(folder)
-        written = set(files.list_names(self.spark, folder))
-        existing = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
-        for partition in (f"{column}={value:d}" for value in sorted(values)):
+        partitions = [f"{column}={value:d}" for value in sorted(values)]
+        written = {entry for entry in files.list_names(self.spark, folder) if entry.startswith(f"{column}=")}
+        if strays := sorted(written.difference(partitions)):
+            raise ValueError(f"rows lie outside the partitions being replaced: {', '.join(strays)}")
+        existing = self._partitions(table)
+        for partition in partitions:
             location = f"LOCATION {_literal(f'{folder}/{partition}')}"
             if partition in written and partition in existing:
                 self.spark.sql(f"ALTER TABLE {table} PARTITION ({partition}) SET {location}")
@@ -111,10 +113,20 @@ class Warehouse:
 
     def superseded_folders(self, name: str) -> list[str]:
         """Folders written for a table that it no longer reads. Ask only while no load is running."""
-        root = f"{self.location}/{name}"
-        in_use = {part for path in self.read(name).inputFiles() for part in path.split("/")[-3:-1]}
+        table, root = self.qualified(name), f"{self.location}/{name}"
+        is_partitioned = any(column.isPartition for column in self.spark.catalog.listColumns(table))
+        parts = [f"PARTITION ({partition})" for partition in self._partitions(table)] if is_partitioned else []
+        locations = [self._location_of(f"TABLE EXTENDED {table} {part}") for part in ["", *parts]]
+        in_use = {step for location in locations for step in location.split("/")}
         return [f"{root}/{folder}" for folder in files.list_names(self.spark, root) if folder not in in_use]
 
+    def _partitions(self, table: str) -> set[str]:
+        return {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+
+    def _location_of(self, described: str) -> str:
+        details = self.spark.sql(f"DESCRIBE {described}").collect()
+        return unquote(next(row[1] for row in details if row[0] == "Location"))
+
     def _new_folder(self, name: str) -> str:
         return f"{self.location}/{name}/{unique_name('load')}"
 

@@ -48,6 +48,7 @@ def test_from_refresh_to_dashboard(source, tmp_path, printed):
     assert "|orders|2.0|2.0|0.0|true|" in printed(f"verify {warehouse} --expect orders=2")
     printed(f"backfill --source {source} {warehouse} --start 1997-02-01 --end 1997-02-28")
     assert "|date|2|1997-01-01|" in printed(f"sidebar {warehouse}")
+    assert "|Seller|1997-01|1|2|1200.0|" in printed(f"build slicer-cube --source {source} {warehouse}")
 
 
 def test_a_feed_is_merged_or_streamed(spark, source, tmp_path, printed):

@@ -67,6 +67,7 @@ def test_segments_are_tight(spark, folder):
     assert_matches_sql(assigned.drop("segment"), values, folder)
     rows = assigned.toPandas()
     assert set(rows.segment) == set(range(5))
+    assert rows.groupby("segment").netrevenue.median().idxmax() == 0
     points = np.column_stack([np.log1p(rows.recency_days), np.log(rows.orders), np.log1p(rows.netrevenue.clip(0))])
     points = (points - points.mean(0)) / points.std(0)
     means = np.array([points[rows.segment == segment].mean(0) for segment in range(5)])
@@ -119,6 +120,15 @@ def test_recommendations_beat_offering_the_best_sellers(spark, folder):
     assert len(offers & later) >= 1.15 * len(naive & later)
 
 
+def test_recommendations_depend_neither_on_later_lines_nor_on_row_order(spark, mixed_dir):
+    lines, cutoff = model.order_lines(ParquetSource(spark, mixed_dir)), date(1998, 1, 1)
+    with_future, without = (
+        recommendations.backtest(known, cutoff).drop("bought_later")
+        for known in (lines, lines.where(F.col("orderdate") < cutoff).repartition(5))
+    )
+    assert_same_rows(with_future, without)
+
+
 def test_models_cope_with_next_to_no_history(spark, tmp_path):
     folder = write_source(
         tmp_path,

@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from salesmart import model
 from salesmart.operators.filters import Selection
 from salesmart.operators.reconcile import Figure
 from salesmart.plans.migration.archive import ARCHIVE_QUARANTINE, load_archive
@@ -15,13 +17,13 @@ from salesmart.plans.migration.load import load
 from salesmart.plans.migration.publish import publish
 from salesmart.plans.migration.refresh import ReconciliationError, Refresh
 from salesmart.plans.quality.validated_load import load_validated, stored_outcomes
-from salesmart.plans.quality.verify import verify_kpis
+from salesmart.plans.quality.verify import diff_facts, verify_kpis
 from salesmart.schemas import ANALYSIS_VIEW, FACT, PRODUCT_DIM
 from salesmart.sources.staging import Staging
 from salesmart.sources.tables import ParquetSource, SourceError
 from tests.awkward import AWKWARD_ROWS
 from tests.compare import rows_of
-from tests.handmade import arrow_table, source_of, table_of, write_source
+from tests.handmade import arrow_table, source_of, write_source
 
 
 @pytest.fixture
@@ -123,6 +125,14 @@ def test_figures_pass_up_to_their_allowance_and_null_fails(source, warehouse):
     assert passed(1990) == set()
 
 
+def test_two_copies_of_the_fact_are_compared_line_by_line(source):
+    fact = model.fact(source)
+    assert diff_facts(fact, fact).count() == 0
+    assert rows_of(diff_facts(fact, fact.limit(1))) == [(1, 1, "changed", 2, 1, "")]
+    moved = fact.withColumns({"city": F.lit("Ayr"), "daystoship": F.lit(None).cast("int")})
+    assert rows_of(diff_facts(fact, moved)) == [(1, 1, "changed", 2, 2, "city,daystoship")]
+
+
 def test_a_validated_load_replaces_both_tables(source, warehouse):
     load_validated(source, warehouse)
     load_validated(source, warehouse)
@@ -130,7 +140,7 @@ def test_a_validated_load_replaces_both_tables(source, warehouse):
 
 
 def test_rejected_archive_records_are_quarantined_with_their_reason(spark, warehouse):
-    loaded = load_archive(table_of(spark, "archive_records", AWKWARD_ROWS["archive_records"]), warehouse)
+    loaded = load_archive(source_of(spark, archive_records=AWKWARD_ROWS["archive_records"]), warehouse)
     assert [row[0] for row in rows_of(loaded)] == [1, 7, 2**63 - 1]
     quarantine = warehouse.read(ARCHIVE_QUARANTINE)
     assert quarantine.columns == ["record_id", "file_name", "record_no", "csv_text", "reason"]

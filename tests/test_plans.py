@@ -87,6 +87,7 @@ def test_a_date_range_prunes_the_months_of_the_published_view(spark, mixed_dir):
 def test_the_lines_of_a_dominant_key_are_split_over_tasks(spark, mixed_dir, configure, key):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     source = ParquetSource(spark, mixed_dir)
     details = source["order_details"]
     lopsided = details.repartition(8).withColumn(key, F.least(key, F.lit(details.first()[key])))

@@ -87,6 +87,8 @@ def test_partitions_are_replaced_added_and_dropped_without_touching_others(spark
     assert rows_of(after.select("key", "value")) == [(1, "stays"), (2, "new"), (4, "added")]
     assert ["key=1" in path for path in set(before) & set(after.inputFiles())] == [True]
     assert warehouse.superseded_folders("t") == []
+    with pytest.raises(ValueError, match="outside the partitions being replaced: key=1"):
+        warehouse.replace_partitions("t", pairs(spark, (1, "stray")), "key", [2])
 
 
 def test_names_and_locations_cannot_break_out_of_their_statement(spark, tmp_path):
