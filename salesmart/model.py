@@ -18,6 +18,7 @@ from salesmart.functions.dates import days_to_ship
 from salesmart.functions.revenue import discount_amount, gross_revenue, net_revenue
 from salesmart.operators.changes import apply_changes
 from salesmart.operators.filters import EVERYTHING, Selection
+from salesmart.operators.joins import join_grouped
 from salesmart.operators.measures import SUMS, sums_of
 from salesmart.operators.parallelism import spread_if_compact
 from salesmart.schemas import FACT, PRODUCT_DIM, SUPPLIERS_DIM, VIEW_COLUMNS, VIEW_PRODUCT_COLUMNS, StarTable
@@ -211,4 +212,4 @@ def lines_of(source: Source, named: DataFrame) -> DataFrame:
 
     Where ``named`` is stored in small files, this drops all other lines at the scan, before any shuffle.
     """
-    return source["order_details"].join(named.select("order_id").distinct(), "order_id", "left_semi")
+    return join_grouped(source["order_details"], named.select("order_id").distinct(), ["order_id"], "left_semi")

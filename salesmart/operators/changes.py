@@ -40,7 +40,8 @@ def surviving(versioned: DataFrame) -> DataFrame:
 
 def apply_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """``rows`` as they are after all of ``changes``."""
-    return rows.join(changes, key, "left_anti").unionByName(surviving(winning_changes(changes, key)))
+    untouched = rows.join(changes.select(key).distinct(), key, "left_anti")
+    return untouched.unionByName(surviving(winning_changes(changes, key)))
 
 
 def newer_than_stored(incoming: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:

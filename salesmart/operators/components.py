@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.joins import join_grouped
 from salesmart.sources.scratch import ScratchTable
 
 
@@ -34,13 +35,14 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours over to its smallest one."""
     handover = _smallest_neighbours(links).toDF("low", "smallest")
-    return links.join(handover, "low", "left").select("high", F.coalesce("smallest", "low").alias("low"))
+    joined = join_grouped(links, handover, ["low"], "left")
+    return joined.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Each node keeps the link to its smallest neighbour and hands its other smaller neighbours over."""
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    joined = links.join(_smallest_neighbours(links), "high")
+    joined = join_grouped(links, _smallest_neighbours(links), ["high"])
     return joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
 
 

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from salesmart import model
 from salesmart.operators.changes import DELETE, INSERT
 from salesmart.operators.columns import stack
+from salesmart.operators.joins import join_grouped
 from salesmart.operators.ordered import BlockWindow, as_of
 from salesmart.operators.ranking import first_per_group
+from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import ParquetSource, Source, replacing
 from salesmart.sources.warehouse import Warehouse
 
@@ -63,7 +65,8 @@ def list_price_at_entry(source: Source) -> DataFrame:
     """The lines of orders entered through the feed, with the list price in force when they were entered."""
     inserts = source["order_changes"].where(F.col("change_op") == INSERT)
     entries = inserts.groupBy(F.col("order_id").alias("orderid")).agg(F.min("changed_at").alias("entered_at"))
-    lines = model.priced_lines(source).join(entries, "orderid")
+    all_lines = model.priced_lines(source).select("orderid", "productid", "unitprice", "quantity")
+    lines = materialize(join_grouped(all_lines, entries, ["orderid"]), "entered_lines")
 
     # The price is wrapped so that a change to no price, or a delete, differs from there being no change.
     price_changes = _effective_changes(source).select(

@@ -10,16 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.parallelism import shuffle_width
+from salesmart.operators.joins import join_grouped
+from salesmart.operators.parallelism import concurrently, shuffle_width
 from salesmart.operators.ranking import first_per_group
 from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import ParquetSource
 
 _POOL = ["pool", "private"]
 # While no order is larger, each is kept in one partition and its pool is summed without a shuffle.
-_LARGEST_ORDER_KEPT_TOGETHER = 100_000
+LARGEST_ORDER_KEPT_TOGETHER = 100_000
 # A score is 16 bytes, so this many make a broadcast of a few tens of megabytes.
-_MOST_SCORES_BROADCAST = 1_000_000
+MOST_SCORES_BROADCAST = 1_000_000
 # The lineage is cut after this many steps.
 _STEPS_PER_WRITE = 5
 
@@ -28,7 +29,7 @@ def basket_members(details: DataFrame) -> DataFrame:
     """Each product once per order that holds other products too, with the number of those ``partners``."""
     members = details.select("order_id", F.col("product_id").alias("productid")).distinct()
     sizes = members.groupBy("order_id").agg((F.count("*") - 1).alias("partners"))
-    return members.join(sizes.where(F.col("partners") > 0), "order_id")
+    return join_grouped(members, sizes.where(F.col("partners") > 0), ["order_id"])
 
 
 def neighbour_counts(members: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def neighbour_counts(members: DataFrame) -> DataFrame:
 
     others = members.join(largest, ["productid", "order_id"], "left_anti").join(words, "order_id")
     reached = others.groupBy("productid", "word").agg(F.bit_or("bits").alias("reached"))
-    compared = reached.join(largest, "productid").join(words, ["order_id", "word"], "left")
+    compared = join_grouped(join_grouped(reached, largest, ["productid"]), words, ["order_id", "word"], "left")
     new = F.bit_count(F.col("reached").bitwiseAND(F.bitwise_not(F.zeroifnull("bits"))))
     counts = largest.select("productid", "partners").union(compared.select("productid", new))
     return counts.groupBy("productid").agg(F.sum("partners").alias("neighbours"))
@@ -61,6 +62,17 @@ def pool_stakes(members: DataFrame, products: DataFrame) -> DataFrame:
     return shared.union(private).toDF("productid", *_POOL, "links", "draws")
 
 
+def _received(stakes: DataFrame, scores: DataFrame, few_products: bool, pools_together: bool) -> DataFrame:
+    """What each product ``received`` from its neighbours when every product has paid out its score."""
+    if few_products:
+        paying = stakes.join(F.broadcast(scores), "productid")
+    else:
+        paying = join_grouped(stakes, scores, ["productid"])
+    pools = paying.groupBy(_POOL).agg(F.sum(F.col("score") / F.col("links")).alias("paid")).hint("merge")
+    drawing = stakes.join(pools, _POOL) if pools_together else join_grouped(stakes, pools, _POOL)
+    return drawing.groupBy("productid").agg(F.sum(F.col("paid") * F.col("draws")).alias("received"))
+
+
 def affinity_scores(members: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of the linked products after ``iterations`` steps; the scores add up to 1."""
     totals = members.groupBy("productid").agg(
@@ -68,21 +80,20 @@ def affinity_scores(members: DataFrame, iterations: int = 20, damping: float = 0
     )
     products = materialize(totals, "linked_products")
     product_count, largest_order = products.agg(F.count("*"), F.zeroifnull(F.max("largest_order"))).first()
+    few_products = product_count <= MOST_SCORES_BROADCAST
+    pools_together = largest_order <= LARGEST_ORDER_KEPT_TOGETHER
 
     stakes = pool_stakes(members, products)
-    if largest_order <= _LARGEST_ORDER_KEPT_TOGETHER:
+    if pools_together:
         stakes = stakes.repartition(shuffle_width(members.sparkSession), *_POOL).sortWithinPartitions(_POOL)
-    stakes.persist().count()
-
     even_share = 1 / max(product_count, 1)
-    paid = F.sum(F.col("score") / F.col("links")).alias("paid")
-    drawn = ((1 - damping) * even_share + damping * F.sum(F.col("paid") * F.col("draws"))).alias("score")
     scores = products.select("productid", F.lit(even_share).alias("score"))
+    next_score = ((1 - damping) * even_share + damping * F.col("received")).alias("score")
     try:
+        # Filling the cache first lets the steps be planned with its partitioning.
+        stakes.persist().count()
         for step in range(1, iterations + 1):
-            known = F.broadcast(scores) if product_count <= _MOST_SCORES_BROADCAST else scores.hint("merge")
-            pools = stakes.join(known, "productid").groupBy(_POOL).agg(paid)
-            scores = stakes.join(pools.hint("merge"), _POOL).groupBy("productid").agg(drawn)
+            scores = _received(stakes, scores, few_products, pools_together).select("productid", next_score)
             if step % _STEPS_PER_WRITE == 0 or step == iterations:
                 scores = materialize(scores, "scores")
     finally:
@@ -93,7 +104,9 @@ def affinity_scores(members: DataFrame, iterations: int = 20, damping: float = 0
 def product_affinity(details: DataFrame) -> DataFrame:
     """Every product that was ever ordered with another one, with its ``neighbours`` and its ``score``."""
     members = materialize(basket_members(details), "basket_members")
-    return neighbour_counts(members).join(affinity_scores(members), "productid")
+    parts = [lambda: materialize(neighbour_counts(members), "neighbours"), lambda: affinity_scores(members)]
+    neighbours, scores = concurrently(details.sparkSession, lambda compute: compute(), parts)
+    return neighbours.join(scores, "productid")
 
 
 def run_product_affinity_rank(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart import model
 from salesmart.operators.measures import labelled
+from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import ParquetSource, Source
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
@@ -21,7 +22,8 @@ def _median(values: Column, count: int) -> Column:
 def daily_orders(source: Source) -> DataFrame:
     """Each country's orders on every day from the first order date to the last, zeros included."""
     placed = labelled(model.orders(source, "country"), ["country", "orderdate"])
-    counts = placed.groupBy("country", F.col("orderdate").alias("order_day")).agg(F.count("*").alias("orders"))
+    days = placed.groupBy("country", F.col("orderdate").alias("order_day"))
+    counts = materialize(days.agg(F.count("*").alias("orders")), "daily_orders")
     calendar = source["order_headers"].agg(F.sequence(F.min("order_date"), F.max("order_date"))).scalar()
     countries = counts.select("country").distinct().withColumn("days", calendar)
     grid = countries.select("country", F.explode("days").alias("order_day"))

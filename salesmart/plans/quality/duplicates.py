@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.components import connected_components
+from salesmart.operators.joins import join_grouped
 from salesmart.sources.tables import ParquetSource
 
 # Two accounts are linked when they agree in both columns of one of these pairs.
@@ -33,7 +34,7 @@ def match_links(customers: DataFrame, rules: Sequence[tuple[str, str]]) -> DataF
     usable = keyed.where((F.col("name") != "") & (F.col("place") != ""))
     match = ["rule", "name", "place"]
     anchors = usable.groupBy(match).agg(F.min("customer_id").alias("anchor"), F.count("*").alias("accounts"))
-    return usable.join(anchors.where(F.col("accounts") > 1), match).select("customer_id", "anchor")
+    return join_grouped(usable, anchors.where(F.col("accounts") > 1), match).select("customer_id", "anchor")
 
 
 def duplicate_groups(customers: DataFrame, rules: Sequence[tuple[str, str]] = MATCH_RULES) -> DataFrame:
@@ -43,7 +44,7 @@ def duplicate_groups(customers: DataFrame, rules: Sequence[tuple[str, str]] = MA
     grouped = customers.join(members, "customer_id", "left").select(
         "customer_id", F.coalesce("group_id", "customer_id").alias("group_id")
     )
-    sized = grouped.join(sizes, "group_id", "left").fillna(1, ["group_size"])
+    sized = join_grouped(grouped, sizes, ["group_id"], "left").fillna(1, ["group_size"])
     return sized.select("customer_id", "group_id", "group_size")
 
 

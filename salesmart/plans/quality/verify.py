@@ -72,11 +72,11 @@ def pending_fact_changes(source: Source) -> DataFrame:
 
     An order that the feed does not name is the same in both, and the others have the same lines in both.
     """
-    changes = source["order_changes"]
+    named = source["order_changes"].select("order_id").distinct()
     before = replacing(
         source,
-        order_headers=source["order_headers"].join(changes, "order_id", "left_semi"),
-        order_details=model.lines_of(source, changes),
+        order_headers=source["order_headers"].join(named, "order_id", "left_semi"),
+        order_details=model.lines_of(source, named),
     )
     counts = model.priced_lines(before).groupBy(_LINE_KEY).agg(F.count("*").alias("lines"))
     copies = (before, model.after_order_changes(before))

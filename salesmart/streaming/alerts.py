@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from salesmart.functions.dates import later_by
 from salesmart.operators.changes import DELETE, INSERT
 from salesmart.operators.columns import empty_table
+from salesmart.operators.joins import join_grouped
 from salesmart.sources.keyed_table import KeyedTable
 from salesmart.sources.tables import Source
 from salesmart.streaming.job import StreamJob
@@ -57,7 +58,7 @@ class ShippingAlerts(StreamJob):
         clock = log.agg(F.max("changed_at")).scalar()
         named = log.where(F.col("batch") == batch_id).select("order_id").distinct()
 
-        judged = self._judge(log.join(named, "order_id", "left_semi"), clock)
+        judged = self._judge(join_grouped(log, named, ["order_id"], "left_semi"), clock)
         expired = self.table.read().where((F.col("status") == "waiting") & (clock > self._deadline))
         overdue = expired.join(named, "order_id", "left_anti").withColumn("status", F.lit("overdue"))
         self.table.upsert(judged.unionByName(overdue))
@@ -65,7 +66,7 @@ class ShippingAlerts(StreamJob):
     def _judge(self, events: DataFrame, clock: Column) -> DataFrame:
         """The status of the orders whose events are all in ``events``."""
         entries = events.where("enters").groupBy("order_id").agg(F.min("changed_at").alias("entered_at"))
-        since_entry = events.join(entries, "order_id").where(F.col("changed_at") >= F.col("entered_at"))
+        since_entry = join_grouped(events, entries, ["order_id"]).where(F.col("changed_at") >= F.col("entered_at"))
         outcomes = since_entry.groupBy("order_id", "entered_at").agg(
             F.min(F.when(F.col("ships"), F.col("changed_at"))).alias("shipped_at"),
             F.bool_or("cancels").alias("cancelled"),

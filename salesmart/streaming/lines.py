@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart import model
 from salesmart.operators.columns import stack
+from salesmart.operators.joins import salted_join
 from salesmart.operators.measures import PERFORMANCE, SUMS, labelled, measure, sums_of
-from salesmart.operators.parallelism import salted_join
 from salesmart.schemas import FACT
 from salesmart.sources.keyed_table import KeyedTable
 from salesmart.sources.scratch import materialize
@@ -45,7 +45,7 @@ class StagingIngest(FactAppend):
     """
 
     def watch(self, landing: str, files_per_batch: int) -> DataFrame:
-        return watch_csv(self.spark, landing, FACT.schema, files_per_batch)
+        return watch_csv(self.spark, landing, FACT, files_per_batch)
 
     def fact_rows(self, arriving: DataFrame) -> DataFrame:
         return arriving

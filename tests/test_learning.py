@@ -153,7 +153,11 @@ def details_of(spark, orders):
     return table_of(spark, "order_details", [(n, product) for n, order in enumerate(orders) for product in order] * 2)
 
 
-def test_affinity_equals_pagerank_on_the_listed_links(spark, orders):
+@pytest.mark.parametrize("beyond_limits", [False, True])
+def test_affinity_equals_pagerank_on_the_listed_links(spark, orders, monkeypatch, beyond_limits):
+    if beyond_limits:
+        monkeypatch.setattr(affinity, "MOST_SCORES_BROADCAST", 100)
+        monkeypatch.setattr(affinity, "LARGEST_ORDER_KEPT_TOGETHER", 100)
     products = sorted(set().union(*(order for order in orders if len(order) > 1)))
     holds = np.array([[product in order for product in products] for order in orders], dtype=float)
     weights = holds.T @ holds

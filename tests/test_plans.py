@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart import model
 from salesmart.operators.filters import DEFAULT_SELECTION
+from salesmart.operators.joins import join_grouped, salted_join
 from salesmart.operators.measures import summarize
 from salesmart.operators.parallelism import spread_if_compact
 from salesmart.plans.analysis import customers, products, shipping, trends
@@ -43,7 +44,6 @@ def tables_read(rows):
         customers.run_customer_cohort_retention,
         anomalies.run_daily_order_anomalies,
         audit.run_source_integrity_audit,
-        profile.run_approx_heavy_keys,
         verify.run_reconcile_kpis,
         verify.run_fact_row_diff,
     ],
@@ -83,18 +83,44 @@ def test_a_date_range_prunes_the_months_of_the_published_view(spark, mixed_dir):
     assert re.search(r"PartitionFilters: \[[^\]]*>= 199610[^\]]*<= 199712", plan_of(DEFAULT_SELECTION.apply(view)))
 
 
-@pytest.mark.parametrize("key", ["product_id", "order_id"])
-def test_the_lines_of_a_dominant_key_are_split_over_tasks(spark, mixed_dir, configure, key):
+@pytest.fixture
+def kilobytes_count_as_skew(configure):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+
+
+def splits_a_partition(rows):
+    rows.collect()
+    return "skew=true" in plan_of(rows)
+
+
+@pytest.mark.parametrize("key", ["product_id", "order_id"])
+def test_the_lines_of_a_dominant_key_are_split_over_tasks(spark, mixed_dir, kilobytes_count_as_skew, key):
     source = ParquetSource(spark, mixed_dir)
     details = source["order_details"]
     lopsided = details.repartition(8).withColumn(key, F.least(key, F.lit(details.first()[key])))
     lines = model.order_lines(replacing(source, order_details=lopsided), "categoryname")
-    report = summarize(lines, ["categoryname"])
-    report.collect()
-    assert "skew=true" in plan_of(report)
+    assert splits_a_partition(summarize(lines, ["categoryname"]))
+
+
+def test_a_dominant_key_is_split_when_rows_join_their_own_totals(spark, kilobytes_count_as_skew):
+    rows = spark.range(30_000, numPartitions=8).withColumn("key", F.least("id", F.lit(100)))
+    totals = rows.groupBy("key").count()
+    assert not splits_a_partition(rows.join(totals, "key"))
+    assert splits_a_partition(join_grouped(rows, totals, ["key"]))
+
+
+def test_a_salted_join_spreads_one_key_and_keeps_every_row(spark, many_partitions):
+    joined = salted_join(spark.range(1000).withColumn("key", F.lit(7)), spark.range(9).toDF("key"), "key", "id")
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1000 and max(per_task) < 400
+
+
+def test_finding_heavy_keys_shuffles_only_the_candidates(spark, mixed_dir):
+    plan = plan_of(profile.run_approx_heavy_keys(spark, mixed_dir))
+    assert set(re.findall(r"hashpartitioning\((\w+)", plan)) == {"candidate"}
+    assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan)
 
 
 def test_only_compact_inputs_get_an_extra_shuffle(spark):

@@ -54,7 +54,7 @@ def test_staging_again_replaces_the_earlier_files(spark, tmp_path):
 
 def test_csv_is_read_by_position_or_with_inferred_types(spark, tmp_path):
     (tmp_path / "a.csv").write_text("No.,Firm,c,d,e,f\n7,NA,,,,\n")
-    assert read_csv(spark, str(tmp_path), SUPPLIERS_DIM.schema).first()[:3] == (7, "NA", None)
+    assert read_csv(spark, str(tmp_path), SUPPLIERS_DIM).first()[:3] == (7, "NA", None)
     assert read_csv(spark, str(tmp_path)).dtypes[:2] == [("No.", "int"), ("Firm", "string")]
 
 
@@ -62,7 +62,7 @@ def test_a_record_with_missing_fields_fails_the_read(spark, tmp_path):
     # A cut-off record, made up for the test.
     (tmp_path / "a.csv").write_text("a,b,c,d,e,f\n7,Firm\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
-        read_csv(spark, str(tmp_path), SUPPLIERS_DIM.schema).collect()
+        read_csv(spark, str(tmp_path), SUPPLIERS_DIM).collect()
 
 
 @pytest.mark.parametrize("partition_by", [None, "key"])
