@@ -117,7 +117,7 @@ def order_lines(source: Source, *attributes: str, selection: Selection = EVERYTH
     only after it.
     """
     wanted = {*attributes, *selection.labels}
-    lines = _renamed(source["order_details"], _LINE)
+    lines = scan = _renamed(source["order_details"], _LINE)
     if wanted.intersection(_PRODUCT_ATTRIBUTES):
         catalog = product_dim(source).withColumnRenamed("unitprice", "listprice")
         lines = lines.join(catalog.select("productid", *_PRODUCT_ATTRIBUTES), "productid", "left")
@@ -126,7 +126,7 @@ def order_lines(source: Source, *attributes: str, selection: Selection = EVERYTH
         found = lines.join(spread_if_compact(orders(source), "orderid"), "orderid")
         joined = with_order_attributes(found, source, *wanted)
     else:
-        joined = spread_if_compact(lines, "orderid").join(orders(source, *wanted), "orderid")
+        joined = spread_if_compact(lines, "orderid", sized_like=scan).join(orders(source, *wanted), "orderid")
     return with_amounts(selection.apply(joined))
 
 

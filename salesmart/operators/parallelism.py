@@ -46,13 +46,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
-def spread_if_compact(rows: DataFrame, key: str) -> DataFrame:
+def spread_if_compact(rows: DataFrame, key: str, sized_like: DataFrame | None = None) -> DataFrame:
     """Share ``rows`` out by ``key`` for the next join, if Spark would mistake them for a small table.
 
     A few megabytes of Parquet hold hundreds of thousands of order lines, which Spark would leave to one or
-    two tasks, or even broadcast. Larger inputs are returned as they are and pay for no extra shuffle.
+    two tasks, or even broadcast. Larger inputs are returned as they are and pay for no extra shuffle. The size
+    of a join is a wild guess, so rows that have been through one are ``sized_like`` their scan.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _MEGABYTE < estimated_bytes(rows) < _SMALLEST_SPLIT * min(cores, 8):
+    if _MEGABYTE < estimated_bytes(sized_like or rows) < _SMALLEST_SPLIT * min(cores, 8):
         return rows.repartition(cores, key).hint("merge")
     return rows

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from salesmart import model
 from salesmart.functions.labels import round_half_even
 from salesmart.operators.filters import DEFAULT_SELECTION
-from salesmart.operators.measures import PERFORMANCE, add_up, labelled, measure, summarize, summarize_monthly
+from salesmart.operators.measures import PERFORMANCE, add_up, labelled, measure, summarize, summarize_monthly, sums_of
 from salesmart.operators.ranking import by_measure, top_per_group
 from salesmart.sources.tables import ParquetSource
 
@@ -75,8 +75,7 @@ def stock_by_category(products: DataFrame) -> DataFrame:
     Stock comes from the product dimension and ignores all filters. The analysis view repeats a product's
     stock on each of its lines, so it must never be summed there.
     """
-    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in STOCK)
-    return labelled(products, ["categoryname"]).groupBy("categoryname").agg(*sums)
+    return labelled(products, ["categoryname"]).groupBy("categoryname").agg(*sums_of(STOCK)).fillna(0, STOCK)
 
 
 def revenue_waterfall(sales: DataFrame) -> DataFrame:

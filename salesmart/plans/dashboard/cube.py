@@ -6,12 +6,12 @@ from functools import reduce
 from itertools import combinations
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import model
 from salesmart.functions.dates import month_label, month_start
-from salesmart.operators.measures import KPIS, aggregates_for, measure
+from salesmart.operators.measures import KPIS, add_up, aggregates_for, measure
 from salesmart.sources.tables import ParquetSource, Source
 from salesmart.sources.warehouse import Warehouse
 
@@ -21,29 +21,26 @@ _ORDER_DIMENSIONS = ["country", "title", "month"]
 _DIMENSIONS = ["categoryname", *_ORDER_DIMENSIONS]
 
 
-def _selectable(dimensions: list[str]) -> Column:
-    """False for a group that stands for a missing label, which no slicer can choose."""
-    open_or_named = ((F.grouping(name) == 1) | F.col(name).isNotNull() for name in dimensions)
-    return reduce(and_, open_or_named).alias("selectable")
-
-
 def slicer_cube(lines: DataFrame) -> DataFrame:
     """The KPIs per category, country, title and month, where a null dimension means all.
 
     An order may span categories, but has one country, title and month. Lines are therefore counted just
     twice, with and without their category, and the other three dimensions are cubed from those totals.
     """
-    dated = lines.withColumn("month", month_start("orderdate"))
-    finest = dated.groupingSets([_DIMENSIONS, _ORDER_DIMENSIONS], *_DIMENSIONS)
-    cells = finest.agg(_selectable(["categoryname"]), *aggregates_for(dated)).where("selectable")
+    own_and_all = F.explode(F.array_distinct(F.array("categoryname", F.lit(None))))
+    twice = lines.withColumn("month", month_start("orderdate")).withColumn("categoryname", own_and_all)
+    cells = add_up(twice, _DIMENSIONS)
+
     subsets = [
         ["categoryname", *chosen]
         for size in range(len(_ORDER_DIMENSIONS) + 1)
         for chosen in combinations(_ORDER_DIMENSIONS, size)
     ]
-    cube = cells.groupingSets(subsets, *_DIMENSIONS).agg(_selectable(_ORDER_DIMENSIONS), *aggregates_for(cells))
-    labelled = cube.where("selectable").withColumn("month", month_label("month"))
-    return labelled.select(*_DIMENSIONS, *map(measure, KPIS))
+    # A group may also stand for a missing label, which no slicer can choose.
+    selectable = reduce(and_, ((F.grouping(name) == 1) | F.col(name).isNotNull() for name in _ORDER_DIMENSIONS))
+    cube = cells.groupingSets(subsets, *_DIMENSIONS).agg(selectable.alias("selectable"), *aggregates_for(cells))
+    offered = cube.where("selectable").withColumn("month", month_label("month"))
+    return offered.select(*_DIMENSIONS, *map(measure, KPIS))
 
 
 def publish_cube(source: Source, warehouse: Warehouse) -> DataFrame:

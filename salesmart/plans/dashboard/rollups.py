@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesmart import model
 from salesmart.operators.columns import stack
 from salesmart.operators.filters import SLICER_COLUMNS
-from salesmart.operators.measures import PERFORMANCE, aggregates_for, labelled, measure
+from salesmart.operators.measures import PERFORMANCE, aggregates_for, labelled, measure, sums_of
 from salesmart.plans.dashboard.charts import STOCK, default_sales
 from salesmart.sources.tables import ParquetSource
 
@@ -19,13 +19,21 @@ def rollup(rows: DataFrame, upper: str, lower: str, aggregates: Sequence[Column]
     """``aggregates`` at two slicer levels and in total; ``level`` says which of the three a row is.
 
     Rows without an upper label are dropped at every level, while a missing lower label is a row of its own.
+    Unlike ``DataFrame.rollup``, this keeps the lines of an order together, which spares the distinct count a
+    shuffle of all lines, and it has a total even when there are no rows.
     """
     parent, child = SLICER_COLUMNS[upper], SLICER_COLUMNS[lower]
-    # Spark's rollup of no rows has no grand total. One all-null row brings it back and changes no sum.
-    padded = stack([labelled(rows, [parent]), rows.sparkSession.range(1).drop("id")])
-    level = F.when(F.grouping(parent) == 1, "total").when(F.grouping(child) == 1, upper).otherwise(lower)
-    levels = padded.rollup(parent, child).agg(level.alias("level"), *aggregates)
-    return levels.where(F.col(parent).isNotNull() | (F.col("level") == "total"))
+    key = ["level", parent, child]
+
+    def level(name: str, *kept: str) -> Column:
+        labels = (F.col(label) if label in kept else F.lit(None).alias(label) for label in (parent, child))
+        return F.struct(F.lit(name).alias("level"), *labels)
+
+    levels = F.inline(F.array(level(lower, parent, child), level(upper, parent), level("total")))
+    repeated = labelled(rows, [parent]).select(levels, *(name for name in rows.columns if name not in key))
+    measured = repeated.groupBy(key).agg(*aggregates)
+    empty_total = rows.sparkSession.range(1).select(F.lit("total").alias("level"))
+    return stack([measured, empty_total]).groupBy(key).agg(*sums_of(measured.columns[len(key) :]))
 
 
 def performance_rollup(sales: DataFrame, upper: str, lower: str) -> DataFrame:
@@ -36,8 +44,7 @@ def performance_rollup(sales: DataFrame, upper: str, lower: str) -> DataFrame:
 
 def stock_rollup(products: DataFrame) -> DataFrame:
     """Units in stock and on order per product name, per category and in total."""
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in STOCK]
-    return rollup(products, "category", "product", sums).select("level", "categoryname", "productname", *STOCK)
+    return rollup(products, "category", "product", sums_of(STOCK)).fillna(0, STOCK)
 
 
 def run_category_product_rollup(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ LARGEST_ORDER_KEPT_TOGETHER = 100_000
 # A score is 16 bytes, so this many make a broadcast of a few tens of megabytes.
 MOST_SCORES_BROADCAST = 1_000_000
 # The lineage is cut after this many steps.
-_STEPS_PER_WRITE = 5
+_STEPS_PER_WRITE = 4
 
 
 def basket_members(details: DataFrame) -> DataFrame:

@@ -69,9 +69,20 @@ def test_counting_orders_reads_no_amounts(spark, mixed_dir):
     assert "unit_price" not in plan and "TakeOrderedAndProject" in plan
 
 
-def test_distinct_orders_reuse_the_shuffle_of_the_order_join(spark, mixed_dir):
-    shuffles = re.findall(r"hashpartitioning\((.*?), \d+\)", plan_of(charts.run_category_performance(spark, mixed_dir)))
-    assert not [keys for keys in shuffles if "categoryname" in keys and "orderid" in keys]
+def reshuffles_orders(report):
+    shuffles = re.findall(r"hashpartitioning\((.*?), \d+\)", plan_of(report))
+    return any("orderid" in keys and "," in keys for keys in shuffles)
+
+
+@pytest.mark.parametrize("run", [charts.run_category_performance, rollups.run_category_product_rollup])
+def test_distinct_orders_reuse_the_shuffle_of_the_order_join(spark, mixed_dir, run):
+    assert not reshuffles_orders(run(spark, mixed_dir))
+
+
+def test_presets_add_no_shuffle_of_lines_when_they_alone_are_small(spark, mixed_dir):
+    source = ParquetSource(spark, mixed_dir)
+    lines = model.order_lines(source, *presets.PRESET_FILTERS.values())
+    assert not reshuffles_orders(presets.preset_trends(lines, F.broadcast(source["filter_presets"])))
 
 
 def test_rankings_are_cut_before_they_are_shuffled(spark, mixed_dir):
