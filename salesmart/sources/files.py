@@ -1,15 +1,21 @@
-"""Marker files and folder listings on any file system that Spark can write to."""
+"""Marker files, listings and replaceable folders on any file system that Spark can write to."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark.sparkContext._jvm, name)
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects for ``path``."""
-    context = spark.sparkContext
-    target = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
-    return target.getFileSystem(context._jsc.hadoopConfiguration()), target
+    target = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -21,9 +27,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if the folder is absent."""
     system, target = hadoop_path(spark, folder)
-    if not system.exists(target):
+    entries = system.listStatus(target) if system.exists(target) else []
+    if len(entries) == 0:
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(target))
+    # The paths cross into Python as one string, "{parent/a,parent/b}", rather than with a call for each.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
 
 
 def file_count(scan: DataFrame) -> int:
@@ -35,3 +45,38 @@ def mark(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it can never be seen half written."""
     system, target = hadoop_path(spark, path)
     system.create(target).close()
+
+
+class Replaceable:
+    """Output that each run replaces by writing the next numbered folder below ``root``.
+
+    Spark's overwrite mode would first delete whatever lies at a path, be it files that someone is still
+    reading or the content of a mistyped folder.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    @property
+    def current(self) -> str:
+        """The folder of the last write."""
+        return f"{self.root}/{max(self._numbers(), default=1)}"
+
+    def is_complete(self) -> bool:
+        """Whether the last write ran to its end."""
+        return exists(self.spark, f"{self.current}/_SUCCESS")
+
+    @contextmanager
+    def replacing(self) -> Iterator[str]:
+        """A new folder to write to, which is marked complete when the block ends without an error."""
+        yield f"{self.root}/{max(self._numbers(), default=0) + 1}"
+        if not self.is_complete():
+            mark(self.spark, f"{self.current}/_SUCCESS")
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier writes, for a retention policy."""
+        return [f"{self.root}/{number}" for number in self._numbers()[:-1]]
+
+    def _numbers(self) -> list[int]:
+        return sorted(int(name) for name in list_names(self.spark, self.root) if name.isdecimal())

@@ -74,9 +74,9 @@ class Warehouse:
     def replace_table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Create or replace a table, and return it read back."""
         table, incoming = self.qualified(name), self.qualified(f"{name}_incoming")
-        self.spark.sql(f"DROP TABLE IF EXISTS {incoming}")
+        self._unregister(incoming)
         _writer(rows, partition_by).option("path", self._new_folder(name)).saveAsTable(incoming)
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self._unregister(table)
         self.spark.sql(f"ALTER TABLE {incoming} RENAME TO {table}")
         return self.read(name)
 
@@ -87,6 +87,7 @@ class Warehouse:
         stop every one of them is either wholly old or wholly new.
         """
         table, folder = self.qualified(name), self._new_folder(name)
+        self._require_external(table)
         _writer(rows, column).save(folder)
         partitions = [f"{column}={value:d}" for value in sorted(values)]
         written = {entry for entry in files.list_names(self.spark, folder) if entry.startswith(f"{column}=")}
@@ -120,6 +121,16 @@ class Warehouse:
         in_use = {step for location in locations for step in location.split("/")}
         return [f"{root}/{folder}" for folder in files.list_names(self.spark, root) if folder not in in_use]
 
+    def _require_external(self, table: str) -> None:
+        """Dropping a managed table, or a partition of one, would delete files that someone else wrote."""
+        if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} was not created by a load; drop or rename it first")
+
+    def _unregister(self, table: str) -> None:
+        if self.spark.catalog.tableExists(table):
+            self._require_external(table)
+            self.spark.sql(f"DROP TABLE {table}")
+
     def _partitions(self, table: str) -> set[str]:
         return {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
 

@@ -46,7 +46,7 @@ def staging(spark, tmp_path):
 def add_staged_line(staging, orderdate):
     """One more staged fact record, as another tool would write it."""
     record = f"2,1,1.0,1.0,0.0,{orderdate},,,,,,,,,,,,,1.0,0.0,1.0,12.0"
-    (Path(staging.path(FACT)) / "extra.csv").write_text(f"{','.join('h' * 22)}\n{record}\n")
+    (Path(staging.files(FACT).current) / "extra.csv").write_text(f"{','.join('h' * 22)}\n{record}\n")
 
 
 def test_the_load_reports_what_the_extract_staged(source, staging, warehouse):
@@ -96,8 +96,9 @@ def test_a_refresh_stopped_after_every_stage_repeats_none(source, staging, wareh
 def test_a_restart_does_not_trust_half_written_files(source, staging, warehouse):
     Refresh(source, staging, warehouse).run_through("stage_order_details_fact")
     # The remains of an interrupted write, made up for the test.
-    Path(staging.path(PRODUCT_DIM)).mkdir()
-    (Path(staging.path(PRODUCT_DIM)) / "part-0.csv").write_text("CategoryID,Cat\n1,")
+    remains = Path(staging.files(PRODUCT_DIM).current)
+    remains.mkdir(parents=True)
+    (remains / "part-0.csv").write_text("CategoryID,Cat\n1,")
     Refresh(source, staging, warehouse).run()
     assert warehouse.read(PRODUCT_DIM.name).count() == 1
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from salesmart import model
 from salesmart.schemas import SUPPLIERS_DIM
+from salesmart.sources.files import list_names
 from salesmart.sources.keyed_table import KeyedTable
 from salesmart.sources.scratch import SCRATCH_SETTING, ScratchTable, scratch_root
-from salesmart.sources.staging import Staging, read_csv
+from salesmart.sources.staging import Staging, read_csv, write_csv
 from salesmart.sources.warehouse import Warehouse, base_tables
 from tests.awkward import AWKWARD_TEXT
 from tests.compare import rows_of
@@ -35,7 +36,7 @@ def test_staged_text_survives_for_spark_and_for_other_readers(spark, tmp_path, m
     assert rows_of(staging.read(SUPPLIERS_DIM)) == [(n, *(text or None for text in rest)) for n, *rest in rows]
 
     records = []
-    for path in sorted(Path(staging.path(SUPPLIERS_DIM)).glob("*.csv")):
+    for path in sorted(Path(staging.files(SUPPLIERS_DIM).current).glob("*.csv")):
         with path.open(newline="", encoding="utf-8") as file:
             header, *data = csv.reader(file)
         assert header == SUPPLIERS_DIM.headers
@@ -43,13 +44,19 @@ def test_staged_text_survives_for_spark_and_for_other_readers(spark, tmp_path, m
     assert records == [[str(n), *(text or "" for text in rest)] for n, *rest in rows]
 
 
-def test_staging_again_replaces_the_earlier_files(spark, tmp_path):
+def test_staging_again_replaces_the_earlier_files_without_deleting_any(spark, tmp_path):
     staging = Staging(spark, tmp_path)
-    assert not staging.is_complete(SUPPLIERS_DIM)
+    staged = staging.files(SUPPLIERS_DIM)
+    assert not staged.is_complete()
     for supplier in (1, 2):
         staging.write(SUPPLIERS_DIM, model.suppliers_dim(source_of(spark, suppliers=[(supplier,)])))
-    assert staging.is_complete(SUPPLIERS_DIM)
+    assert staged.is_complete()
     assert [row[0] for row in rows_of(staging.read(SUPPLIERS_DIM))] == [2]
+    assert [len(list(Path(folder).glob("*.csv"))) for folder in staged.superseded_folders()] == [1]
+
+    with pytest.raises(Exception, match="stop"), staged.replacing() as folder:
+        write_csv(failing(pairs(spark, (1, "broken"))), folder)
+    assert not staged.is_complete()
 
 
 def test_csv_is_read_by_position_or_with_inferred_types(spark, tmp_path):
@@ -91,6 +98,13 @@ def test_partitions_are_replaced_added_and_dropped_without_touching_others(spark
         warehouse.replace_partitions("t", pairs(spark, (1, "stray")), "key", [2])
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
+    pairs(spark, (1, "theirs")).write.saveAsTable(warehouse.qualified("t"))
+    with pytest.raises(ValueError, match="not created by a load"):
+        warehouse.replace_table("t", pairs(spark, (2, "ours")))
+    assert rows_of(warehouse.read("t")) == [(1, "theirs")]
+
+
 def test_names_and_locations_cannot_break_out_of_their_statement(spark, tmp_path):
     with pytest.raises(ValueError, match="not a valid name"):
         Warehouse(spark, "sales; DROP DATABASE x")
@@ -141,6 +155,15 @@ def test_a_failed_upsert_leaves_the_previous_version(spark, tmp_path):
     assert (table.version(), rows_of(table.read())) == (0, [(1, "a")])
 
 
+def test_folders_are_listed_whatever_their_names(spark, tmp_path):
+    folder, names = tmp_path / "a,b {c}", ["1", "x,y", "z} %20"]
+    assert list_names(spark, str(folder)) == []
+    for name in names:
+        (folder / name).mkdir(parents=True)
+    assert list_names(spark, str(folder)) == names
+    assert list_names(spark, str(folder / "1")) == []
+
+
 def test_scratch_tables_live_in_the_configured_folder_until_dropped(spark):
     table = ScratchTable(pairs(spark, (1, "a")), "trial")
     [folder] = Path(spark.conf.get(SCRATCH_SETTING)).glob("*/trial_*")
