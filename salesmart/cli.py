@@ -70,6 +70,11 @@ STREAM_JOBS = {
 }
 
 
+class _NoSource(dict):
+    def __missing__(self, name: str) -> DataFrame:
+        raise SourceError(f"this job looks up {name}; name its folder with --source")
+
+
 def ready_made_runs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every ``run_<name>`` function of the batch and streaming packages, by name."""
     runs = {}
@@ -168,7 +173,7 @@ def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Start or resume a streaming job on the files arriving in a folder."""
-    job = STREAM_JOBS[args.name](spark, ParquetSource(spark, args.source) if args.source else {}, args.state)
+    job = STREAM_JOBS[args.name](spark, ParquetSource(spark, args.source) if args.source else _NoSource(), args.state)
     job.start(job.watch(args.landing, args.files_per_batch), args.every).awaitTermination()
     return job.read()
 

@@ -61,3 +61,5 @@ def test_a_feed_is_merged_or_streamed(spark, source, tmp_path, printed):
 def test_a_broken_source_gives_a_message_and_a_failing_status(spark, tmp_path, capsys):
     assert main(["extract", "--source", str(tmp_path), "--staging", str(tmp_path / "staging")]) == 1
     assert "order_details is missing" in capsys.readouterr().err
+    assert main(["stream", "kpis", "--landing", str(tmp_path), "--state", str(tmp_path / "state")]) == 1
+    assert "name its folder with --source" in capsys.readouterr().err

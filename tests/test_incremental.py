@@ -1,10 +1,12 @@
 """Incremental jobs under late and repeated changes, and after stops."""
 
+import random
 from datetime import date
 
 import pytest
 
 from salesmart import model
+from salesmart.plans.dashboard.charts import monthly_trend
 from salesmart.plans.incremental.fact import backfill_range, months_between, refresh_fact
 from salesmart.plans.incremental.history import product_history
 from salesmart.plans.incremental.merge import OrderCopy, ProductDimCopy
@@ -88,6 +90,26 @@ def test_a_summary_writes_only_affected_groups_and_survives_a_stop(spark, source
     assert [row[0] for row in rows_of(summary.summary.written_since(0))] == ["1998-01", "1998-02", "1998-04"]
 
 
+def test_a_shuffled_feed_gives_the_rebuilt_summary_across_compactions(spark, source, tmp_path):
+    generator = random.Random(11)
+
+    def any_change(change_id):
+        row = (generator.randint(1, 4), generator.choice("ABC"), None, f"1998-0{generator.randint(1, 3)}-01")
+        return change(change_id, generator.choice("IUUD"), generator.randint(1, 9), *row)
+
+    changes = [any_change(change_id) for change_id in range(15)]
+    deliveries = generator.sample(changes + changes[:5], 20)
+    summary = MonthlySummary(spark, source, tmp_path)
+    summary.ledger.max_patches = summary.summary.max_patches = 2
+    for start in range(0, 20, 4):
+        summary.merge(table_of(spark, "order_changes", deliveries[start : start + 4]))
+
+    final = model.after_order_changes(with_feed(spark, source, *changes))
+    rebuilt = monthly_trend(model.sales(final, "country"), ["country"])
+    assert rebuilt.count() > 0
+    assert_same_rows(summary.read().select(rebuilt.columns), rebuilt)
+
+
 def test_the_fact_refresh_continues_where_the_feed_was_left(spark, source, warehouse):
     publish(source, warehouse, [FACT])
     assert refresh_fact(with_feed(spark, source, MOVE_1_TO_APRIL, DELETE_2), warehouse) == [199801, 199802, 199804]

@@ -11,7 +11,7 @@ from salesmart import model
 from salesmart.schemas import SUPPLIERS_DIM
 from salesmart.sources.files import list_names
 from salesmart.sources.keyed_table import KeyedTable
-from salesmart.sources.scratch import SCRATCH_SETTING, ScratchTable, scratch_root
+from salesmart.sources.scratch import SCRATCH_SETTING, ScratchTable, shared_folder
 from salesmart.sources.staging import Staging, read_csv, write_csv
 from salesmart.sources.warehouse import Warehouse, base_tables
 from tests.awkward import AWKWARD_TEXT
@@ -171,7 +171,17 @@ def test_scratch_tables_live_in_the_configured_folder_until_dropped(spark):
     assert not folder.exists()
 
 
+def session_without_scratch(master):
+    chosen = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    return SimpleNamespace(sparkContext=context, conf={})
+
+
 def test_a_cluster_must_name_its_scratch_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SCRATCH_SETTING):
-        scratch_root(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(session_without_scratch("yarn"))
+
+
+def test_a_single_machine_gets_one_temporary_scratch_folder():
+    session = session_without_scratch("local[2]")
+    assert Path(shared_folder(session)).is_dir() and shared_folder(session) == shared_folder(session)

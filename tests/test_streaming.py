@@ -5,7 +5,9 @@ import csv
 import pyarrow.parquet as pq
 import pytest
 
+from salesmart.plans.incremental.summaries import StockSummary
 from salesmart.schemas import FACT
+from salesmart.session import SKEW_SETTINGS
 from salesmart.streaming.alerts import ShippingAlerts
 from salesmart.streaming.lines import CategoryPerformance, FactAppend, StagingIngest
 from salesmart.streaming.live import LiveKpis, LiveStock
@@ -96,6 +98,13 @@ def test_replaced_and_removed_orders_leave_no_trace_in_the_kpis(deliver):
     assert rows_of(deliver(LiveKpis, change(3, "D", 6, 1), change(4, "D", 6, 2))) == [(0, 0, 0, 0, 0, None)]
 
 
+def test_batches_are_merged_with_adaptive_skew_handling(deliver, monkeypatch):
+    seen = []
+    monkeypatch.setattr(StockSummary, "merge", lambda _, batch: seen.append(batch.sparkSession.conf))
+    deliver(LiveStock, change(1, "D", 1, 1))
+    assert [{key: settings.get(key) for key in SKEW_SETTINGS} for settings in seen] == [SKEW_SETTINGS]
+
+
 def test_a_product_counts_only_in_its_final_category(deliver):
     moved = change(1, "U", 9, 2, "Tea", None, 1, None, -3)
     assert rows_of(deliver(LiveStock, moved)) == [("Pantry", 2, 2, 1, 1)]
