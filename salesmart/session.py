@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,3 +40,14 @@ def fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     for key in left_open:
         spark.conf.set(key, settings[key])
     return left_open
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, until the block ends, those ``settings`` on which the session's owner has made no choice."""
+    left_open = fill_in(spark, settings)
+    try:
+        yield
+    finally:
+        for key in left_open:
+            spark.conf.unset(key)

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import atexit
-import shutil
-import tempfile
 import uuid
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.session import defaults
 from salesmart.sources.files import hadoop_path
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+# Otherwise Spark keeps a finished job's shuffle files until the next garbage collection of its plan.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def unique_name(label: str) -> str:
     """``label`` with a random suffix, valid both as a folder name and as an SQL identifier."""
@@ -21,17 +22,9 @@ def unique_name(label: str) -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a session on a single machine may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="salesmart-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    """The folder named by ``spark.checkpoint.dir``, or else the SQL warehouse folder, which executors also share."""
+    configured = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return (configured or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 @cache
@@ -57,15 +50,23 @@ class ScratchTable:
     """Rows written once to a new scratch folder, and ``rows`` reading them back.
 
     This cuts lineage in a way that survives the loss of executors, and later joins are planned from the
-    real size of the files instead of an estimate.
+    real size of the files instead of an estimate. The shuffle files behind the rows are freed once these are
+    written. A ``with`` block gets the rows, and drops the table when it ends.
     """
 
     def __init__(self, rows: DataFrame, label: str):
         spark = rows.sparkSession
         self._folder = scratch_folder(spark, label)
-        rows.write.parquet(self._folder)
+        with defaults(spark, _FREE_SHUFFLES):
+            rows.write.parquet(self._folder)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder)
 
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *failure: object) -> None:
+        self.drop()
+
     def drop(self) -> None:
         """Remove the folder that this object wrote."""
         system, target = hadoop_path(self.rows.sparkSession, self._folder)
