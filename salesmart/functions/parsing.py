@@ -61,6 +61,18 @@ def parse(text: Column, kind: T.DataType, label: str) -> Column:
     return F.when(value.cast("string").eqNullSafe(text), value).otherwise(F.transform(F.array(text), checked)[0])
 
 
+def fits_exactly(values: Column, kind: T.DataType, wanted: T.DataType) -> Column:
+    """Whether each of ``values``, which are of type ``kind``, survives a cast to ``wanted``. Null does."""
+    families = [(T.NumericType,), (T.DateType, T.TimestampType, T.TimestampNTZType)]
+    if kind == wanted or isinstance(wanted, T.StringType):
+        return F.lit(True)
+    if isinstance(kind, T.StringType):
+        return values.isNull() | try_parse(values, wanted).isNotNull()
+    if any(isinstance(kind, family) and isinstance(wanted, family) for family in families):
+        return values.try_cast(wanted).try_cast(kind).eqNullSafe(values)
+    return values.isNull()
+
+
 def csv_fields(record: Column, width: int) -> Column:
     """The fields of one CSV record, still quoted; null unless it has exactly ``width`` well-formed ones.
 

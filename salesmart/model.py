@@ -20,7 +20,6 @@ from salesmart.operators.changes import apply_changes
 from salesmart.operators.filters import EVERYTHING, Selection
 from salesmart.operators.joins import join_grouped
 from salesmart.operators.measures import SUMS, sums_of
-from salesmart.operators.parallelism import spread_if_compact
 from salesmart.schemas import FACT, PRODUCT_DIM, SUPPLIERS_DIM, VIEW_COLUMNS, VIEW_PRODUCT_COLUMNS, StarTable
 from salesmart.sources.tables import Source, replacing
 
@@ -86,8 +85,7 @@ def priced_lines(source: Source) -> DataFrame:
 
 def line_sums(source: Source) -> DataFrame:
     """The number of ``lines`` and their sums for every order id in ``order_details``."""
-    lines = spread_if_compact(_renamed(source["order_details"], _LINE), "orderid")
-    return with_amounts(lines).groupBy("orderid").agg(F.count("*").alias("lines"), *sums_of(SUMS))
+    return priced_lines(source).groupBy("orderid").agg(F.count("*").alias("lines"), *sums_of(SUMS))
 
 
 def with_order_attributes(rows: DataFrame, source: Source, *attributes: str) -> DataFrame:
@@ -117,23 +115,22 @@ def order_lines(source: Source, *attributes: str, selection: Selection = EVERYTH
     only after it.
     """
     wanted = {*attributes, *selection.labels}
-    lines = scan = _renamed(source["order_details"], _LINE)
+    lines = _renamed(source["order_details"], _LINE)
     if wanted.intersection(_PRODUCT_ATTRIBUTES):
         catalog = product_dim(source).withColumnRenamed("unitprice", "listprice")
         lines = lines.join(catalog.select("productid", *_PRODUCT_ATTRIBUTES), "productid", "left")
-    if lines.isStreaming:
-        # A batch touches few of the orders, so it finds those first and looks up only theirs.
-        found = lines.join(spread_if_compact(orders(source), "orderid"), "orderid")
-        joined = with_order_attributes(found, source, *wanted)
-    else:
-        joined = spread_if_compact(lines, "orderid", sized_like=scan).join(orders(source, *wanted), "orderid")
-    return with_amounts(selection.apply(joined))
+    return with_amounts(selection.apply(lines.join(orders(source, *wanted), "orderid")))
 
 
 def with_totals(rows: DataFrame, source: Source, how: str = "inner") -> DataFrame:
     """Add the totals of their lines to rows of :func:`orders`; a left join keeps orders without lines."""
+    return with_line_sums(rows, line_sums(source), how)
+
+
+def with_line_sums(rows: DataFrame, sums: DataFrame, how: str) -> DataFrame:
+    """:func:`with_totals` from :func:`line_sums` that were computed before."""
     lines, days = F.col("lines"), F.col("daystoship")
-    return rows.join(line_sums(source), "orderid", how).withColumns(
+    return rows.join(sums, "orderid", how).withColumns(
         {
             "orders": lines.isNotNull().cast("long"),
             "shipped_lines": F.when(F.col("shippeddate").isNotNull(), lines),

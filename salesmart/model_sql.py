@@ -13,7 +13,8 @@ KPIS = f"{PERFORMANCE}, {AVG_DAYS}"
 MONTH = "strftime(orderdate, '%Y-%m')"
 
 
-def _lines(headers: str) -> str:
+def lines_of(headers: str) -> str:
+    """A query for the fact's rows, with their lookup keys, of the orders in the table ``headers``."""
     return f"""
     SELECT priced.* EXCLUDE (grossrevenue, discountamount, netrevenue),
            order_date AS orderdate, shipped_date AS shippeddate,
@@ -46,7 +47,7 @@ WITH RECURSIVE priced AS (
            (grossrevenue - discountamount)::DECIMAL(26, 4) AS netrevenue
     FROM order_details line(orderid, productid, unitprice, quantity, discount_pct)
 ),
-keyed_lines AS ({_lines("order_headers")}),
+keyed_lines AS ({lines_of("order_headers")}),
 fact AS (SELECT * EXCLUDE (customer_id, employee_id, ship_via) FROM keyed_lines),
 product_dim AS (
     FROM categories kind(categoryid, categoryname, description)
@@ -62,7 +63,7 @@ analysis AS (
 selected AS (FROM analysis WHERE orderdate BETWEEN DATE '1996-10-11' AND DATE '1997-12-27'),
 today AS (SELECT max(order_date) AS today FROM order_headers),
 changed_orders AS ({_after_changes("order_headers", "order_changes", "order_id")}),
-changed_fact AS (SELECT * EXCLUDE (customer_id, employee_id, ship_via) FROM ({_lines("changed_orders")})),
+changed_fact AS (SELECT * EXCLUDE (customer_id, employee_id, ship_via) FROM ({lines_of("changed_orders")})),
 changed_products AS ({_after_changes("products", "product_changes", "product_id")})
 """
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from salesmart.operators.ranking import first_per_group
 from salesmart.schemas import ID, MOMENT
 
-INSERT, DELETE = "I", "D"
+INSERT, UPDATE, DELETE = "I", "U", "D"
 
 # The columns that order the changes of one key, and with ``deleted`` make a row a versioned row.
 PRECEDENCE = ("changed_at", "change_id")

@@ -1,21 +1,25 @@
-"""K-means that gives the same clusters for the same rows, however those happen to be stored."""
+"""K-means that gives the same clusters for the same rows, however those are stored and whatever runs it."""
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 
-from salesmart.operators.parallelism import concurrently, shuffle_width
+from salesmart.operators.parallelism import concurrently
 
+_POINTS_PER_TASK = 200_000
+# Each step lowers the cost, so the steps always come to an end; MLlib merely insists on a number.
+_UNTIL_CONVERGED = 2**31 - 1
 
-def k_means(points: DataFrame, key: str, clusters: int, attempts: int = 1, max_steps: int = 50) -> KMeansModel:
+
+def k_means(points: DataFrame, key: str, clusters: int, attempts: int = 1, tolerance: float = 0.01) -> KMeansModel:
     """The tightest of ``attempts`` fits to the ``features`` of ``points``, which must not be empty.
 
-    The starting centres are drawn by row position, so rows are first put in the order of their unique ``key``.
-    With fewer distinct points than ``clusters`` there are fewer clusters, which only the row solver supports.
+    A fit runs until no centre moves by more than ``tolerance``. Its starting centres are drawn by row position, so
+    rows are first put in the order of their unique ``key``, in partitions that depend on their number alone. With
+    fewer distinct points than ``clusters`` there are fewer clusters, which only the row solver supports.
     """
-    spark = points.sparkSession
-    ordered = points.repartition(shuffle_width(spark), key).sortWithinPartitions(key)
-    starts = [KMeans(k=clusters, seed=seed, maxIter=max_steps, tol=0.01, solver="row") for seed in range(attempts)]
-    fits = concurrently(spark, lambda start: start.fit(ordered), starts)
+    ordered = points.repartition(-(-points.count() // _POINTS_PER_TASK), key).sortWithinPartitions(key)
+    settings = dict(k=clusters, maxIter=_UNTIL_CONVERGED, tol=tolerance, solver="row")
+    fits = concurrently(points.sparkSession, lambda seed: KMeans(seed=seed, **settings).fit(ordered), range(attempts))
     return min(fits, key=lambda fit: fit.summary.trainingCost)

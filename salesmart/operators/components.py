@@ -23,8 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     downward = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     current = ScratchTable(downward.where(F.col("high") != F.col("low")), "links")
     while not _only_stars(current.rows):
-        earlier, current = current, ScratchTable(_small_star(_large_star(current.rows)), "links")
-        earlier.drop()
+        current = ScratchTable(_small_star(_large_star(current.rows)), "links", supersedes=current)
     return current.rows.toDF("member", "root")
 
 

@@ -1,7 +1,7 @@
-"""Joins that stay spread over the cluster when one key holds a large share of the rows.
+"""A join that stays spread over the cluster when one key holds a large share of the rows.
 
-An ordinary join needs none of this, because adaptive execution splits its skewed partitions. These cover the
-two cases in which it does not.
+An ordinary join needs none of this, because adaptive execution splits its skewed partitions. This covers the
+case in which it does not.
 """
 
 from __future__ import annotations
@@ -19,13 +19,3 @@ def join_grouped(rows: DataFrame, grouped: DataFrame, keys: Sequence[str], how:
     depends on. Restating the keys as expressions gives the grouped side a shuffle of its own.
     """
     return rows.join(grouped.withColumns({key: F.greatest(key, key) for key in keys}), list(keys), how)
-
-
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, salts: int = 16) -> DataFrame:
-    """An inner join on ``key`` that divides the rows of each key among ``salts`` tasks by ``spread_by``.
-
-    This is for streams with state, which run without adaptive execution.
-    """
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    return salted.join(copies, [key, "_salt"]).drop("_salt")

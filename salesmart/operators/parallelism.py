@@ -14,10 +14,6 @@ Result = TypeVar("Result")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-_MEGABYTE = 1024 * 1024
-# By default, Spark gives a task no less than this much of a file.
-_SMALLEST_SPLIT = 4 * _MEGABYTE
-
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """``action`` for each of a few independent ``items``, with their Spark jobs running side by side.
@@ -31,29 +27,10 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: S
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The partitions for a shuffle that adaptive execution cannot resize, such as that of streaming state.
-
-    This is the session's setting, except that a single machine left at Spark's default gets one per core.
-    """
-    context = spark.sparkContext
-    if context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
-        return context.defaultParallelism
+    """The session's number of partitions, for a shuffle that adaptive execution must not resize."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark plans with: for a scan that of its files, and enormous where it is unknown."""
     return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
-
-
-def spread_if_compact(rows: DataFrame, key: str, sized_like: DataFrame | None = None) -> DataFrame:
-    """Share ``rows`` out by ``key`` for the next join, if Spark would mistake them for a small table.
-
-    A few megabytes of Parquet hold hundreds of thousands of order lines, which Spark would leave to one or
-    two tasks, or even broadcast. Larger inputs are returned as they are and pay for no extra shuffle. The size
-    of a join is a wild guess, so rows that have been through one are ``sized_like`` their scan.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _MEGABYTE < estimated_bytes(sized_like or rows) < _SMALLEST_SPLIT * min(cores, 8):
-        return rows.repartition(cores, key).hint("merge")
-    return rows

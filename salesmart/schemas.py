@@ -152,6 +152,7 @@ STAR_TABLES = (FACT, PRODUCT_DIM, SUPPLIERS_DIM)
 # A stored fact is partitioned by this extra column: the order month as yyyymm, 0 for undated lines.
 MONTH_PARTITION = "ordermonth"
 
+LINES_VIEW = "v_order_lines"
 ANALYSIS_VIEW = "v_order_details"
 VIEW_PRODUCT_COLUMNS = ["categoryname", "productname", "unitsinstock", "unitsonorder"]
 VIEW_COLUMNS = [*FACT.columns, *VIEW_PRODUCT_COLUMNS]

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
+@cache
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark.sparkContext._jvm, name)
 
@@ -36,9 +38,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
 
 
-def file_count(scan: DataFrame) -> int:
-    """The number of files behind ``scan``, without fetching their names into Python."""
-    return len(scan._jdf.inputFiles())
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    """Rename a file or folder to a ``destination`` that does not exist yet."""
+    system, source = hadoop_path(spark, path)
+    _, target = hadoop_path(spark, destination)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"cannot move {path} to {destination}")
 
 
 def mark(spark: SparkSession, path: str) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.operators.keys import Keys
 from salesmart.operators.parallelism import estimated_bytes
 from salesmart.operators.ranking import first_per_group
 from salesmart.sources import files
@@ -57,9 +58,9 @@ class KeyedTable:
             return rows
         return rows.join(self._scan(patches), self.key, "left_anti").unionByName(self._newest(patches))
 
-    def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """Like :meth:`read`, but only the rows of ``keys``, which are picked out before anything is merged."""
-        found = self._scan(self._visible(version)).join(keys, self.key, "left_semi")
+    def lookup(self, keys: Keys, version: int | None = None) -> DataFrame:
+        """Like :meth:`read`, but only the rows whose first key column is in ``keys``. Files are in key order."""
+        found = keys.pick(self._scan(self._visible(version)), self.key[0])
         return first_per_group(found, self.key, [F.desc(_VERSION)]).drop(_VERSION)
 
     def written_since(self, version: int) -> DataFrame:
@@ -101,7 +102,7 @@ class KeyedTable:
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         name = unique_name(f"{version:010d}_{kind}")
         versioned = rows.withColumn(_VERSION, F.lit(version).cast("long"))
-        versioned.write.parquet(f"{self.folder}/{name}")
+        versioned.sortWithinPartitions(self.key).write.parquet(f"{self.folder}/{name}")
         files.mark(self.spark, f"{self.folder}/_finished/{name}")
         self._schema = self._schema or versioned.schema
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +11,7 @@ from salesmart.sources.files import hadoop_path
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDER = f"salesmart_{uuid.uuid4().hex}"
 # Otherwise Spark keeps a finished job's shuffle files until the next garbage collection of its plan.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -27,20 +27,15 @@ def shared_folder(spark: SparkSession) -> str:
     return (configured or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
-@cache
-def _own_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent}/{unique_name('salesmart')}"
+def scratch_root(spark: SparkSession) -> str:
+    """The application's own folder inside the shared one. It is removed when the application ends."""
+    folder = f"{shared_folder(spark)}/{_OWN_FOLDER}"
     system, target = hadoop_path(spark, folder)
     system.mkdirs(target)
     system.deleteOnExit(target)
     return folder
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """This session's own folder inside the shared one. It is removed when the application ends."""
-    return _own_folder(spark, shared_folder(spark))
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in scratch space."""
     return f"{scratch_root(spark)}/{unique_name(label)}"
@@ -51,15 +46,18 @@ class ScratchTable:
 
     This cuts lineage in a way that survives the loss of executors, and later joins are planned from the
     real size of the files instead of an estimate. The shuffle files behind the rows are freed once these are
-    written. A ``with`` block gets the rows, and drops the table when it ends.
+    written, as is the earlier step that the table ``supersedes``. A ``with`` block gets the rows, and drops the
+    table when it ends.
     """
 
-    def __init__(self, rows: DataFrame, label: str):
+    def __init__(self, rows: DataFrame, label: str, supersedes: ScratchTable | None = None):
         spark = rows.sparkSession
         self._folder = scratch_folder(spark, label)
         with defaults(spark, _FREE_SHUFFLES):
             rows.write.parquet(self._folder)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder)
+        if supersedes:
+            supersedes.drop()
 
     def __enter__(self) -> DataFrame:
         return self.rows
