@@ -1,8 +1,8 @@
 """Ranking products by how central they are among the products bought together.
 
 Two products are linked once for every order that holds both. An order of n products stands for n x n links,
-so the links are never listed. Scores flow from products to their orders and back instead, which is the same
-sum at a cost that grows only with the number of lines.
+so scores flow from products to their orders and back instead, which is the same sum at a cost that grows only
+with the number of lines. Only the exact count of neighbours has to pair products, and it pairs classes of them.
 """
 
 from __future__ import annotations
@@ -11,18 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import join_grouped
-from salesmart.operators.parallelism import concurrently, shuffle_width
+from salesmart.operators.parallelism import concurrently
 from salesmart.operators.ranking import first_per_group
-from salesmart.sources.scratch import materialize
+from salesmart.sources.scratch import ScratchTable, materialize
 from salesmart.sources.tables import ParquetSource
 
 _POOL = ["pool", "private"]
-# While no order is larger, each is kept in one partition and its pool is summed without a shuffle.
-LARGEST_ORDER_KEPT_TOGETHER = 100_000
-# A score is 16 bytes, so this many make a broadcast of a few tens of megabytes.
-MOST_SCORES_BROADCAST = 1_000_000
-# The lineage is cut after this many steps.
-_STEPS_PER_WRITE = 4
 
 
 def basket_members(details: DataFrame) -> DataFrame:
@@ -32,23 +26,36 @@ def basket_members(details: DataFrame) -> DataFrame:
     return join_grouped(members, sizes.where(F.col("partners") > 0), ["order_id"])
 
 
+def _twins(members: DataFrame, column: str, by: str) -> DataFrame:
+    """Each value of ``column`` with its ``twin``: the smallest one that occurs with the same set of ``by``.
+
+    Sets are told apart by a 128-bit hash, so none is ever gathered.
+    """
+    signature = F.struct([F.bit_xor(F.xxhash64(F.lit(seed), by)) for seed in (0, 1)]).alias("signature")
+    signed = members.groupBy(column).agg(signature)
+    smallest = signed.groupBy("signature").agg(F.min(column).alias("twin"), F.count("*").alias("twins"))
+    return join_grouped(signed, smallest, ["signature"]).drop("signature")
+
+
 def neighbour_counts(members: DataFrame) -> DataFrame:
     """The exact number of different products that each product shares an order with.
 
-    A product's largest order is counted by its size alone, so one huge order costs nothing per pair. Its other
-    orders are held as bit sets, 64 product ids to a word, and add the bits that the largest one lacks.
+    Equal baskets count as one, and so do products that are in the same orders: two huge orders that overlap make
+    three classes. A class's largest order is counted by its size alone. Only its other orders are paired.
     """
-    product = F.col("productid")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), product.bitwiseAND(63).cast("int"))
-    words = members.groupBy("order_id", F.shiftright(product, 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
-    largest = first_per_group(members, ["productid"], [F.desc("partners"), "order_id"])
-
-    others = members.join(largest, ["productid", "order_id"], "left_anti").join(words, "order_id")
-    reached = others.groupBy("productid", "word").agg(F.bit_or("bits").alias("reached"))
-    compared = join_grouped(join_grouped(reached, largest, ["productid"]), words, ["order_id", "word"], "left")
-    new = F.bit_count(F.col("reached").bitwiseAND(F.bitwise_not(F.zeroifnull("bits"))))
-    counts = largest.select("productid", "partners").union(compared.select("productid", new))
-    return counts.groupBy("productid").agg(F.sum("partners").alias("neighbours"))
+    baskets = _twins(members, "order_id", by="productid").where(F.col("order_id") == F.col("twin"))
+    distinct = members.join(baskets, "order_id", "left_semi")
+    with ScratchTable(_twins(members, "productid", by="order_id"), "product_twins") as products:
+        leading = products.where(F.col("productid") == F.col("twin"))
+        with ScratchTable(distinct.join(leading, "productid").drop("productid"), "basket_classes") as classes:
+            largest = first_per_group(classes, ["twin"], [F.desc("partners"), "order_id"]).drop("twins")
+            contents = classes.select("order_id", F.col("twin").alias("other"), "twins")
+            others = classes.join(largest, ["twin", "order_id"], "left_anti").select("twin", "order_id")
+            reached = others.join(contents, "order_id").select("twin", "other", "twins").distinct()
+            new = join_grouped(reached, largest, ["twin"]).join(contents, ["order_id", "other"], "left_anti")
+            counts = largest.select("twin", "partners").union(new.select("twin", "twins"))
+            totals = counts.groupBy("twin").agg(F.sum("partners").alias("neighbours"))
+            return materialize(join_grouped(products, totals, ["twin"]).select("productid", "neighbours"), "neighbours")
 
 
 def pool_stakes(members: DataFrame, products: DataFrame) -> DataFrame:
@@ -62,50 +69,33 @@ def pool_stakes(members: DataFrame, products: DataFrame) -> DataFrame:
     return shared.union(private).toDF("productid", *_POOL, "links", "draws")
 
 
-def _received(stakes: DataFrame, scores: DataFrame, few_products: bool, pools_together: bool) -> DataFrame:
+def _received(stakes: DataFrame, scores: DataFrame) -> DataFrame:
     """What each product ``received`` from its neighbours when every product has paid out its score."""
-    if few_products:
-        paying = stakes.join(F.broadcast(scores), "productid")
-    else:
-        paying = join_grouped(stakes, scores, ["productid"])
-    pools = paying.groupBy(_POOL).agg(F.sum(F.col("score") / F.col("links")).alias("paid")).hint("merge")
-    drawing = stakes.join(pools, _POOL) if pools_together else join_grouped(stakes, pools, _POOL)
+    pools = stakes.join(scores, "productid").groupBy(_POOL).agg(F.sum(F.col("score") / F.col("links")).alias("paid"))
+    drawing = join_grouped(stakes, pools, _POOL)
     return drawing.groupBy("productid").agg(F.sum(F.col("paid") * F.col("draws")).alias("received"))
 
 
 def affinity_scores(members: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of the linked products after ``iterations`` steps; the scores add up to 1."""
-    totals = members.groupBy("productid").agg(
-        F.count("*").alias("orders"), F.sum("partners").alias("links"), F.max("partners").alias("largest_order")
-    )
-    products = materialize(totals, "linked_products")
-    product_count, largest_order = products.agg(F.count("*"), F.zeroifnull(F.max("largest_order"))).first()
-    few_products = product_count <= MOST_SCORES_BROADCAST
-    pools_together = largest_order <= LARGEST_ORDER_KEPT_TOGETHER
-
-    stakes = pool_stakes(members, products)
-    if pools_together:
-        stakes = stakes.repartition(shuffle_width(members.sparkSession), *_POOL).sortWithinPartitions(_POOL)
-    even_share = 1 / max(product_count, 1)
-    scores = products.select("productid", F.lit(even_share).alias("score"))
-    next_score = ((1 - damping) * even_share + damping * F.col("received")).alias("score")
-    try:
-        # Filling the cache first lets the steps be planned with its partitioning.
-        stakes.persist().count()
-        for step in range(1, iterations + 1):
-            scores = _received(stakes, scores, few_products, pools_together).select("productid", next_score)
-            if step % _STEPS_PER_WRITE == 0 or step == iterations:
-                scores = materialize(scores, "scores")
-    finally:
-        stakes.unpersist()
-    return scores
+    totals = members.groupBy("productid").agg(F.count("*").alias("orders"), F.sum("partners").alias("links"))
+    with (
+        ScratchTable(totals, "linked_products") as products,
+        ScratchTable(pool_stakes(members, products), "stakes") as stakes,
+    ):
+        even_share = 1 / max(products.count(), 1)
+        scores = ScratchTable(products.select("productid", F.lit(even_share).alias("score")), "scores")
+        next_score = ((1 - damping) * even_share + damping * F.col("received")).alias("score")
+        for _ in range(iterations):
+            scores = ScratchTable(_received(stakes, scores.rows).select("productid", next_score), "scores", scores)
+    return scores.rows
 
 
 def product_affinity(details: DataFrame) -> DataFrame:
     """Every product that was ever ordered with another one, with its ``neighbours`` and its ``score``."""
-    members = materialize(basket_members(details), "basket_members")
-    parts = [lambda: materialize(neighbour_counts(members), "neighbours"), lambda: affinity_scores(members)]
-    neighbours, scores = concurrently(details.sparkSession, lambda compute: compute(), parts)
+    with ScratchTable(basket_members(details), "basket_members") as members:
+        parts = [neighbour_counts, affinity_scores]
+        neighbours, scores = concurrently(details.sparkSession, lambda compute: compute(members), parts)
     return neighbours.join(scores, "productid")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.columns import stack
 from salesmart.operators.measures import sums_of
-from salesmart.sources.scratch import materialize
+from salesmart.sources.scratch import ScratchTable, materialize
 from salesmart.sources.tables import ParquetSource
 
 
@@ -31,13 +31,15 @@ def _with_shorter_rest(extended: DataFrame) -> DataFrame:
 def _grow_sets(baskets: DataFrame, min_orders: int) -> DataFrame:
     """All sets of two or more products that at least ``min_orders`` of the sorted ``baskets`` hold."""
     growing = _with_shorter_rest(_extensions(baskets.withColumn("product_ids", F.lit(None).cast("string"))))
-    levels = []
+    levels, stored = [], None
     while not levels or not growing.isEmpty():
         extended = _extensions(growing)
         counted = extended.groupBy("product_ids").agg(*sums_of(["orders"]))
         levels.append(materialize(counted.where(F.col("orders") >= min_orders), "frequent_sets"))
         promising = _with_shorter_rest(extended.join(levels[-1], "product_ids", "left_semi"))
-        growing = materialize(promising.groupBy("product_ids", "rest").agg(*sums_of(["orders"])), "growing_sets")
+        merged = promising.groupBy("product_ids", "rest").agg(*sums_of(["orders"]))
+        stored = ScratchTable(merged, "growing_sets", supersedes=stored)
+        growing = stored.rows
     return stack(levels)
 
 

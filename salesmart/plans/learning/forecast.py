@@ -17,34 +17,44 @@ LEVEL_DAYS = 56
 # Years are taken as 52 weeks, so that a day and its counterpart in an earlier year share a weekday.
 _YEAR = 364
 
+Limits = tuple[float, float]
 
-def _weekday_factors(history: DataFrame) -> Column:
+
+def _weekday_factors(history: DataFrame, limits: Limits) -> Column:
     """Seven factors, by days after the forecast's start: each weekday's revenue against the average day's."""
     net, weekday = F.col("net"), F.pmod("offset", F.lit(7))
     shares = (ratio(F.zeroifnull(F.sum(F.when(weekday == day, net))), F.sum(net)) for day in range(7))
-    return history.agg(F.array(*(_bounded(7 * share, 0.0, 7.0) for share in shares))).scalar()
+    return history.agg(F.array(*(_bounded(7 * share, *limits) for share in shares))).scalar()
 
 
-def _season_factor(history: DataFrame, horizon: int) -> Column:
+def _season_factor(history: DataFrame, horizon: int, limits: Limits) -> Column:
     """How the forecast's days compared with the weeks before them in the earlier years that are complete."""
     net, day_of_year = F.col("net"), F.pmod(F.col("offset") + LEVEL_DAYS, F.lit(_YEAR))
     complete = history.where(F.col("offset") - day_of_year >= history.agg(F.min("offset")).scalar())
     before = F.sum(F.when(day_of_year < LEVEL_DAYS, net))
     after = F.sum(F.when(day_of_year.between(LEVEL_DAYS, LEVEL_DAYS + horizon - 1), net))
     earlier_years = complete.where(F.col("offset") < -LEVEL_DAYS)
-    return earlier_years.agg(_bounded(ratio(after * LEVEL_DAYS, before * horizon), 0.5, 2.0)).scalar()
+    return earlier_years.agg(_bounded(ratio(after * LEVEL_DAYS, before * horizon), *limits)).scalar()
 
 
 def _bounded(factor: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(F.coalesce(factor, F.lit(1.0)), F.lit(low)), F.lit(high))
 
 
-def forecast_revenue(lines: DataFrame, label: str, start: date, horizon: int = 28) -> DataFrame:
+def forecast_revenue(
+    lines: DataFrame,
+    label: str,
+    start: date,
+    horizon: int = 28,
+    weekday_limits: Limits = (0.0, 7.0),
+    season_limits: Limits = (0.5, 2.0),
+) -> DataFrame:
     """A ``forecast`` for ``horizon`` days from ``start`` per ``label``, beside a flat baseline and the actual.
 
     The baseline is the label's daily mean over the last eight weeks. The forecast multiplies it by a weekday
     factor and a season factor. Both are learnt from all labels together, as one label's days are too noisy,
-    and only from lines dated before ``start``.
+    and only from lines dated before ``start``. Each is kept within its limits, since returns can make a ratio of
+    revenues negative or huge.
     """
     dated = labelled(lines, [label, "orderdate"]).groupBy(label, F.datediff("orderdate", F.lit(start)).alias("offset"))
     daily = materialize(dated.agg(F.sum("netrevenue").alias("net")), "daily_revenue")
@@ -53,13 +63,13 @@ def forecast_revenue(lines: DataFrame, label: str, start: date, horizon: int = 2
     recent = F.zeroifnull(F.sum(F.when(F.col("offset") >= -LEVEL_DAYS, F.col("net"))))
     levels = history.groupBy(label).agg((recent.cast("double") / LEVEL_DAYS).alias("baseline"))
     days = levels.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
-    weekday_factor = F.get(_weekday_factors(history), F.pmod("offset", F.lit(7)))
+    weekday_factor = F.get(_weekday_factors(history, weekday_limits), F.pmod("offset", F.lit(7)))
     return days.join(daily, [label, "offset"], "left").select(
         label,
         F.date_add(F.lit(start), "offset").alias("forecast_date"),
         F.zeroifnull("net").cast("double").alias("actual"),
         "baseline",
-        (F.col("baseline") * weekday_factor * _season_factor(history, horizon)).alias("forecast"),
+        (F.col("baseline") * weekday_factor * _season_factor(history, horizon, season_limits)).alias("forecast"),
     )
 
 

@@ -6,12 +6,10 @@ Nothing scores all products for all customers, so the work grows with the purcha
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from salesmart import model
 from salesmart.operators.clustering import k_means
 from salesmart.operators.measures import labelled
 from salesmart.operators.ordered import BlockWindow
-from salesmart.operators.ranking import by_measure, top_per_group
+from salesmart.operators.ranking import top_per_group
 from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import ParquetSource
 
@@ -28,30 +26,25 @@ _PURCHASE = ["customer_id", "productid"]
 _PRIOR_CUSTOMERS = 20
 
 
-def taste_clusters(purchases: DataFrame, clusters: int = 16, signal_products: int = 300) -> DataFrame:
+def taste_clusters(purchases: DataFrame, clusters: int = 16, buckets: int = 2**14) -> DataFrame:
     """Each customer's ``taste``, and the number of products ``owned``.
 
-    The features are the most widely bought products, which gives every customer a vector of bounded length.
-    They only place a customer; any product at all can be recommended.
+    Every purchase counts. Products are hashed into ``buckets``, which bounds the vector of even the largest
+    customer, and a bucket weighs less the more customers buy from it.
     """
-    popular = purchases.groupBy("productid").count().orderBy(by_measure("count", "productid"))
-    buyers = dict(popular.take(signal_products))
-    product = F.col("productid")
-    signals = F.collect_list(F.when(product.isin(list(buyers)), product.cast("string"))).alias("signals")
-    profiles = materialize(purchases.groupBy("customer_id").agg(F.count("*").alias("owned"), signals), "profiles")
-    if not buyers:
+    bought = purchases.groupBy("customer_id", F.pmod(F.xxhash64("productid"), F.lit(buckets)).alias("bucket")).count()
+    listed = bought.groupBy("customer_id").agg(F.sum("count").alias("owned"), F.collect_list("bucket").alias("buckets"))
+    profiles = materialize(listed, "profiles")
+    if profiles.isEmpty():
         return profiles.select("customer_id", "owned", F.lit(0).alias("taste"))
 
-    # A product that nearly everyone buys says little about taste.
-    customers = profiles.count()
-    rarity = Vectors.dense([math.log(customers / count) for count in buyers.values()])
     steps = [
-        CountVectorizerModel.from_vocabulary(list(map(str, buyers)), inputCol="signals", outputCol="bought"),
-        ElementwiseProduct(scalingVec=rarity, inputCol="bought", outputCol="weighted"),
+        HashingTF(inputCol="buckets", outputCol="bought", numFeatures=2 * buckets, binary=True),
+        IDF(inputCol="bought", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
     ]
-    points = PipelineModel(steps).transform(profiles)
-    placed = k_means(points, "customer_id", clusters, max_steps=15).transform(points)
+    points = Pipeline(stages=steps).fit(profiles).transform(profiles)
+    placed = k_means(points, "customer_id", clusters).transform(points)
     return materialize(placed.select("customer_id", "owned", F.col("prediction").alias("taste")), "tastes")
 
 

@@ -129,6 +129,24 @@ def test_recommendations_depend_neither_on_later_lines_nor_on_row_order(spark, m
     assert_same_rows(with_future, without)
 
 
+@pytest.mark.parametrize("run", [recommendations.run_product_recommendations, segments.run_customer_segments])
+def test_clusters_do_not_depend_on_the_shuffle_width(spark, mixed_dir, configure, run):
+    results = []
+    for width in ("4", "7"):
+        configure("spark.sql.shuffle.partitions", width)
+        results.append(rows_of(run(spark, mixed_dir)))
+    assert results[0] == results[1]
+
+
+def test_the_shipping_model_does_not_see_when_the_scored_orders_shipped(spark, tmp_path):
+    predictions = []
+    for shipped in ("1998-02-02", "1998-06-30"):
+        headers = [(1, None, None, "1997-01-01", "1997-01-05"), (2, None, None, "1998-02-01", shipped)]
+        scored = shipping_time.run_days_to_ship_model(spark, write_source(tmp_path, order_headers=headers))
+        predictions.append(scored.first().predicted_days)
+    assert predictions[0] == predictions[1] > 0
+
+
 def test_models_cope_with_next_to_no_history(spark, tmp_path):
     folder = write_source(
         tmp_path,
@@ -153,11 +171,7 @@ def details_of(spark, orders):
     return table_of(spark, "order_details", [(n, product) for n, order in enumerate(orders) for product in order] * 2)
 
 
-@pytest.mark.parametrize("beyond_limits", [False, True])
-def test_affinity_equals_pagerank_on_the_listed_links(spark, orders, monkeypatch, beyond_limits):
-    if beyond_limits:
-        monkeypatch.setattr(affinity, "MOST_SCORES_BROADCAST", 100)
-        monkeypatch.setattr(affinity, "LARGEST_ORDER_KEPT_TOGETHER", 100)
+def test_affinity_equals_pagerank_on_the_listed_links(spark, orders):
     products = sorted(set().union(*(order for order in orders if len(order) > 1)))
     holds = np.array([[product in order for product in products] for order in orders], dtype=float)
     weights = holds.T @ holds
