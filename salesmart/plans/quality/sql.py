@@ -155,3 +155,24 @@ SELECT * EXCLUDE (mad), greatest(1, sqrt(expected), 1.4826 * mad) AS spread,
        (orders - expected) / spread AS score, abs(score) > 4 AS anomaly
 FROM compared
 """
+
+FEED_AUDIT = " UNION ALL ".join(
+    f"""
+SELECT '{feed}' AS feed, timezone('UTC', received_at)::DATE AS received_day, sum(copies)::BIGINT AS deliveries,
+       count(*) AS changes, count(*) FILTER (is_overtaken) AS overtaken,
+       count(*) FILTER (change_op = 'I' AND existed) AS inserts_of_existing,
+       count(*) FILTER (change_op = 'U' AND NOT existed) AS updates_of_missing,
+       count(*) FILTER (change_op = 'D' AND NOT existed) AS deletes_of_missing,
+       max(epoch_us(received_at) - epoch_us(changed_at)) / 1e6 AS max_lag_seconds
+FROM (SELECT *, EXISTS (FROM {changes} other WHERE other.{key} = own.{key} AND other.changed_at > own.changed_at
+                                               AND other.received_at < own.received_at) AS is_overtaken,
+             coalesce(lag(change_op) OVER (PARTITION BY {key} ORDER BY changed_at, change_id) <> 'D',
+                      {key} IN (SELECT {key} FROM {table})) AS existed
+      FROM (SELECT {key}, change_id, change_op, changed_at, received_at, count(*) AS copies
+            FROM {changes} GROUP BY ALL) own)
+GROUP BY 2"""
+    for feed, changes, table, key in [
+        ("orders", "order_changes", "order_headers", "order_id"),
+        ("products", "product_changes", "products", "product_id"),
+    ]
+)

@@ -16,6 +16,7 @@ from salesmart.operators.measures import REVENUES, add_up, labelled, measure
 from salesmart.operators.reconcile import Figure, check_figures, reconcile
 from salesmart.plans.migration.publish import publish_to_scratch
 from salesmart.schemas import FACT
+from salesmart.sources.stored_fact import StoredFact
 from salesmart.sources.tables import ParquetSource, Source, replacing
 from salesmart.sources.warehouse import Warehouse
 
@@ -44,7 +45,7 @@ def control_totals(sales: DataFrame) -> DataFrame:
 
 def verify_kpis(warehouse: Warehouse, window: Selection, figures: Mapping[str, Figure]) -> DataFrame:
     """Measure the stored fact within ``window`` and compare each metric with its expected figure."""
-    return check_figures(add_up(window.apply(warehouse.read(FACT.name))), figures)
+    return check_figures(add_up(window.apply(StoredFact(warehouse).read())), figures)
 
 
 def reconcile_by_month(source_sales: DataFrame, loaded_sales: DataFrame) -> DataFrame:

@@ -7,13 +7,14 @@ a database and a plain ``dict`` all serve.
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from salesmart.operators.columns import stack
 from salesmart.operators.parallelism import concurrently
 from salesmart.schemas import ORDER_DATABASE, SOURCE_TABLES
-from salesmart.session import SKEW_SETTINGS, fill_in
 from salesmart.sources import files
 
 Source = Mapping[str, DataFrame]
@@ -36,18 +37,33 @@ def require_columns(name: str, found: list[str]) -> None:
         raise SourceError(f"source table {name} lacks {', '.join(missing)}")
 
 
+def source_fingerprint(source: Source) -> str:
+    """Text that changes when the order database does: from its files if it is a folder, else from all its rows."""
+    if isinstance(source, ParquetSource):
+        listing = source.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        parts = [listing.load(list(map(source.checked().path, ORDER_DATABASE))).drop("content")]
+    else:
+        parts = [source[name] for name in ORDER_DATABASE]
+    hashes = stack(rows.select(F.xxhash64(F.to_json(F.struct("*"))).alias("hash")) for rows in parts)
+    total = hashes.agg(F.sum(F.col("hash").cast("decimal(28,0)"))).first()[0]
+    return f"{int(total or 0) % 2**64:016x}"
+
+
 class ParquetSource(Mapping[str, DataFrame]):
     """A folder with one Parquet file or dataset per table, called ``<table>.parquet``.
 
-    Any key of a source may be dominant, so opening one turns on skew handling unless the session rules it out.
+    Parquet reads a declared column that the files lack as nulls, which a writing job would then publish. A
+    ``strict`` source therefore checks each table when it is first asked for, and raises :class:`SourceError`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        fill_in(spark, SKEW_SETTINGS)
+    def __init__(self, spark: SparkSession, folder: str, strict: bool = False):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._unchecked = set(SOURCE_TABLES if strict else ())
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self._unchecked:
+            self._check(name)
         return self.spark.read.schema(SOURCE_TABLES[name]).parquet(self.path(name))
 
     def __iter__(self) -> Iterator[str]:
@@ -60,11 +76,15 @@ class ParquetSource(Mapping[str, DataFrame]):
         """Where table ``name`` is stored."""
         return f"{self.folder}/{name}.parquet"
 
-    def checked(self) -> ParquetSource:
-        """This source, after making sure that the whole order database is there.
+    def base_tables(self, only: Collection[str] | None = None) -> dict[str, DataFrame]:
+        """Whatever tables the folder holds, or ``only`` some, in name order and with the schemas of their files."""
+        entries = files.list_names(self.spark, self.folder)
+        found = [name.removesuffix(".parquet") for name in entries if name.endswith(".parquet") and name[0] not in "._"]
+        names = sorted(name for name in found if only is None or name in only)
+        return dict(zip(names, concurrently(self.spark, lambda name: self.spark.read.parquet(self.path(name)), names)))
 
-        Parquet reads a declared column that the files lack as nulls, which a migration would then publish.
-        """
+    def checked(self) -> ParquetSource:
+        """This source, after making sure now that the whole order database is there."""
         concurrently(self.spark, self._check, list(ORDER_DATABASE))
         return self
 
@@ -72,3 +92,4 @@ class ParquetSource(Mapping[str, DataFrame]):
         if not files.exists(self.spark, self.path(name)):
             raise SourceError(f"source table {name} is missing from {self.folder}")
         require_columns(name, self.spark.read.parquet(self.path(name)).columns)
+        self._unchecked.discard(name)
