@@ -7,6 +7,7 @@ are handled one by one wherever they lie, so a large file is no more of a proble
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,18 +17,24 @@ from pyspark.sql import types as T
 from salesmart.functions.dates import days_to_ship
 from salesmart.functions.parsing import csv_fields, csv_value, is_decimal, is_integer, try_parse
 from salesmart.model import with_amounts
+from salesmart.operators.columns import empty_table
+from salesmart.plans.migration.publish import publish_to_scratch
 from salesmart.schemas import DATE, FACT
+from salesmart.sources.scratch import ScratchTable
+from salesmart.sources.stored_fact import StoredFact
 from salesmart.sources.tables import ParquetSource, Source
 from salesmart.sources.warehouse import Warehouse
 
 ARCHIVE_FACT = "archive_fact"
 ARCHIVE_QUARANTINE = "archive_quarantine"
+ARCHIVE_LEDGER = "archive_ledger"
 
 # Why a record is rejected, in the order of checking.
 FAULTS = ("bad_shape", "missing_id", "bad_number", "bad_date")
 
 _FIELDS = FACT.schema.fields[:18]
 _HEADER_RECORD = 1
+_FINISHED_RUNS = "salesmart.archive_runs"
 
 
 def _values(record: Column) -> Column:
@@ -53,6 +60,11 @@ def parse_records(records: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason).drop("_values")
 
 
+def _accepted_lines(parsed: DataFrame) -> DataFrame:
+    lines = with_amounts(parsed.where(F.col("reason").isNull()))
+    return lines.withColumn("daystoship", days_to_ship(F.col("orderdate"), F.col("shippeddate")))
+
+
 def load_archive(source: Source, warehouse: Warehouse) -> DataFrame:
     """Store sound records in the fact's shape and quarantine the others; return the stored lines."""
     records = source["archive_records"]
@@ -60,13 +72,38 @@ def load_archive(source: Source, warehouse: Warehouse) -> DataFrame:
     try:
         rejected = parsed.where(F.col("reason").isNotNull())
         warehouse.replace_table(ARCHIVE_QUARANTINE, rejected.select(*records.columns, "reason"))
-        lines = with_amounts(parsed.where(F.col("reason").isNull()))
-        timed = lines.withColumn("daystoship", days_to_ship(F.col("orderdate"), F.col("shippeddate")))
-        return warehouse.replace_table(ARCHIVE_FACT, timed.select(*FACT.columns, "record_id"))
+        return warehouse.replace_table(ARCHIVE_FACT, _accepted_lines(parsed).select(*FACT.columns, "record_id"))
     finally:
         parsed.unpersist()
 
 
+def add_archive_to_fact(source: Source, warehouse: Warehouse) -> DataFrame:
+    """Append the sound records that the stored fact does not hold yet, and return the fact read back.
+
+    Equal lines may be different records, so the fact itself cannot tell what was added. A run first notes the ids
+    of its new records in a ledger, then appends those records under its number, and at last records that number on
+    the fact. The next run finishes one that stopped in between. A reloaded fact has no number and starts afresh.
+    """
+    fact, records = StoredFact(warehouse), source["archive_records"].where(F.col("record_no") != _HEADER_RECORD)
+    finished = warehouse.get_property(FACT.name, _FINISHED_RUNS)
+    if finished is None:
+        warehouse.replace_table(ARCHIVE_LEDGER, empty_table(warehouse.spark, "record_id bigint, run int"), "run")
+        warehouse.set_property(FACT.name, _FINISHED_RUNS, "0")
+
+    def noted(run: int) -> DataFrame:
+        return warehouse.read(ARCHIVE_LEDGER).where(F.col("run") == run)
+
+    for run in count(int(finished or 0) + 1):
+        if noted(run).isEmpty():
+            new = records.join(warehouse.read(ARCHIVE_LEDGER), "record_id", "left_anti")
+            warehouse.replace_partitions(ARCHIVE_LEDGER, new.select("record_id", F.lit(run).alias("run")), "run", [run])
+        if noted(run).isEmpty():
+            return fact.read().select(FACT.columns)
+        with ScratchTable(parse_records(records.join(noted(run), "record_id", "left_semi")), "archive") as parsed:
+            fact.append(_accepted_lines(parsed), f"archive_{run}")
+        warehouse.set_property(FACT.name, _FINISHED_RUNS, str(run))
+
+
 def check_files(records: DataFrame) -> DataFrame:
     """One row per file: its records by fault, the first faulty one, and whether it would load whole."""
     is_data = F.col("record_no") != _HEADER_RECORD
@@ -107,6 +144,11 @@ def run_archive_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_archive(ParquetSource(spark, source_dir), Warehouse.in_scratch(spark))
 
 
+def run_archive_into_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the fact, add the archive's sound lines to it as earlier months, and return it read back."""
+    return add_archive_to_fact(ParquetSource(spark, source_dir), publish_to_scratch(spark, source_dir, FACT))
+
+
 def run_archive_file_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count each archived file's bad records by cause before it is loaded."""
     return check_files(ParquetSource(spark, source_dir)["archive_records"])

@@ -8,31 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import model
-from salesmart.functions.dates import month_partition
 from salesmart.operators.columns import stack
 from salesmart.operators.parallelism import concurrently
 from salesmart.plans.quality.profile import profile_tables
 from salesmart.schemas import (
     ANALYSIS_VIEW,
     FACT,
+    LINES_VIEW,
     MONTH_PARTITION,
     PRODUCT_DIM,
     STAR_TABLES,
     SUPPLIERS_DIM,
     VIEW_COLUMNS,
+    VIEW_PRODUCT_COLUMNS,
     StarTable,
 )
+from salesmart.sources.stored_fact import StoredFact
 from salesmart.sources.tables import ParquetSource, Source
 from salesmart.sources.warehouse import Warehouse, base_tables
 
 DIMENSION_VIEWS = {PRODUCT_DIM: "v_product", SUPPLIERS_DIM: "v_suppliers"}
 
 
-def with_month_partition(lines: DataFrame) -> DataFrame:
-    """``lines`` with the column that a stored fact is partitioned by."""
-    return lines.withColumn(MONTH_PARTITION, month_partition("orderdate"))
-
-
 def store(warehouse: Warehouse, table: StarTable, rows: DataFrame) -> DataFrame:
     """Replace a star table with ``rows`` and return it read back.
 
@@ -40,23 +37,24 @@ def store(warehouse: Warehouse, table: StarTable, rows: DataFrame) -> DataFrame:
     """
     if table != FACT:
         return warehouse.replace_table(table.name, rows)
-    stored = warehouse.replace_table(table.name, with_month_partition(rows), MONTH_PARTITION)
-    return stored.drop(MONTH_PARTITION)
+    StoredFact(warehouse).replace(rows)
+    return warehouse.read(FACT.name).drop(MONTH_PARTITION)
 
 
 def publish_views(warehouse: Warehouse, tables: Sequence[StarTable] = STAR_TABLES) -> None:
     """Create or replace the views over the stored ``tables``.
 
     The analysis view adds each line's product to the fact. It also passes the month partition through, so
-    that a date range can skip whole months.
+    that a date range can skip whole months. Products are grouped by their id although it is unique: that tells
+    Spark so, and it then leaves the join out of every report that shows no product column.
     """
     if FACT in tables and PRODUCT_DIM in tables:
-        columns = [f"line.{name}" if name in FACT.columns else f"product.{name}" for name in VIEW_COLUMNS]
+        attributes = ", ".join(f"max({name}) AS {name}" for name in VIEW_PRODUCT_COLUMNS)
+        products = f"SELECT productid, {attributes} FROM {warehouse.qualified(PRODUCT_DIM.name)} GROUP BY productid"
         warehouse.replace_view(
             ANALYSIS_VIEW,
-            f"SELECT {', '.join(columns)}, line.{MONTH_PARTITION} "
-            f"FROM {warehouse.qualified(FACT.name)} line "
-            f"LEFT JOIN {warehouse.qualified(PRODUCT_DIM.name)} product USING (productid)",
+            f"SELECT {', '.join(VIEW_COLUMNS)}, {MONTH_PARTITION} FROM {warehouse.qualified(LINES_VIEW)} "
+            f"LEFT JOIN ({products}) USING (productid)",
         )
     for table, view in DIMENSION_VIEWS.items():
         if table in tables:

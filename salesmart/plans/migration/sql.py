@@ -127,3 +127,5 @@ SELECT file_name, position::INT AS position,
 FROM (SELECT file_name, unnest(v) AS value, generate_subscripts(v, 1) AS position FROM split)
 GROUP BY file_name, position
 """
+
+FACT_WITH_ARCHIVE = f"FROM ({ORDER_DETAILS_FACT}) UNION ALL SELECT * EXCLUDE (record_id) FROM ({ARCHIVE_LINES})"

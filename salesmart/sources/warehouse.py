@@ -8,14 +8,19 @@ folders are not removed here: :meth:`Warehouse.superseded_folders` lists them fo
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from salesmart.operators.parallelism import concurrently
 from salesmart.sources import files
 from salesmart.sources.scratch import scratch_folder, unique_name
 
+# A table is written under the first suffix, and bears the second from when it is whole until it takes over.
+_INCOMING, _READY = "__incoming", "__ready"
+
 
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"\w+", name, re.ASCII):
@@ -44,6 +49,9 @@ class Warehouse:
         placement = f"LOCATION {_literal(str(location))}" if location else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(namespace)} {placement}")
         self.location = self._location_of(f"NAMESPACE {_identifier(namespace)}")
+        self._own_folders: set[str] = set()
+        for ready in spark.sql(f"SHOW TABLES IN {_identifier(namespace)} LIKE '*{_READY}'").collect():
+            self._take_over(ready.tableName.removesuffix(_READY))
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
@@ -62,25 +70,71 @@ class Warehouse:
         """The current rows of a table or view."""
         return self.spark.table(self.qualified(name))
 
-    def attach(self, name: str, path: str) -> None:
-        """Make existing Parquet files a table, with the schema they carry and without copying them."""
-        self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION {_literal(path)}")
-
     def replace_view(self, name: str, query: str) -> DataFrame:
         """Create or replace a view, and return its rows."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
         return self.read(name)
 
-    def replace_table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Create or replace a table, and return it read back."""
-        table, incoming = self.qualified(name), self.qualified(f"{name}_incoming")
-        self._unregister(incoming)
-        _writer(rows, partition_by).option("path", self._new_folder(name)).saveAsTable(incoming)
-        self._unregister(table)
-        self.spark.sql(f"ALTER TABLE {incoming} RENAME TO {table}")
+    def replace_table(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, file_order: Sequence[str] = ()
+    ) -> DataFrame:
+        """Create or replace a table, and return it read back. Each file is sorted by ``file_order``.
+
+        If the job stops while the old table gives way to the new, opening the warehouse finishes the exchange.
+        """
+        incoming, ready = self.qualified(name + _INCOMING), self.qualified(name + _READY)
+        if self.has(name):
+            self._require_external(self.qualified(name))
+        for leftover in (incoming, ready):
+            self._unregister(leftover)
+        _writer(rows, partition_by, file_order).option("path", self._new_folder(name)).saveAsTable(incoming)
+        self.spark.sql(f"ALTER TABLE {incoming} RENAME TO {ready}")
+        self._take_over(name)
         return self.read(name)
 
-    def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Collection[int]) -> None:
+    def append_once(self, name: str, rows: DataFrame, column: str, key: str, file_order: Sequence[str] = ()) -> None:
+        """Add ``rows`` to a table that is partitioned by ``column``, unless an append with this ``key`` did.
+
+        The files are written aside and then moved into their partitions. A repeat finds them written and moves
+        what is left, so a stop loses and doubles nothing. Replacing the table forgets its keys.
+        """
+        table = self.qualified(name)
+        root = self._location_of(f"TABLE EXTENDED {table}")
+        aside = files.Replaceable(self.spark, f"{root}/_appends/{key}")
+        if not aside.is_complete():
+            with aside.replacing() as folder:
+                _writer(rows, column, file_order).save(folder)
+        folder = aside.current
+        partitions = self._written_partitions(folder, column)
+        if new := set(partitions) - self._partitions(table):
+            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(f'PARTITION ({partition})' for partition in new)}")
+
+        def hand_over(partition: str) -> None:
+            home = self._location_of(f"TABLE EXTENDED {table} PARTITION ({partition})")
+            for file in files.list_names(self.spark, f"{folder}/{partition}"):
+                files.move(self.spark, f"{folder}/{partition}/{file}", f"{home}/{file}")
+
+        concurrently(self.spark, hand_over, partitions)
+        self.spark.catalog.refreshTable(table)
+
+    def merge_files(self, name: str, column: str, value: int, count: int, file_order: Sequence[str]) -> None:
+        """Rewrite one partition into at most ``count`` files, which take the place of the old ones in one step.
+
+        The old files are deleted if this object wrote them, and otherwise left to the retention policy.
+        """
+        table, partition = self.qualified(name), f"{column}={value:d}"
+        old = self._location_of(f"TABLE EXTENDED {table} PARTITION ({partition})")
+        new = f"{self._new_folder(name)}/{partition}"
+        rows = self.read(name).where(F.col(column) == value).drop(column)
+        rows.coalesce(count).sortWithinPartitions(*file_order).write.parquet(new)
+        self.spark.sql(f"ALTER TABLE {table} PARTITION ({partition}) SET LOCATION {_literal(new)}")
+        if (folder := f"{self.location}/{name}/{old.split('/')[-2]}") in self._own_folders:
+            system, replaced = files.hadoop_path(self.spark, f"{folder}/{partition}")
+            system.delete(replaced, True)
+
+    def replace_partitions(
+        self, name: str, rows: DataFrame, column: str, values: Collection[int], file_order: Sequence[str] = ()
+    ) -> None:
         """Make ``rows`` the whole content of the partitions ``values``, touching no other partition.
 
         A partition for which there are no rows is dropped. Each partition changes in one step, so after a
@@ -88,9 +142,9 @@ class Warehouse:
         """
         table, folder = self.qualified(name), self._new_folder(name)
         self._require_external(table)
-        _writer(rows, column).save(folder)
+        _writer(rows, column, file_order).save(folder)
         partitions = [f"{column}={value:d}" for value in sorted(values)]
-        written = {entry for entry in files.list_names(self.spark, folder) if entry.startswith(f"{column}=")}
+        written = set(self._written_partitions(folder, column))
         if strays := sorted(written.difference(partitions)):
             raise ValueError(f"rows lie outside the partitions being replaced: {', '.join(strays)}")
         existing = self._partitions(table)
@@ -112,6 +166,11 @@ class Warehouse:
         assignment = f"{_literal(key)} = {_literal(value)}"
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ({assignment})")
 
+    def unset_properties(self, name: str, *keys: str) -> None:
+        """Remove properties of a table, if they are set."""
+        listed = ", ".join(map(_literal, keys))
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} UNSET TBLPROPERTIES IF EXISTS ({listed})")
+
     def superseded_folders(self, name: str) -> list[str]:
         """Folders written for a table that it no longer reads. Ask only while no load is running."""
         table, root = self.qualified(name), f"{self.location}/{name}"
@@ -121,6 +180,13 @@ class Warehouse:
         in_use = {step for location in locations for step in location.split("/")}
         return [f"{root}/{folder}" for folder in files.list_names(self.spark, root) if folder not in in_use]
 
+    def _take_over(self, name: str) -> None:
+        self._unregister(self.qualified(name))
+        self.spark.sql(f"ALTER TABLE {self.qualified(name + _READY)} RENAME TO {self.qualified(name)}")
+
+    def _written_partitions(self, folder: str, column: str) -> list[str]:
+        return [entry for entry in files.list_names(self.spark, folder) if entry.startswith(f"{column}=")]
+
     def _require_external(self, table: str) -> None:
         """Dropping a managed table, or a partition of one, would delete files that someone else wrote."""
         if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
@@ -139,11 +205,14 @@ class Warehouse:
         return unquote(next(row[1] for row in details if row[0] == "Location"))
 
     def _new_folder(self, name: str) -> str:
-        return f"{self.location}/{name}/{unique_name('load')}"
+        folder = f"{self.location}/{name}/{unique_name('load')}"
+        self._own_folders.add(folder)
+        return folder
 
 
-def _writer(rows: DataFrame, partition_by: str | None):
+def _writer(rows: DataFrame, partition_by: str | None, file_order: Sequence[str]):
     if partition_by is None:
-        return rows.write.format("parquet")
+        return (rows.sortWithinPartitions(*file_order) if file_order else rows).write.format("parquet")
     # Rebalancing gathers each partition into files of a good size, and splits a large one over many tasks.
-    return rows.hint("rebalance", partition_by).write.format("parquet").partitionBy(partition_by)
+    gathered = rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *file_order)
+    return gathered.write.format("parquet").partitionBy(partition_by)

@@ -1,9 +1,11 @@
 """The extract, the load and the full refresh when things go wrong."""
 
+import csv
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -11,19 +13,21 @@ from pyspark.sql import functions as F
 from salesmart import model
 from salesmart.operators.filters import Selection
 from salesmart.operators.reconcile import Figure
-from salesmart.plans.migration.archive import ARCHIVE_QUARANTINE, load_archive
+from salesmart.plans.migration.archive import ARCHIVE_QUARANTINE, add_archive_to_fact, load_archive
 from salesmart.plans.migration.extract import extract
 from salesmart.plans.migration.load import load
 from salesmart.plans.migration.publish import publish
 from salesmart.plans.migration.refresh import ReconciliationError, Refresh
+from salesmart.plans.quality.preflight import preflight
+from salesmart.plans.quality.profile import control_totals
 from salesmart.plans.quality.validated_load import load_validated, stored_outcomes
 from salesmart.plans.quality.verify import diff_facts, verify_kpis
-from salesmart.schemas import ANALYSIS_VIEW, FACT, PRODUCT_DIM
+from salesmart.schemas import ANALYSIS_VIEW, FACT, PRODUCT_DIM, STAR_TABLES
 from salesmart.sources.staging import Staging
-from salesmart.sources.tables import ParquetSource, SourceError
+from salesmart.sources.tables import ParquetSource, SourceError, replacing
 from tests.awkward import AWKWARD_ROWS
 from tests.compare import rows_of
-from tests.handmade import arrow_table, source_of, write_source
+from tests.handmade import arrow_table, source_of, table_of, write_source
 
 
 @pytest.fixture
@@ -46,7 +50,7 @@ def staging(spark, tmp_path):
 def add_staged_line(staging, orderdate):
     """One more staged fact record, as another tool would write it."""
     record = f"2,1,1.0,1.0,0.0,{orderdate},,,,,,,,,,,,,1.0,0.0,1.0,12.0"
-    (Path(staging.files(FACT).current) / "extra.csv").write_text(f"{','.join('h' * 22)}\n{record}\n")
+    (Path(staging.path(FACT)) / "extra.csv").write_text(f"{','.join('h' * 22)}\n{record}\n")
 
 
 def test_the_load_reports_what_the_extract_staged(source, staging, warehouse):
@@ -73,6 +77,55 @@ def test_an_unfinished_extract_is_not_loaded(staging, warehouse):
         load(staging, warehouse)
 
 
+def test_a_load_after_a_failed_extract_gets_the_earlier_extract_whole(source, staging, warehouse):
+    staged = rows_of(extract(source, staging))
+    broken = source["suppliers"].withColumn("city", F.raise_error("stop").cast("string"))
+    with pytest.raises(Exception, match="stop"):
+        extract(replacing(source, order_details=source["order_details"].limit(1), suppliers=broken), staging)
+    assert rows_of(load(staging, warehouse)) == staged
+
+
+def test_plain_files_of_another_tool_are_loaded(spark, source, warehouse, tmp_path):
+    for table in STAR_TABLES:
+        with pytest.raises(SourceError, match=f"{table.name}.csv"):
+            load(Staging(spark, tmp_path), warehouse)
+        with (tmp_path / f"{table.name}.csv").open("w", newline="") as file:
+            csv.writer(file).writerows([table.headers, *rows_of(model.star_table(source, table))])
+    assert rows_of(load(Staging(spark, tmp_path), warehouse))[0][:8] == (2, 1, 3, 1, 4, 4000.0, 1000.0, 3000.0)
+    stored = warehouse.read(ANALYSIS_VIEW).select("categoryname", "city", "orderdate")
+    assert rows_of(control_totals({"view": stored}).drop("table_name")) == [
+        ("categoryname", 2, 0, 4),
+        ("city", 2, 2, 0),
+        ("orderdate", 2, 0, 2 * 9862),
+    ]
+
+
+def test_a_refresh_starts_afresh_when_its_source_has_changed(spark, staging, warehouse, tmp_path):
+    folder = write_source(tmp_path, order_details=[(1, 1)], order_headers=[(1,)])
+    Refresh(ParquetSource(spark, folder), staging, warehouse).run_through("load_order_details_fact")
+    write_source(tmp_path, order_details=[(1, 1), (1, 2)], order_headers=[(1,)])
+    assert ("fact_rows", 2, 2, True) in rows_of(Refresh(ParquetSource(spark, folder), staging, warehouse).run())
+
+
+def test_a_preflight_finds_any_table_and_counts_what_would_be_lost(spark, tmp_path):
+    write_source(tmp_path)
+    pq.write_table(pa.table({"note": ["a ninth table"]}), tmp_path / "notes.parquet")
+    drifted = {"order_id": ["7", "x", None], "quantity": [1, 2**40, None], "discount": [0.25, 0.125, 10.0]}
+    pq.write_table(pa.table({**drifted, "unit_price": [1, 2, 3], "a.b": [1, 1, 1]}), tmp_path / "order_details.parquet")
+    namespaces = spark.catalog.listDatabases()
+    report = preflight(spark, ParquetSource(spark, tmp_path).base_tables())
+    assert [row[1:] for row in rows_of(report.where("table_name IN ('notes', 'order_details')"))] == [
+        ("note", "extra_table", None, "string", 1, None, False),
+        ("a.b", "extra_column", None, "bigint", 3, None, False),
+        ("discount", "type_differs", "decimal(3,2)", "double", 3, 2, True),
+        ("order_id", "type_differs", "bigint", "string", 3, 1, True),
+        ("product_id", "missing_column", "bigint", None, 3, None, True),
+        ("quantity", "type_differs", "int", "bigint", 3, 1, True),
+        ("unit_price", "type_differs", "decimal(12,2)", "bigint", 3, 0, False),
+    ]
+    assert spark.catalog.listDatabases() == namespaces
+
+
 def test_a_missing_table_or_column_is_reported(spark, tmp_path):
     with pytest.raises(SourceError, match="order_details is missing"):
         ParquetSource(spark, tmp_path).checked()
@@ -80,23 +133,24 @@ def test_a_missing_table_or_column_is_reported(spark, tmp_path):
     pq.write_table(arrow_table("customers", []).drop_columns("city"), tmp_path / "customers.parquet")
     with pytest.raises(SourceError, match="customers lacks city"):
         ParquetSource(spark, tmp_path).checked()
+    with pytest.raises(SourceError, match="customers lacks city"):
+        model.fact(ParquetSource(spark, tmp_path, strict=True))
 
 
 def test_a_refresh_stopped_after_every_stage_repeats_none(source, staging, warehouse):
     tables = ["order_details_fact", "product_dim", "suppliers_dim"]
-    stages = ["measure_source", *(f"{step}_{t}" for step in ("stage", "load") for t in tables), "publish_views"]
+    stages = ["extract", *(f"load_{table}" for table in tables), "publish_views"]
     for stage in stages:
         assert Refresh(source, staging, warehouse).run_through(stage) == [stage]
     report = Refresh(source, staging, warehouse).run()
     assert [row.matches for row in report.collect()] == [True] * 9
     assert warehouse.read(ANALYSIS_VIEW).count() == 2
-    assert Refresh(source, staging, warehouse).run_through("measure_source") == ["measure_source"]
+    assert Refresh(source, staging, warehouse).run_through("extract") == ["extract"]
 
 
 def test_a_restart_does_not_trust_half_written_files(source, staging, warehouse):
-    Refresh(source, staging, warehouse).run_through("stage_order_details_fact")
     # The remains of an interrupted write, made up for the test.
-    remains = Path(staging.files(PRODUCT_DIM).current)
+    remains = Path(staging.path(PRODUCT_DIM))
     remains.mkdir(parents=True)
     (remains / "part-0.csv").write_text("CategoryID,Cat\n1,")
     Refresh(source, staging, warehouse).run()
@@ -104,7 +158,7 @@ def test_a_restart_does_not_trust_half_written_files(source, staging, warehouse)
 
 
 def test_a_refresh_fails_when_the_warehouse_differs_from_the_source(source, staging, warehouse):
-    Refresh(source, staging, warehouse).run_through("stage_suppliers_dim")
+    Refresh(source, staging, warehouse).run_through("extract")
     add_staged_line(staging, "1997-02-03")
     with pytest.raises(ReconciliationError, match="fact_rows: source 2.0, loaded 3.0"):
         Refresh(source, staging, warehouse).run()
@@ -147,3 +201,21 @@ def test_rejected_archive_records_are_quarantined_with_their_reason(spark, wareh
     assert quarantine.columns == ["record_id", "file_name", "record_no", "csv_text", "reason"]
     reasons = [row.reason for row in quarantine.orderBy("record_no").collect()]
     assert reasons == ["bad_number"] * 6 + ["missing_id"] + ["bad_date"] * 2 + ["bad_shape"] * 4
+
+
+def test_archive_records_join_the_fact_once_over_several_runs_and_a_stop(spark, source, warehouse, monkeypatch):
+    records = table_of(spark, "archive_records", AWKWARD_ROWS["archive_records"])
+    stored_files = set(publish(source, warehouse, [FACT]).read(FACT.name).inputFiles())
+    append = warehouse.append_once
+
+    def stopping(*arguments):
+        append(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse, "append_once", stopping)
+        add_archive_to_fact({"archive_records": records.where("record_no <= 2")}, warehouse)
+    for _ in range(2):
+        fact = add_archive_to_fact({"archive_records": records}, warehouse)
+    assert [row[0] for row in rows_of(fact)] == [1, 1, 1, 7, 2**63 - 1]
+    assert stored_files < set(fact.inputFiles())

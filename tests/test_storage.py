@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart import model
-from salesmart.schemas import SUPPLIERS_DIM
+from salesmart.operators.keys import Keys
+from salesmart.schemas import PRODUCT_DIM, SUPPLIERS_DIM
+from salesmart.sources import files
 from salesmart.sources.files import list_names
 from salesmart.sources.keyed_table import KeyedTable
+from salesmart.sources.plain_csv import read_plain_csv
 from salesmart.sources.scratch import SCRATCH_SETTING, ScratchTable, shared_folder
-from salesmart.sources.staging import Staging, read_csv, write_csv
+from salesmart.sources.staging import Staging, read_csv
 from salesmart.sources.warehouse import Warehouse, base_tables
 from tests.awkward import AWKWARD_TEXT
 from tests.compare import rows_of
@@ -32,11 +35,11 @@ def failing(rows):
 def test_staged_text_survives_for_spark_and_for_other_readers(spark, tmp_path, many_partitions):
     rows = [(n, text, None, text, "x", text) for n, text in enumerate(AWKWARD_TEXT)]
     staging = Staging(spark, tmp_path / "not" / "there" / "yet")
-    assert staging.write(SUPPLIERS_DIM, model.suppliers_dim(source_of(spark, suppliers=rows[::-1]))) == len(rows)
+    staging.replace({SUPPLIERS_DIM: model.suppliers_dim(source_of(spark, suppliers=rows[::-1]))})
     assert rows_of(staging.read(SUPPLIERS_DIM)) == [(n, *(text or None for text in rest)) for n, *rest in rows]
 
     records = []
-    for path in sorted(Path(staging.files(SUPPLIERS_DIM).current).glob("*.csv")):
+    for path in sorted(Path(staging.path(SUPPLIERS_DIM)).glob("*.csv")):
         with path.open(newline="", encoding="utf-8") as file:
             header, *data = csv.reader(file)
         assert header == SUPPLIERS_DIM.headers
@@ -44,19 +47,30 @@ def test_staged_text_survives_for_spark_and_for_other_readers(spark, tmp_path, m
     assert records == [[str(n), *(text or "" for text in rest)] for n, *rest in rows]
 
 
-def test_staging_again_replaces_the_earlier_files_without_deleting_any(spark, tmp_path):
+def test_only_the_last_finished_extract_is_visible(spark, tmp_path):
     staging = Staging(spark, tmp_path)
-    staged = staging.files(SUPPLIERS_DIM)
-    assert not staged.is_complete()
+    assert staging.label() is None
     for supplier in (1, 2):
-        staging.write(SUPPLIERS_DIM, model.suppliers_dim(source_of(spark, suppliers=[(supplier,)])))
-    assert staged.is_complete()
-    assert [row[0] for row in rows_of(staging.read(SUPPLIERS_DIM))] == [2]
-    assert [len(list(Path(folder).glob("*.csv"))) for folder in staged.superseded_folders()] == [1]
+        suppliers = model.suppliers_dim(source_of(spark, suppliers=[(supplier,)]))
+        staging.replace({SUPPLIERS_DIM: suppliers}, f"number_{supplier}")
+    with pytest.raises(Exception, match="stop"):
+        staging.replace({SUPPLIERS_DIM: suppliers.withColumn("city", F.raise_error("stop").cast("string"))})
+    assert staging.label() == "number_2"
+    assert [row[0] for row in spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True).collect()] == ["2"]
+    assert sum(len(list(Path(folder).rglob("*.csv"))) for folder in staging.superseded_folders()) == 1
+
 
-    with pytest.raises(Exception, match="stop"), staged.replacing() as folder:
-        write_csv(failing(pairs(spark, (1, "broken"))), folder)
-    assert not staged.is_complete()
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize("read", [read_csv, read_plain_csv])
+def test_either_line_ending_is_read_and_quoted_breaks_survive(spark, tmp_path, configure, read, ending):
+    configure("spark.sql.files.maxPartitionBytes", "300")
+    texts = [*AWKWARD_TEXT, "UK", "ends in\r", "line\r\n" * 200]
+    rows = [(n, text, None, "x", "y", text) for n, text in enumerate(texts)]
+    with (tmp_path / "a.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=ending).writerows([["two\nlines", *"bcdef"], *rows])
+        file.write("999,no ending,,,,")
+    expected = [(n, *(text or None for text in rest)) for n, *rest in [*rows, (999, "no ending", "", "", "", "")]]
+    assert rows_of(read(spark, str(tmp_path / "a.csv"), SUPPLIERS_DIM)) == expected
 
 
 def test_csv_is_read_by_position_or_with_inferred_types(spark, tmp_path):
@@ -69,6 +83,8 @@ def test_a_record_with_missing_fields_fails_the_read(spark, tmp_path):
     # A cut-off record, made up for the test.
     (tmp_path / "a.csv").write_text("a,b,c,d,e,f\n7,Firm\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+        read_csv(spark, str(tmp_path), PRODUCT_DIM).collect()
+    with pytest.raises(Exception, match="malformed record: 7,Firm"):
         read_csv(spark, str(tmp_path), SUPPLIERS_DIM).collect()
 
 
@@ -87,6 +103,40 @@ def test_a_table_is_replaced_only_by_a_finished_write(spark, warehouse, partitio
     assert any(name in old_file for name in superseded) and not any(name in new_file for name in superseded)
 
 
+@pytest.mark.parametrize("statement, kept", [("incoming` RENAME", "old"), ("DROP", "new"), ("ready` RENAME", "new")])
+def test_a_stop_at_any_statement_leaves_a_readable_table(spark, warehouse, monkeypatch, statement, kept):
+    warehouse.replace_table("t", pairs(spark, (1, "old")))
+    run_sql = spark.sql
+
+    def stopping(text):
+        if statement in text:
+            raise InterruptedError
+        return run_sql(text)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(spark, "sql", stopping)
+        warehouse.replace_table("t", pairs(spark, (1, "new")))
+    assert rows_of(Warehouse(spark, warehouse.namespace).read("t")) == [(1, kept)]
+
+
+def test_an_append_that_stopped_among_its_files_is_finished_and_not_repeated(spark, warehouse, monkeypatch):
+    warehouse.replace_table("t", pairs(spark, (1, "first")), "key")
+    warehouse.replace_partitions("t", pairs(spark, (1, "old")), "key", [1])
+    added, move = pairs(spark, (1, "new"), (2, "new")), files.move
+
+    def stopping(session, path, destination):
+        if "key=2" in path:
+            raise InterruptedError
+        move(session, path, destination)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", stopping)
+        warehouse.append_once("t", added, "key", "batch")
+    for _ in range(2):
+        warehouse.append_once("t", added, "key", "batch")
+    assert rows_of(warehouse.read("t").select("key", "value")) == [(1, "new"), (1, "old"), (2, "new")]
+
+
 def test_partitions_are_replaced_added_and_dropped_without_touching_others(spark, warehouse):
     before = warehouse.replace_table("t", pairs(spark, (1, "stays"), (2, "old"), (3, "goes")), "key").inputFiles()
     warehouse.replace_partitions("t", pairs(spark, (2, "new"), (4, "added")), "key", [2, 3, 4, 5])
@@ -123,7 +173,7 @@ def test_a_keyed_table_keeps_the_newest_row_of_each_key(spark, tmp_path):
     assert reopened.version() == 3
     assert rows_of(reopened.read()) == [(1, "d"), (2, "b"), (3, "c")]
     assert rows_of(reopened.read(version=1)) == [(1, "a"), (2, "b"), (3, "b")]
-    assert rows_of(reopened.lookup(pairs(spark, (3, ""), (9, "")), version=1)) == [(3, "b")]
+    assert rows_of(reopened.lookup(Keys(pairs(spark, (3, ""), (9, "")).select("key")), version=1)) == [(3, "b")]
     assert rows_of(reopened.written_since(1)) == [(1, "d"), (3, "c")]
     with pytest.raises(ValueError, match="already at version 3"):
         reopened.upsert(pairs(spark, (1, "e")), version=3)
@@ -171,17 +221,7 @@ def test_scratch_tables_live_in_the_configured_folder_until_dropped(spark):
     assert not folder.exists()
 
 
-def session_without_scratch(master):
-    chosen = [None]
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
-    return SimpleNamespace(sparkContext=context, conf={})
-
-
-def test_a_cluster_must_name_its_scratch_folder():
-    with pytest.raises(RuntimeError, match=SCRATCH_SETTING):
-        shared_folder(session_without_scratch("yarn"))
-
-
-def test_a_single_machine_gets_one_temporary_scratch_folder():
-    session = session_without_scratch("local[2]")
-    assert Path(shared_folder(session)).is_dir() and shared_folder(session) == shared_folder(session)
+def test_without_a_scratch_setting_the_shared_warehouse_folder_serves():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///warehouse/"})
+    assert shared_folder(session) == "hdfs:///warehouse"
