@@ -1,6 +1,6 @@
-"""Correcting the stored fact in place: for the orders that changed, or for a range of dates.
+"""Correcting the stored fact: for the orders that changed, or for a range of dates.
 
-Both jobs replace only the month partitions that they affect, and both can be run again after a stop.
+Both jobs can be run again after a stop.
 """
 
 from __future__ import annotations
@@ -12,48 +12,48 @@ from pyspark.sql import functions as F
 
 from salesmart import model
 from salesmart.operators.changes import surviving, winning_changes
+from salesmart.operators.keys import Keys
 from salesmart.operators.measures import summarize_monthly
-from salesmart.plans.migration.publish import publish_to_scratch, with_month_partition
-from salesmart.schemas import FACT, MONTH_PARTITION
-from salesmart.sources.scratch import ScratchTable
+from salesmart.plans.migration.publish import publish_to_scratch
+from salesmart.schemas import FACT
+from salesmart.sources.stored_fact import StoredFact
 from salesmart.sources.tables import ParquetSource, Source, replacing
 from salesmart.sources.warehouse import Warehouse
 
-# The table property that holds the last change id applied. Ids are given on arrival, so they only grow.
+# Properties of the fact that say how far the feeds were applied: by change id, and by time of arrival.
 FEED_POSITION = "salesmart.last_change_id"
+FEED_CUT_OFF = "salesmart.cut_off"
 
 
-def refresh_fact(source: Source, warehouse: Warehouse) -> list[int]:
-    """Rebuild the lines of the orders that changed since the last run; return the months rewritten.
+def rebuild_orders(source: Source, warehouse: Warehouse, feed: DataFrame, arrived: DataFrame) -> int:
+    """Rebuild the lines of the orders that the ``arrived`` changes name, and return the number of those orders.
 
-    A new change may be older than one applied before, so an order's winner is taken from the whole feed. The
-    feed position is recorded last: a run that stops earlier is repeated, and arrives at the same rows. A
-    fact that was just rebuilt has no position, and gets the whole feed.
+    A new change may be older than one applied before, so an order's winner is taken from the whole ``feed``.
+    """
+    with Keys(arrived.select("order_id")) as named:
+        if named.count:
+            headers = surviving(winning_changes(named.pick(feed, "order_id"), "order_id"))
+            lines = named.pick(source["order_details"], "order_id")
+            rebuilt = model.fact(replacing(source, order_headers=headers, order_details=lines))
+            StoredFact(warehouse).replace_orders(named.as_column("orderid"), rebuilt)
+        return named.count
+
+
+def refresh_fact(source: Source, warehouse: Warehouse) -> int:
+    """Rebuild the orders that changed since the last run, and return their number.
+
+    Change ids are given on arrival, so they only grow. The last one is recorded at the end: a run that stops
+    earlier is repeated, and arrives at the same rows. A fact that was just loaded gets the whole feed.
     """
     feed = source["order_changes"]
     position = warehouse.get_property(FACT.name, FEED_POSITION)
     arrived = feed if position is None else feed.where(F.col("change_id") > int(position))
     newest = arrived.agg(F.max("change_id")).first()[0]
     if newest is None:
-        return []
-
-    # Once stored, the ids have a known size, and are broadcast to the large tables if they are few.
-    named = ScratchTable(arrived.select("order_id").distinct(), "changed_orders")
-    headers = surviving(winning_changes(feed.join(named.rows, "order_id", "left_semi"), "order_id"))
-    changed = replacing(source, order_headers=headers, order_details=model.lines_of(source, named.rows))
-    rebuilt = ScratchTable(with_month_partition(model.fact(changed)), "rebuilt_lines")
-
-    stored, changed_ids = warehouse.read(FACT.name), named.rows.toDF("orderid")
-    outdated = stored.join(changed_ids, "orderid", "left_semi")
-    affected = outdated.select(MONTH_PARTITION).union(rebuilt.rows.select(MONTH_PARTITION)).distinct()
-    months = sorted(row[0] for row in affected.collect())
-
-    kept = stored.where(F.col(MONTH_PARTITION).isin(months)).join(changed_ids, "orderid", "left_anti")
-    warehouse.replace_partitions(FACT.name, kept.unionByName(rebuilt.rows), MONTH_PARTITION, months)
+        return 0
+    rebuilt = rebuild_orders(source, warehouse, feed, arrived)
     warehouse.set_property(FACT.name, FEED_POSITION, str(newest))
-    named.drop()
-    rebuilt.drop()
-    return months
+    return rebuilt
 
 
 def months_between(start: date, end: date) -> list[int]:
@@ -63,16 +63,17 @@ def months_between(start: date, end: date) -> list[int]:
 
 
 def backfill_range(source: Source, warehouse: Warehouse, start: date, end: date) -> list[int]:
-    """Replace the stored lines dated ``start`` to ``end`` with the source's; return the months rewritten.
+    """Replace the stored lines dated ``start`` to ``end`` with the source's; return the months of the range.
 
-    Lines with any other date stay as they are, even where the source has moved their order into the range.
+    Lines with any other date stay as they are, even where the source has moved their order into the range. The
+    source may lack changes that were applied already, so the next refresh goes through the whole feed again.
     """
     if start > end:
         raise ValueError(f"the range from {start} to {end} is reversed")
     months, in_range = months_between(start, end), F.col("orderdate").between(start, end)
-    kept = warehouse.read(FACT.name).where(F.col(MONTH_PARTITION).isin(months[0], months[-1]) & ~in_range)
-    corrected = with_month_partition(model.fact(source).where(in_range))
-    warehouse.replace_partitions(FACT.name, kept.unionByName(corrected), MONTH_PARTITION, months)
+    corrected = model.fact(source).where(in_range)
+    warehouse.unset_properties(FACT.name, FEED_POSITION, FEED_CUT_OFF)
+    StoredFact(warehouse).rewrite_months(months, lambda old: old.where(~in_range).select(FACT.columns).union(corrected))
     return months
 
 
@@ -80,7 +81,7 @@ def run_fact_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFr
     """Store the fact, bring it up to date from the order feed, and return it read back."""
     warehouse = publish_to_scratch(spark, source_dir, FACT)
     refresh_fact(ParquetSource(spark, source_dir), warehouse)
-    return warehouse.read(FACT.name).select(FACT.columns)
+    return StoredFact(warehouse).read().select(FACT.columns)
 
 
 def run_fact_range_backfill(
@@ -90,4 +91,4 @@ def run_fact_range_backfill(
     warehouse = publish_to_scratch(spark, source_dir, FACT)
     backfill_range(model.after_order_changes(ParquetSource(spark, source_dir)), warehouse, start, end)
     measures = ["lines", "shipped_lines", "orders", "netrevenue"]
-    return summarize_monthly(warehouse.read(FACT.name), measures=measures, keep_unlabelled=True)
+    return summarize_monthly(StoredFact(warehouse).read(), measures=measures, keep_unlabelled=True)

@@ -1,6 +1,6 @@
 """What the incremental jobs arrive at, restated in DuckDB SQL as full rebuilds."""
 
-from salesmart.model_sql import GROSS, MONTH, NET, ORDERS, STAR_SCHEMA
+from salesmart.model_sql import AVG_DAYS, GROSS, MONTH, NET, ORDERS, STAR_SCHEMA
 
 MERGED_ORDERS = STAR_SCHEMA + "FROM changed_orders"
 REFRESHED_FACT = STAR_SCHEMA + "FROM changed_fact"
@@ -24,6 +24,17 @@ SELECT {MONTH} AS month, country, {ORDERS}, {GROSS}
 FROM changed_fact WHERE orderdate IS NOT NULL AND country IS NOT NULL GROUP BY 1, 2
 """
 
+CAUGHT_UP_CATEGORIES = " UNION ALL ".join(
+    f"""(
+WITH order_changes AS (FROM main.order_changes WHERE received_at < TIMESTAMPTZ '{cut_off} 00:00:00+00'),
+product_changes AS (FROM main.product_changes WHERE received_at < TIMESTAMPTZ '{cut_off} 00:00:00+00')
+FROM ({STAR_SCHEMA}
+      SELECT {run} AS run, category_name AS categoryname, count(*) AS lines, {ORDERS}, {NET}, {AVG_DAYS}
+      FROM changed_fact LEFT JOIN changed_products ON product_id = productid LEFT JOIN categories USING (category_id)
+      GROUP BY category_name))"""
+    for run, cut_off in enumerate(["1998-07-11", "1998-07-21", "9999-12-31"], start=1)
+)
+
 _EFFECTIVE_CHANGES = """
     FROM product_changes QUALIFY row_number() OVER (PARTITION BY product_id, changed_at ORDER BY change_id DESC) = 1"""
 

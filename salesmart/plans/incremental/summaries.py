@@ -10,9 +10,17 @@ from pyspark.sql import functions as F
 
 from salesmart import model
 from salesmart.functions.dates import month_label
-from salesmart.operators.changes import VERSION_COLUMNS, arrival_batches, surviving, unchanged, winning_changes
+from salesmart.operators.changes import (
+    VERSION_COLUMNS,
+    arrival_batches,
+    newer_than_stored,
+    surviving,
+    unchanged,
+    winning_changes,
+)
+from salesmart.operators.keys import Keys
 from salesmart.operators.measures import TOTALS, labelled, measure, summarize, sums_of
-from salesmart.plans.incremental.merge import BATCHES, dimension_rows, merge_versioned
+from salesmart.plans.incremental.merge import BATCHES, dimension_rows
 from salesmart.sources.keyed_table import KeyedTable
 from salesmart.sources.scratch import scratch_folder
 from salesmart.sources.tables import ParquetSource, Source, replacing
@@ -25,11 +33,12 @@ class MaintainedSummary(ABC):
     the ledger; the summary then moves to the ledger's version by the difference between the two versions. A
     stop between these steps is made good by the next batch, and a repeated batch makes no difference.
 
-    Subclasses name the ledger's ``key``, the ``groups`` and the ``amounts``. The first amount counts the
-    members of a group, which is gone when that falls to zero.
+    Subclasses name the ledger's ``key``, the feed's, the ``groups`` and the ``amounts``. The first amount counts
+    the members of a group, which is gone when that falls to zero.
     """
 
     key: ClassVar[str]
+    feed_key: ClassVar[str]
     groups: ClassVar[list[str]]
     amounts: ClassVar[list[str]]
 
@@ -46,8 +55,8 @@ class MaintainedSummary(ABC):
         """The source table as versioned rows with the key, the groups and the amounts."""
 
     @abstractmethod
-    def changed_rows(self, changes: DataFrame) -> DataFrame:
-        """The same for the winning changes of a batch."""
+    def changed_rows(self, winners: DataFrame, named: Keys) -> DataFrame:
+        """The same for the winning changes of a batch, whose keys are ``named``."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -55,7 +64,9 @@ class MaintainedSummary(ABC):
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of changes, writing only the ledger entries and the groups that it affects."""
-        merge_versioned(self.ledger, self._entries(self.changed_rows(changes)))
+        with Keys(changes.select(self.feed_key)) as named:
+            entries = self._entries(self.changed_rows(winning_changes(changes, self.feed_key), named))
+            self.ledger.upsert(newer_than_stored(entries, self.ledger.lookup(named), [self.key]))
         self._catch_up()
 
     def totals(self) -> DataFrame:
@@ -74,11 +85,11 @@ class MaintainedSummary(ABC):
         if reached is None:
             self.summary.upsert(self._sum(self.ledger.read()), target)
         elif reached < target:
-            self.summary.upsert(self._groups_changed_since(reached), target)
+            entered = self.ledger.written_since(reached)
+            with Keys(entered.select(self.key)) as named:
+                self.summary.upsert(self._changed_groups(entered, self.ledger.lookup(named, reached)), target)
 
-    def _groups_changed_since(self, version: int) -> DataFrame:
-        entered = self.ledger.written_since(version)
-        replaced = self.ledger.lookup(entered, version)
+    def _changed_groups(self, entered: DataFrame, replaced: DataFrame) -> DataFrame:
         taken_back = replaced.withColumns({name: -F.col(name) for name in self.amounts})
         changes = self._sum(entered.unionByName(taken_back))
         stored = self.summary.read().select(*self.groups, F.struct(*self.amounts).alias("stored"))
@@ -87,23 +98,32 @@ class MaintainedSummary(ABC):
 
 
 class OrderSummary(MaintainedSummary):
-    """A summary of the orders' totals, which follows ``order_changes``."""
+    """A summary of the orders' totals, which follows ``order_changes``.
+
+    The feed changes no line, so lines are summed per order once, and a batch looks up only its own orders.
+    """
 
     key = "orderid"
+    feed_key = "order_id"
+
+    def __init__(self, spark: SparkSession, source: Source, folder: str):
+        self.line_sums = KeyedTable(spark, f"{folder}/line_sums", [self.key])
+        if not self.line_sums.exists():
+            self.line_sums.upsert(model.line_sums(source))
+        super().__init__(spark, source, folder)
 
     @abstractmethod
     def grouped_orders(self, source: Source) -> DataFrame:
         """The orders of ``source`` with the summary's groups."""
 
     def initial_rows(self) -> DataFrame:
-        return self._with_totals(replacing(self.source, order_headers=unchanged(self.source["order_headers"])))
+        return self._with_totals(unchanged(self.source["order_headers"]), self.line_sums.read())
 
-    def changed_rows(self, changes: DataFrame) -> DataFrame:
-        headers, lines = winning_changes(changes, "order_id"), model.lines_of(self.source, changes)
-        return self._with_totals(replacing(self.source, order_headers=headers, order_details=lines))
+    def changed_rows(self, winners: DataFrame, named: Keys) -> DataFrame:
+        return self._with_totals(winners, self.line_sums.lookup(named))
 
-    def _with_totals(self, source: Source) -> DataFrame:
-        return model.with_totals(self.grouped_orders(source), source, "left")
+    def _with_totals(self, headers: DataFrame, sums: DataFrame) -> DataFrame:
+        return model.with_line_sums(self.grouped_orders(replacing(self.source, order_headers=headers)), sums, "left")
 
 
 class MonthlySummary(OrderSummary):
@@ -136,14 +156,15 @@ class StockSummary(MaintainedSummary):
     """Products, stock and shortages per category, which follows ``product_changes``."""
 
     key = "productid"
+    feed_key = "product_id"
     groups = ["categoryname"]
     amounts = ["product_count", "unitsinstock", "unitsonorder", "out_of_stock"]
 
     def initial_rows(self) -> DataFrame:
         return self._with_stock(unchanged(self.source["products"]))
 
-    def changed_rows(self, changes: DataFrame) -> DataFrame:
-        return self._with_stock(winning_changes(changes, "product_id"))
+    def changed_rows(self, winners: DataFrame, named: Keys) -> DataFrame:
+        return self._with_stock(winners)
 
     def read(self) -> DataFrame:
         return self.totals()

@@ -1,18 +1,21 @@
 """Incremental jobs under late and repeated changes, and after stops."""
 
 import random
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from salesmart import model
 from salesmart.plans.dashboard.charts import monthly_trend
+from salesmart.plans.incremental.catch_up import catch_up
+from salesmart.plans.incremental.compaction import compact_fact
 from salesmart.plans.incremental.fact import backfill_range, months_between, refresh_fact
 from salesmart.plans.incremental.history import product_history
 from salesmart.plans.incremental.merge import OrderCopy, ProductDimCopy
 from salesmart.plans.incremental.summaries import MonthlySummary
 from salesmart.plans.migration.publish import publish
-from salesmart.schemas import FACT
+from salesmart.schemas import ANALYSIS_VIEW, FACT, LINES_VIEW
+from salesmart.sources.stored_fact import PATCH_TABLE, StoredFact
 from salesmart.sources.tables import replacing
 from tests.compare import assert_same_rows, rows_of
 from tests.handmade import change, source_of, table_of
@@ -47,7 +50,7 @@ def with_feed(spark, source, *changes):
 
 
 def assert_equals_rebuild(warehouse, source):
-    stored = warehouse.read(FACT.name).select(FACT.columns)
+    stored = warehouse.read(LINES_VIEW).select(FACT.columns)
     assert_same_rows(stored, model.fact(model.after_order_changes(source)))
 
 
@@ -112,10 +115,10 @@ def test_a_shuffled_feed_gives_the_rebuilt_summary_across_compactions(spark, sou
 
 def test_the_fact_refresh_continues_where_the_feed_was_left(spark, source, warehouse):
     publish(source, warehouse, [FACT])
-    assert refresh_fact(with_feed(spark, source, MOVE_1_TO_APRIL, DELETE_2), warehouse) == [199801, 199802, 199804]
+    assert refresh_fact(with_feed(spark, source, MOVE_1_TO_APRIL, DELETE_2), warehouse) == 2
     grown = with_feed(spark, source, MOVE_1_TO_APRIL, DELETE_2, LATE_UPDATE_OF_2, INSERT_4)
-    assert refresh_fact(grown, warehouse) == [199803]
-    assert refresh_fact(grown, warehouse) == []
+    assert refresh_fact(grown, warehouse) == 2
+    assert refresh_fact(grown, warehouse) == 0
     assert_equals_rebuild(warehouse, grown)
 
 
@@ -129,6 +132,53 @@ def test_a_fact_refresh_stopped_before_its_last_step_can_be_repeated(spark, sour
     assert_equals_rebuild(warehouse, changed)
 
 
+def test_a_change_in_every_month_writes_only_the_changed_orders_until_compaction(spark, warehouse):
+    headers = [(n, "A", None, f"1998-0{n % 6 + 1}-10") for n in range(300)]
+    source = source_of(spark, order_headers=headers, order_details=[(n, 1) for n in range(300)] * 2)
+    stored_files = publish(source, warehouse, [FACT]).read(FACT.name).inputFiles()
+    changed = with_feed(spark, source, *(change(n, "U", 1, *headers[n], "1998-07-01") for n in range(6)))
+    refresh_fact(changed, warehouse)
+    assert sorted(warehouse.read(FACT.name).inputFiles()) == sorted(stored_files)
+    assert warehouse.read(PATCH_TABLE).count() == 6 * 2 + 6
+    assert_equals_rebuild(warehouse, changed)
+    compact_fact(warehouse)
+    assert warehouse.read(FACT.name).where("shippeddate IS NOT NULL").count() == 6 * 2
+    assert_equals_rebuild(warehouse, changed)
+
+
+def test_changes_that_a_backfill_undid_are_applied_again(spark, source, warehouse):
+    publish(source, warehouse, [FACT])
+    changed = with_feed(spark, source, DELETE_2, INSERT_4)
+    refresh_fact(changed, warehouse)
+    backfill_range(source, warehouse, date(1998, 2, 1), date(1998, 3, 31))
+    assert_equals_rebuild(warehouse, source)
+    refresh_fact(changed, warehouse)
+    assert_equals_rebuild(warehouse, changed)
+
+
+def test_compaction_rewrites_only_months_with_too_many_files(source, warehouse):
+    fact = StoredFact(publish(source, warehouse, [FACT]))
+    for key in ("a", "b"):
+        fact.append(model.fact(source).where("orderid = 2"), key)
+    lines, stored_files = rows_of(fact.read()), set(fact.read().inputFiles())
+    assert [row[:3] for row in rows_of(compact_fact(warehouse))] == [(199801, 1, 1), (199802, 3, 1), (199803, 1, 1)]
+    assert rows_of(fact.read()) == lines and len(stored_files & set(fact.read().inputFiles())) == 2
+
+
+def test_a_catch_up_that_stopped_between_its_tables_reaches_the_cut_off(spark, source, warehouse, monkeypatch):
+    renamed = [change(1, "I", 5, 1, "Salt", None, 1), change(2, "U", 20, 1, "Sea salt", None, 1)]
+    tables = {"product_changes": renamed, "categories": [(1, "Pantry")], "order_changes": [DELETE_2, INSERT_4]}
+    changing = replacing(source, **{name: table_of(spark, name, rows) for name, rows in tables.items()})
+    publish(changing, warehouse)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(StoredFact, "replace_orders", stop)
+        catch_up(changing, warehouse, datetime(1998, 7, 11))
+    for day, orders, name in [(11, [1, 3], "Salt"), (21, [1, 3, 4], "Sea salt"), (11, [1, 3, 4], "Sea salt")]:
+        catch_up(changing, warehouse, datetime(1998, 7, day))
+        found = warehouse.read(ANALYSIS_VIEW).select("orderid", "productname").distinct()
+        assert rows_of(found) == [(order, name) for order in orders]
+
+
 def test_a_backfill_leaves_other_dates_and_their_files_alone(spark, source, warehouse):
     publish(source, warehouse, [FACT])
     january = [path for path in warehouse.read(FACT.name).inputFiles() if "199801" in path]
