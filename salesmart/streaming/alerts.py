@@ -3,20 +3,17 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.functions.dates import later_by
 from salesmart.operators.changes import DELETE, INSERT
-from salesmart.operators.columns import empty_table
 from salesmart.operators.joins import join_grouped
+from salesmart.operators.keys import Keys
 from salesmart.sources.keyed_table import KeyedTable
-from salesmart.sources.tables import Source
-from salesmart.streaming.job import StreamJob
-
-_EVENTS = "order_id bigint, changed_at timestamp, enters boolean, ships boolean, cancels boolean, batch bigint"
+from salesmart.streaming.job import StreamJob, upsert_batch
 
 
 class ShippingAlerts(StreamJob):
@@ -24,45 +21,47 @@ class ShippingAlerts(StreamJob):
 
     A shipment may arrive before its order, and a late insert may move the entry back so that an earlier
     shipment starts to count. No state of fixed size can answer that, so events are logged to a table, and the
-    orders that a batch names are judged again from the log. Other orders change only by turning overdue as
-    the stream's clock, its greatest ``changed_at``, passes their deadline.
+    orders that a batch names are judged again from the log. So are those whose deadline the stream's clock, its
+    greatest ``changed_at``, has just passed. A batch's files are sorted by order and cover a short time, so both
+    lookups skip most of the log.
     """
 
     feed = "order_changes"
     allowed = timedelta(days=10)
 
-    def __init__(self, spark: SparkSession, source: Source, folder: str):
-        super().__init__(spark, source, folder)
-        self.table = KeyedTable(spark, f"{self.folder}/status", ["order_id"])
+    @cached_property
+    def table(self) -> KeyedTable:
+        """The stored status per order."""
+        return self.keyed_table("status", "order_id bigint, entered_at timestamp, shipped_at timestamp, status string")
+
+    @cached_property
+    def _clock(self) -> KeyedTable:
+        return self.keyed_table("clock", "feed string, changed_at timestamp")
 
-    def writer(self, arriving: DataFrame) -> DataStreamWriter:
-        if not self.table.exists():
-            self.table.upsert(self._judge(empty_table(self.spark, _EVENTS), F.lit(None)))
-        operation = F.col("change_op")
-        events = arriving.select(
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Only earliest and latest moments are taken from the log, so logging a batch twice changes nothing."""
+        operation, moment = F.col("change_op"), F.col("changed_at")
+        events = batch.select(
             "order_id",
             "changed_at",
             (operation == INSERT).alias("enters"),
             ((operation != DELETE) & F.col("shipped_date").isNotNull()).alias("ships"),
             (operation == DELETE).alias("cancels"),
         )
-        return events.writeStream.foreachBatch(self._update)
+        events.sortWithinPartitions("order_id").write.mode("append").parquet(f"{self.folder}/events")
+        log = self.spark.read.schema(events.schema).parquet(f"{self.folder}/events")
+
+        stored = self._clock.read(version=batch_id).select(moment)
+        before, now = _latest(stored), _latest(stored.union(batch.select(moment)))
+        expiring = log.where(F.col("enters") & moment.between(*(later_by(t, -self.allowed) for t in (before, now))))
+        with Keys(batch.select("order_id").union(expiring.select("order_id"))) as named:
+            upsert_batch(self.table, self._judge(named.pick(log, "order_id"), now), batch_id)
+        clock = self.spark.range(1).select(F.lit(self.feed).alias("feed"), now.alias("changed_at"))
+        upsert_batch(self._clock, clock, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _update(self, events: DataFrame, batch_id: int) -> None:
-        """Only earliest and latest moments are taken from the log, so a replayed batch changes nothing."""
-        events.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(self._log)
-        log = self.spark.read.schema(_EVENTS).parquet(self._log)
-        clock = log.agg(F.max("changed_at")).scalar()
-        named = log.where(F.col("batch") == batch_id).select("order_id").distinct()
-
-        judged = self._judge(join_grouped(log, named, ["order_id"], "left_semi"), clock)
-        expired = self.table.read().where((F.col("status") == "waiting") & (clock > self._deadline))
-        overdue = expired.join(named, "order_id", "left_anti").withColumn("status", F.lit("overdue"))
-        self.table.upsert(judged.unionByName(overdue))
-
     def _judge(self, events: DataFrame, clock: Column) -> DataFrame:
         """The status of the orders whose events are all in ``events``."""
         entries = events.where("enters").groupBy("order_id").agg(F.min("changed_at").alias("entered_at"))
@@ -84,11 +83,7 @@ class ShippingAlerts(StreamJob):
     def _deadline(self) -> Column:
         return later_by("entered_at", self.allowed)
 
-    @property
-    def _log(self) -> str:
-        return f"{self.folder}/events"
-
 
-def run_stream_shipping_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the order feed into a status table that flags orders not shipped within ten days."""
-    return ShippingAlerts.replay(spark, source_dir)
+def _latest(moments: DataFrame) -> Column:
+    """The greatest ``changed_at`` as a constant, which a scan can filter by."""
+    return F.timestamp_micros(F.lit(moments.agg(F.unix_micros(F.max("changed_at"))).first()[0]).cast("long"))

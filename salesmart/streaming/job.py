@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.operators.columns import empty_table
-from salesmart.operators.parallelism import SHUFFLE_PARTITIONS, shuffle_width
+from salesmart.operators.keys import Keys
+from salesmart.operators.measures import sums_of
 from salesmart.schemas import SOURCE_TABLES
-from salesmart.session import fill_in
-from salesmart.sources import files
+from salesmart.session import defaults
 from salesmart.sources.keyed_table import KeyedTable
-from salesmart.sources.scratch import scratch_folder
-from salesmart.sources.tables import ParquetSource, Source
+from salesmart.sources.scratch import ScratchTable
+from salesmart.sources.tables import Source, replacing
+
+# How much of the waiting files a batch takes; at least one file.
+BATCH_BYTES = 1024**3
 
 # Results are exact however late a row comes, so no watermark evicts state. RocksDB keeps that state on disk
 # instead of on the heap, and with a changelog each batch uploads only what it changed.
@@ -30,7 +35,11 @@ _STATE_SETTINGS = {
 
 
 class StreamJob(ABC):
-    """A streaming job over the arriving rows of table ``feed``; ``source`` holds the static tables."""
+    """A streaming job over the arriving rows of table ``feed``; ``source`` holds the static tables.
+
+    Static tables are joined in :meth:`process` rather than in the stream. There a batch can pick out the rows that
+    it names, and adaptive execution splits dominant keys.
+    """
 
     feed: ClassVar[str]
 
@@ -39,56 +48,70 @@ class StreamJob(ABC):
         self.source = source
         self.folder = str(folder).rstrip("/")
 
+    def prepare(self, arriving: DataFrame) -> DataFrame:
+        """The steps that keep their state in the stream, if there are any."""
+        return arriving
+
     @abstractmethod
-    def writer(self, arriving: DataFrame) -> DataStreamWriter:
-        """The job's query and sink for the stream ``arriving``."""
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the job's tables up to date with one batch. After a stop, the last batch may come again."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's result as of its last finished batch."""
 
-    def watch(self, landing: str, files_per_batch: int) -> DataFrame:
-        """The Parquet files that arrive in the folder ``landing``, as a stream with the declared schema."""
-        reader = self.spark.readStream.schema(SOURCE_TABLES[self.feed])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    def watch(self, landing: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """The files that arrive in the folder ``landing``, as a stream with the declared schema."""
+        return watch_table(self.spark, landing, self.feed, batch_bytes)
 
     def start(self, arriving: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume: a batch every ``interval``, or else until all that has arrived is processed."""
-        writer = self.writer(arriving).option("checkpointLocation", f"{self.folder}/progress")
+        writer = self.prepare(arriving).writeStream.outputMode("update").foreachBatch(self.process)
         timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         # The query copies the session's settings as it starts, so other streams need not be affected.
-        borrowed = fill_in(self.spark, {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_width(self.spark))})
-        try:
-            return timed.start()
-        finally:
-            for key in borrowed:
-                self.spark.conf.unset(key)
+        with defaults(self.spark, _STATE_SETTINGS):
+            return timed.option("checkpointLocation", f"{self.folder}/progress").start()
 
     def catch_up(self, arriving: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, stop, and return the result."""
         self.start(arriving).awaitTermination()
         return self.read()
 
-    @classmethod
-    def replay(cls, spark: SparkSession, source_dir: str, batches: int = 3) -> DataFrame:
-        """Run the job in scratch space over the stored history of its feed, in about ``batches`` batches.
+    def keyed_table(self, name: str, schema: T.StructType | str, key_columns: int = 1) -> KeyedTable:
+        """One of the job's own tables, keyed by its first columns. It is empty at version 0."""
+        no_rows = empty_table(self.spark, schema)
+        table = KeyedTable(self.spark, f"{self.folder}/{name}", no_rows.columns[:key_columns])
+        if not table.exists():
+            table.upsert(no_rows)
+        return table
 
-        A table of many files is streamed where it lies. Only one with too few is first cut into more.
-        """
-        source = ParquetSource(spark, source_dir)
-        job, history = cls(spark, source, scratch_folder(spark, "stream")), source[cls.feed]
-        landing, file_count = source.path(cls.feed), files.file_count(history)
-        if file_count < batches:
-            landing, file_count = f"{job.folder}/landing", batches
-            history.repartition(batches, F.xxhash64(*history.columns)).write.parquet(landing)
-        return job.catch_up(job.watch(landing, math.ceil(file_count / batches)))
 
+def watch_table(spark: SparkSession, landing: str, name: str, batch_bytes: int) -> DataFrame:
+    """The Parquet files of source table ``name`` that arrive in ``landing``, oldest first."""
+    return spark.readStream.schema(SOURCE_TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(landing)
 
-def upserting(updates: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """A sink that upserts the groups that each batch of a streaming aggregation changed.
 
-    The rows carry whole values rather than differences, so a batch that is replayed does no harm.
-    """
-    if not table.exists():
-        table.upsert(empty_table(table.spark, updates.schema))
-    return updates.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.upsert(batch))
+@contextmanager
+def narrowed(source: Source, lines: DataFrame) -> Iterator[Source]:
+    """``source`` with ``lines`` as its only order lines, and with only their orders and customers."""
+    with (
+        Keys(lines.select("order_id")) as orders,
+        ScratchTable(orders.pick(source["order_headers"], "order_id"), "batch_orders") as headers,
+        Keys(headers.select("customer_id")) as buyers,
+    ):
+        customers = buyers.pick(source["customers"], "customer_id")
+        yield replacing(source, order_details=lines, order_headers=headers, customers=customers)
+
+
+def upsert_batch(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
+    """Upsert a batch's rows as version ``batch_id + 1``, unless an earlier attempt at the batch did."""
+    if table.version() <= batch_id:
+        typed = [F.col(field.name).cast(field.dataType) for field in table.read().schema]
+        table.upsert(rows.select(typed), batch_id + 1)
+
+
+def add_batch(table: KeyedTable, amounts: DataFrame, batch_id: int) -> None:
+    """Add a batch's ``amounts`` to the sums in ``table`` exactly once, writing only the keys that they have."""
+    stored = table.read().join(amounts, table.key, "left_semi")
+    grouped = stored.unionByName(amounts.select(stored.columns)).groupBy(table.key)
+    upsert_batch(table, grouped.agg(*sums_of(stored.columns[len(table.key) :])), batch_id)

@@ -2,86 +2,100 @@
 
 from __future__ import annotations
 
+import hashlib
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart import model
-from salesmart.operators.columns import stack
-from salesmart.operators.joins import salted_join
+from salesmart.operators.keys import Keys
 from salesmart.operators.measures import PERFORMANCE, SUMS, labelled, measure, sums_of
-from salesmart.schemas import FACT
+from salesmart.plans.migration.publish import publish_views
+from salesmart.schemas import FACT, STAR_TABLES
 from salesmart.sources.keyed_table import KeyedTable
-from salesmart.sources.scratch import materialize
+from salesmart.sources.scratch import ScratchTable
 from salesmart.sources.staging import watch_csv
-from salesmart.sources.tables import replacing
-from salesmart.streaming.job import StreamJob, upserting
+from salesmart.sources.stored_fact import StoredFact
+from salesmart.sources.tables import Source
+from salesmart.sources.warehouse import Warehouse
+from salesmart.streaming.job import BATCH_BYTES, StreamJob, add_batch, narrowed, upsert_batch
 
 
 class FactAppend(StreamJob):
-    """Enrich arriving lines and append them to a fact table, exactly once.
+    """Enrich arriving lines and append them to the warehouse's fact, exactly once.
 
-    Spark's file sink logs the files of each finished batch and readers see only those, so a batch that is
-    run again after a stop adds nothing. A line whose order is unknown when it arrives is left out.
+    The fact is created if the warehouse has none. A line whose order is unknown when it arrives is left out; see
+    :class:`salesmart.streaming.late_lines.LateOrderLines` for a job that holds it back instead.
     """
 
     feed = "order_details"
 
-    def fact_rows(self, arriving: DataFrame) -> DataFrame:
-        """The arriving rows in the shape of the fact."""
-        return model.fact(replacing(self.source, order_details=arriving))
+    def __init__(self, spark: SparkSession, source: Source, folder: str, warehouse: Warehouse):
+        super().__init__(spark, source, folder)
+        self.fact = StoredFact(warehouse).created()
+        publish_views(warehouse, [table for table in STAR_TABLES if warehouse.has(table.name)])
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with narrowed(self.source, batch) as source:
+            self.append(model.fact(source), batch_id)
 
-    def writer(self, arriving: DataFrame) -> DataStreamWriter:
-        return self.fact_rows(arriving).writeStream.format("parquet").option("path", f"{self.folder}/fact")
+    def append(self, lines: DataFrame, batch_id: int) -> None:
+        """Append a batch's fact rows under a key that tells it from those of other jobs on the same fact."""
+        job = hashlib.sha256(self.folder.encode()).hexdigest()[:16]
+        self.fact.append(lines, f"stream_{job}_{batch_id}")
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(FACT.schema).parquet(f"{self.folder}/fact")
+        return self.fact.read().select(FACT.columns)
 
 
 class StagingIngest(FactAppend):
-    """Load each fact CSV file that arrives in a staging folder into a fact table, exactly once.
+    """Load each fact CSV file that arrives in a staging folder into the warehouse's fact, exactly once.
 
     Files must appear whole, as they do when they are moved into the folder. They need no static tables.
     """
 
-    def watch(self, landing: str, files_per_batch: int) -> DataFrame:
-        return watch_csv(self.spark, landing, FACT, files_per_batch)
+    def watch(self, landing: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        return watch_csv(self.spark, landing, FACT, batch_bytes)
 
-    def fact_rows(self, arriving: DataFrame) -> DataFrame:
-        return arriving
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.append(batch, batch_id)
 
 
 class CategoryPerformance(StreamJob):
     """Keep orders, quantity and revenue per category current, with orders counted exactly.
 
-    A stream cannot count distinct values directly. Instead the first line of each category and order adds one
-    to ``orders``; the pairs seen are state, spread over the cluster by order as well as by category.
+    The first line of each order and category adds one to ``orders``. The pairs seen are kept in a table, of which
+    a batch reads only its own orders.
     """
 
     feed = "order_details"
 
-    @property
+    @cached_property
     def table(self) -> KeyedTable:
         """The stored totals per category."""
-        return KeyedTable(self.spark, f"{self.folder}/categories", ["categoryname"])
-
-    def writer(self, arriving: DataFrame) -> DataStreamWriter:
-        catalog = labelled(model.product_dim(self.source), ["categoryname"]).select("productid", "categoryname")
-        known = model.order_lines(replacing(self.source, order_details=arriving))
-        lines = salted_join(known, materialize(catalog, "product_categories"), "productid", spread_by="orderid")
-        first_seen = lines.select("categoryname", "orderid").dropDuplicates()
-        amounts = stack([lines.select("categoryname", *SUMS), first_seen.withColumn("orders", F.lit(1))])
-        return upserting(amounts.groupBy("categoryname").agg(*sums_of(PERFORMANCE)), self.table)
+        amounts = ", ".join(f"{name} decimal(38,4)" for name in SUMS[1:])
+        return self.keyed_table("categories", f"categoryname string, orders bigint, quantity bigint, {amounts}")
+
+    @cached_property
+    def _seen(self) -> KeyedTable:
+        return self.keyed_table("seen", "orderid bigint, categoryname string", key_columns=2)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        pair = self._seen.key
+        with Keys(batch.select("order_id")) as orders, Keys(batch.select("product_id")) as products:
+            source = {
+                "order_details": batch,
+                "order_headers": orders.pick(self.source["order_headers"], "order_id"),
+                "products": products.pick(self.source["products"], "product_id"),
+                "categories": self.source["categories"],
+            }
+            lines = labelled(model.order_lines(source, "categoryname"), ["categoryname"])
+            earlier = self._seen.lookup(orders, version=batch_id).withColumn("orders", F.lit(0))
+            sums = lines.groupBy(pair).agg(*sums_of(SUMS)).join(earlier, pair, "left").fillna(1, ["orders"])
+            with ScratchTable(sums, "order_categories") as pairs:
+                upsert_batch(self._seen, pairs.where(F.col("orders") == 1).select(pair), batch_id)
+                add_batch(self.table, pairs, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().select("categoryname", *map(measure, PERFORMANCE))
-
-
-def run_stream_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the order lines into a fact table and return it read back."""
-    return FactAppend.replay(spark, source_dir)
-
-
-def run_stream_category_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the order lines into the category performance table."""
-    return CategoryPerformance.replay(spark, source_dir)

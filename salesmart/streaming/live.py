@@ -5,7 +5,6 @@ from __future__ import annotations
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.plans.incremental.summaries import KpiSummary, MaintainedSummary, StockSummary
 from salesmart.sources.tables import Source
@@ -24,8 +23,8 @@ class LiveSummary(StreamJob):
         super().__init__(spark, source, folder)
         self.summary = self.summary_type(spark, source, self.folder)
 
-    def writer(self, arriving: DataFrame) -> DataStreamWriter:
-        return arriving.writeStream.foreachBatch(lambda changes, _: self.summary.merge(changes))
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.summary.merge(batch)
 
     def read(self) -> DataFrame:
         return self.summary.read()
@@ -43,13 +42,3 @@ class LiveStock(LiveSummary):
 
     feed = "product_changes"
     summary_type = StockSummary
-
-
-def run_stream_kpi_cards(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the order feed into the six headline KPIs."""
-    return LiveKpis.replay(spark, source_dir)
-
-
-def run_stream_stock_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the product feed into the stock table per category."""
-    return LiveStock.replay(spark, source_dir)

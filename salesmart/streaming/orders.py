@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart import model
 from salesmart.functions.dates import later_by
 from salesmart.operators.changes import DELETE, INSERT, PRECEDENCE
+from salesmart.operators.columns import empty_table
+from salesmart.operators.keys import Keys
 from salesmart.operators.measures import measure
-from salesmart.schemas import ORDER_DATABASE
+from salesmart.schemas import ORDER_DATABASE, SOURCE_TABLES
 from salesmart.sources.keyed_table import KeyedTable
-from salesmart.sources.scratch import materialize
-from salesmart.streaming.job import StreamJob, upserting
+from salesmart.sources.scratch import ScratchTable
+from salesmart.streaming.job import StreamJob, add_batch
 
 _ORDER_VALUES = ORDER_DATABASE["order_headers"].names[1:]
 
@@ -28,16 +30,16 @@ class OrderState(StreamJob):
 
     feed = "order_changes"
 
-    @property
+    @cached_property
     def table(self) -> KeyedTable:
         """The stored state per order."""
-        return KeyedTable(self.spark, f"{self.folder}/orders", ["order_id"])
+        return self.keyed_table("orders", self.prepare(empty_table(self.spark, SOURCE_TABLES[self.feed])).schema)
 
-    def writer(self, arriving: DataFrame) -> DataStreamWriter:
+    def prepare(self, arriving: DataFrame) -> DataFrame:
         change = F.struct(*PRECEDENCE, (F.col("change_op") == DELETE).alias("deleted"), *_ORDER_VALUES)
         distinct = arriving.dropDuplicates(["change_id"])
         latest = distinct.groupBy("order_id").agg(F.max(change).alias("last"), F.count("*").alias("changes"))
-        states = latest.select(
+        return latest.select(
             "order_id",
             F.col("last.change_id").alias("last_change_id"),
             "last.changed_at",
@@ -45,7 +47,10 @@ class OrderState(StreamJob):
             *(F.when(~F.col("last.deleted"), F.col(f"last.{name}")).alias(name) for name in _ORDER_VALUES),
             "changes",
         )
-        return upserting(states, self.table)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """The rows carry whole values rather than differences, so a batch that comes again does no harm."""
+        self.table.upsert(batch)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -60,32 +65,31 @@ class HourlyIntake(StreamJob):
     feed = "order_changes"
     late_after = timedelta(hours=1)
 
-    @property
+    @cached_property
     def table(self) -> KeyedTable:
         """The stored totals per hour."""
-        return KeyedTable(self.spark, f"{self.folder}/hours", ["hour_start"])
-
-    def writer(self, arriving: DataFrame) -> DataStreamWriter:
-        # The static side of a join is computed for every batch, so the lines are summed once beforehand.
-        values = model.line_sums(self.source).select(F.col("orderid").alias("order_id"), "netrevenue")
-        entries = arriving.where(F.col("change_op") == INSERT).dropDuplicates(["change_id"])
-        valued = entries.join(materialize(values, "order_values"), "order_id", "left")
-        hours = valued.groupBy(F.window("changed_at", "1 hour")["start"].alias("hour_start")).agg(
-            F.count("*").alias("entries"),
-            F.count_if(F.col("received_at") > later_by("changed_at", self.late_after)).alias("late_entries"),
-            F.sum("netrevenue").alias("netrevenue"),
-        )
-        return upserting(hours, self.table)
+        amounts = "entries bigint, late_entries bigint, netrevenue decimal(38,4)"
+        return self.keyed_table("hours", f"hour_start timestamp, {amounts}")
+
+    @cached_property
+    def _order_values(self) -> KeyedTable:
+        values = KeyedTable(self.spark, f"{self.folder}/order_values", ["order_id"])
+        if not values.exists():
+            values.upsert(model.line_sums(self.source).select(F.col("orderid").alias("order_id"), "netrevenue"))
+        return values
+
+    def prepare(self, arriving: DataFrame) -> DataFrame:
+        return arriving.where(F.col("change_op") == INSERT).dropDuplicates(["change_id"])
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with ScratchTable(batch, "entries") as entries, Keys(entries.select("order_id")) as orders:
+            amounts = entries.join(self._order_values.lookup(orders), "order_id", "left").select(
+                F.window("changed_at", "1 hour")["start"].alias("hour_start"),
+                F.lit(1).alias("entries"),
+                (F.col("received_at") > later_by("changed_at", self.late_after)).cast("int").alias("late_entries"),
+                "netrevenue",
+            )
+            add_batch(self.table, amounts, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().withColumn("netrevenue", measure("netrevenue"))
-
-
-def run_stream_order_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the order feed into a table of each changed order's latest state."""
-    return OrderState.replay(spark, source_dir)
-
-
-def run_stream_hourly_order_intake(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the order feed into a table of entries and their net revenue per hour."""
-    return HourlyIntake.replay(spark, source_dir)

@@ -1,6 +1,6 @@
 """What the streaming jobs arrive at, restated in DuckDB SQL over the whole of each feed."""
 
-from salesmart.model_sql import KPIS, NET, PERFORMANCE, STAR_SCHEMA
+from salesmart.model_sql import KPIS, NET, PERFORMANCE, STAR_SCHEMA, lines_of
 
 APPENDED_FACT = STAR_SCHEMA + "FROM fact"
 CURRENT_KPIS = f"{STAR_SCHEMA} SELECT {KPIS} FROM changed_fact"
@@ -9,6 +9,18 @@ CATEGORY_PERFORMANCE = f"""{STAR_SCHEMA}
 SELECT categoryname, {PERFORMANCE} FROM analysis WHERE categoryname IS NOT NULL GROUP BY categoryname
 """
 
+APPENDED_AND_HELD_LINES = f"""{STAR_SCHEMA},
+arrivals AS (
+    FROM order_changes WHERE change_op <> 'D' AND order_id NOT IN (SELECT order_id FROM order_headers)
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at, change_id) = 1
+)
+SELECT *, 'known' AS status FROM fact
+UNION ALL SELECT * EXCLUDE (customer_id, employee_id, ship_via), 'arrived' FROM ({lines_of("arrivals")})
+UNION ALL BY NAME
+SELECT * EXCLUDE (grossrevenue, discountamount, netrevenue), 'held' AS status FROM priced
+WHERE orderid NOT IN (SELECT order_id FROM order_headers UNION SELECT order_id FROM arrivals)
+"""
+
 CURRENT_STOCK = f"""{STAR_SCHEMA}
 SELECT category_name AS categoryname, count(*) AS product_count,
        coalesce(sum(units_in_stock), 0)::BIGINT AS unitsinstock,

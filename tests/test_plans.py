@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from salesmart import model
 from salesmart.operators.filters import DEFAULT_SELECTION
-from salesmart.operators.joins import join_grouped, salted_join
+from salesmart.operators.joins import join_grouped
+from salesmart.operators.keys import Keys
 from salesmart.operators.measures import summarize
-from salesmart.operators.parallelism import spread_if_compact
 from salesmart.plans.analysis import customers, products, shipping, trends
 from salesmart.plans.dashboard import cards, charts, drill, presets, rollups
 from salesmart.plans.migration.publish import publish_to_scratch
 from salesmart.plans.quality import anomalies, audit, profile, verify
 from salesmart.schemas import ANALYSIS_VIEW, FACT, PRODUCT_DIM
 from salesmart.sources.tables import ParquetSource, replacing
+from salesmart.streaming.job import narrowed
 
 
 @pytest.fixture(autouse=True)
@@ -122,18 +123,29 @@ def test_a_dominant_key_is_split_when_rows_join_their_own_totals(spark, kilobyte
     assert splits_a_partition(join_grouped(rows, totals, ["key"]))
 
 
-def test_a_salted_join_spreads_one_key_and_keeps_every_row(spark, many_partitions):
-    joined = salted_join(spark.range(1000).withColumn("key", F.lit(7)), spark.range(9).toDF("key"), "key", "id")
-    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(per_task) == 1000 and max(per_task) < 400
-
-
 def test_finding_heavy_keys_shuffles_only_the_candidates(spark, mixed_dir):
     plan = plan_of(profile.run_approx_heavy_keys(spark, mixed_dir))
     assert set(re.findall(r"hashpartitioning\((\w+)", plan)) == {"candidate"}
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan)
 
 
-def test_only_compact_inputs_get_an_extra_shuffle(spark):
-    tiny, compact, large = (spark.range(count) for count in (10, 300_000, 10**9))
-    assert [spread_if_compact(rows, "id") is rows for rows in (tiny, compact, large)] == [True, False, True]
+def test_the_plan_does_not_depend_on_the_size_of_the_data(spark, data_root):
+    reports = (charts.run_category_performance(spark, str(data_root / scale)) for scale in ("sf0.01", "sf0.1"))
+    assert len({re.sub(r"\d+", "", rows._jdf.queryExecution().optimizedPlan().toString()) for rows in reports}) == 1
+
+
+def test_the_view_joins_products_only_for_a_report_that_shows_them(spark, mixed_dir):
+    view = publish_to_scratch(spark, mixed_dir, FACT, PRODUCT_DIM).read(ANALYSIS_VIEW)
+    assert "Join" not in plan_of(summarize(DEFAULT_SELECTION.apply(view), ["country"]))
+    assert "Join" in plan_of(summarize(view, ["categoryname"]))
+
+
+def test_a_batch_picks_its_rows_by_range_and_without_a_shuffle(spark, mixed_dir):
+    source = ParquetSource(spark, mixed_dir)
+    batch = source["order_details"].where("order_id % 100 = 0")
+    with Keys(batch.select("order_id")) as named:
+        plan = plan_of(named.pick(source["order_headers"], "order_id"))
+    assert "hashpartitioning" not in plan and "GreaterThanOrEqual(order_id," in plan
+    with narrowed(source, batch) as tables:
+        assert "order_headers" not in tables_read(model.fact(tables))
+        assert "hashpartitioning" not in plan_of(tables["customers"])

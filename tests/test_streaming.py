@@ -1,18 +1,23 @@
 """Streaming jobs that are stopped after every delivery, and lose the record of their last batch."""
 
 import csv
+import os
 
 import pyarrow.parquet as pq
 import pytest
 
 from salesmart.plans.incremental.summaries import StockSummary
-from salesmart.schemas import FACT
+from salesmart.plans.migration.publish import publish
+from salesmart.schemas import ANALYSIS_VIEW, FACT, PRODUCT_DIM
 from salesmart.session import SKEW_SETTINGS
+from salesmart.sources.tables import ParquetSource
+from salesmart.streaming import sql
 from salesmart.streaming.alerts import ShippingAlerts
+from salesmart.streaming.late_lines import LateOrderLines
 from salesmart.streaming.lines import CategoryPerformance, FactAppend, StagingIngest
 from salesmart.streaming.live import LiveKpis, LiveStock
 from salesmart.streaming.orders import HourlyIntake, OrderState
-from tests.compare import rows_of
+from tests.compare import assert_matches_sql, rows_of
 from tests.handmade import arrow_table, change, source_of
 
 LINE = (1, 1, "10.00", 2, "0.50")
@@ -40,24 +45,77 @@ def forget_last_batch(state):
 
 
 @pytest.fixture
-def deliver(spark, source, tmp_path):
-    """A function that lands one file, runs a new instance of the job, and returns its result."""
-    landing, state = tmp_path / "landing", tmp_path / "state"
-    landing.mkdir()
+def landing(tmp_path):
+    for feed in ("order_details", "order_changes", "product_changes"):
+        (tmp_path / "landing" / feed).mkdir(parents=True)
+    return tmp_path / "landing"
 
-    def run(job_type, *rows):
+
+@pytest.fixture
+def resume(spark, warehouse, landing, tmp_path):
+    """A function that runs a new instance of a job over what has landed, a file per batch, and returns its result."""
+    state = tmp_path / "state"
+
+    def run(job_type, static_tables):
         if state.exists():
             forget_last_batch(state)
-        pq.write_table(arrow_table(job_type.feed, rows), landing / f"{len(list(landing.iterdir()))}.parquet")
-        job = job_type(spark, source, state)
-        return job.catch_up(job.watch(str(landing), 1))
+        job = job_type(spark, static_tables, state, *[warehouse] * issubclass(job_type, FactAppend))
+        return job.catch_up(job.watch(str(landing if job_type is LateOrderLines else landing / job_type.feed), 1))
+
+    return run
+
+
+@pytest.fixture
+def deliver(source, landing, resume):
+    """A function that lands one file and resumes the job."""
+
+    def run(job_type, *rows, feed=None):
+        folder = landing / (feed or job_type.feed)
+        pq.write_table(arrow_table(folder.name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+        return resume(job_type, source)
 
     return run
 
 
-def test_appended_lines_are_neither_lost_nor_doubled(deliver):
+@pytest.mark.parametrize(
+    "job_type, statement",
+    [
+        (FactAppend, sql.APPENDED_FACT),
+        (LateOrderLines, sql.APPENDED_AND_HELD_LINES),
+        (CategoryPerformance, sql.CATEGORY_PERFORMANCE),
+        (OrderState, sql.ORDER_STATES),
+        (HourlyIntake, sql.HOURLY_INTAKE),
+        (ShippingAlerts, sql.SHIPPING_STATUS),
+        (LiveKpis, sql.CURRENT_KPIS),
+        (LiveStock, sql.CURRENT_STOCK),
+    ],
+    ids=lambda given: getattr(given, "__name__", ""),
+)
+def test_a_job_arrives_at_the_batch_result(spark, mixed_dir, landing, resume, job_type, statement):
+    for folder in landing.iterdir():
+        order = ["product_id"] if folder.name == "order_details" else ["received_at", "change_id"]
+        rows = pq.read_table(f"{mixed_dir}/{folder.name}.parquet").sort_by([(name, "ascending") for name in order])
+        for second, half in enumerate([rows[: len(rows) // 2], rows[len(rows) // 2 :]], start=1):
+            pq.write_table(half, folder / f"{second}.parquet")
+            os.utime(folder / f"{second}.parquet", (second, second))
+    assert_matches_sql(resume(job_type, ParquetSource(spark, mixed_dir)), statement, mixed_dir)
+
+
+def test_appended_lines_show_in_the_analysis_view_exactly_once(deliver, source, warehouse):
+    publish(source, warehouse, [PRODUCT_DIM])
     assert deliver(FactAppend, LINE, (9, 1)).count() == 1
     assert deliver(FactAppend, LINE, LINE).count() == 3
+    assert rows_of(warehouse.read(ANALYSIS_VIEW).select("productname", "ordermonth")) == [("Salt", 199807)] * 3
+
+
+def test_held_lines_are_appended_once_when_only_their_order_arrives(deliver):
+    def statuses(*rows, feed=None):
+        return rows_of(deliver(LateOrderLines, *rows, feed=feed).select("orderid", "daystoship", "status"))
+
+    assert statuses(LINE, (2, 1), (2, 1)) == [(1, None, "known"), *[(2, None, "held")] * 2]
+    changes = [change(1, "D", 1, 2), change(2, "U", 2, 2, *SHIPPED), change(3, "I", 3, 2), change(4, "D", 3, 1)]
+    assert statuses(*changes, feed="order_changes") == [(1, None, "known"), *[(2, 4, "arrived")] * 2]
+    assert statuses((2, 2), (3, 1)) == [(1, None, "known"), *[(2, 4, "arrived")] * 3, (3, None, "held")]
 
 
 def test_an_order_counts_once_when_its_lines_arrive_apart(deliver):
@@ -111,30 +169,16 @@ def test_a_product_counts_only_in_its_final_category(deliver):
     assert rows_of(deliver(LiveStock, moved, change(2, "D", 1, 2), change(3, "D", 9, 1))) == [("Pantry", 1, -3, 0, 1)]
 
 
-def test_each_staged_file_is_loaded_once(spark, tmp_path):
-    landing, state = tmp_path / "landing", tmp_path / "state"
-    landing.mkdir()
-    for order in (1, 2):
-        with (landing / f"{order}.csv").open("w", newline="") as file:
+def test_each_staged_file_is_loaded_once(landing, resume):
+    for order, ending in [(1, "\n"), (2, "\r\n")]:
+        with (landing / "order_details" / f"{order}.csv").open("w", newline="") as file:
             record = {"orderid": order, "country": 'two\n"lines"', "daystoship": "12.0"}
-            csv.writer(file, lineterminator="\n").writerows([FACT.headers, map(record.get, FACT.columns)])
-        job = StagingIngest(spark, {}, state)
-        loaded = job.catch_up(job.watch(str(landing), 10))
-        forget_last_batch(state)
+            csv.writer(file, lineterminator=ending).writerows([FACT.headers, map(record.get, FACT.columns)])
+        loaded = resume(StagingIngest, {})
     assert rows_of(loaded.select(*record)) == [(1, 'two\n"lines"', 12), (2, 'two\n"lines"', 12)]
 
 
-def test_a_history_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
-    history = tmp_path / "order_changes.parquet"
-    history.mkdir()
-    for day in range(1, 7):
-        pq.write_table(arrow_table("order_changes", [change(day, "U", day, 1)]), history / f"{day}.parquet")
-    assert rows_of(OrderState.replay(spark, str(tmp_path)).select("last_change_id", "changes")) == [(6, 6)]
-
-
 @pytest.mark.parametrize("job_type", [FactAppend, OrderState, ShippingAlerts])
-def test_a_job_that_has_seen_nothing_has_an_empty_result(spark, source, tmp_path, job_type):
-    (tmp_path / "landing").mkdir()
-    job = job_type(spark, source, tmp_path / "state")
-    assert job.catch_up(job.watch(str(tmp_path / "landing"), 1)).count() == 0
+def test_a_job_that_has_seen_nothing_has_an_empty_result(spark, source, resume, job_type):
+    assert resume(job_type, source).count() == 0
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
