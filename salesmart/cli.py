@@ -5,16 +5,16 @@ from __future__ import annotations
 import logging
 import pkgutil
 import sys
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import SUPPRESS, ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
 from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart import model, plans, streaming
+from salesmart import model, plans
 from salesmart.operators.filters import SLICER_COLUMNS, Selection
 from salesmart.operators.measures import KPIS
 from salesmart.operators.reconcile import Figure
@@ -22,32 +22,39 @@ from salesmart.plans.analysis.calendars import publish_date_dimension
 from salesmart.plans.analysis.estimates import publish_reach_sketches, publish_sample
 from salesmart.plans.dashboard.cube import publish_cube
 from salesmart.plans.dashboard.pages import PAGES
+from salesmart.plans.dashboard.single import CHARTS, chart
 from salesmart.plans.dashboard.slicers import sidebar
+from salesmart.plans.incremental.catch_up import catch_up
+from salesmart.plans.incremental.compaction import TARGET_FILE_BYTES, compact_fact
 from salesmart.plans.incremental.fact import backfill_range, refresh_fact
 from salesmart.plans.incremental.history import publish_history
 from salesmart.plans.incremental.merge import OrderCopy, ProductDimCopy
 from salesmart.plans.incremental.summaries import MonthlySummary
 from salesmart.plans.learning.segments import publish_segments
-from salesmart.plans.migration.archive import load_archive
+from salesmart.plans.migration.archive import add_archive_to_fact, load_archive
 from salesmart.plans.migration.extract import extract
 from salesmart.plans.migration.load import load
 from salesmart.plans.migration.publish import publish
 from salesmart.plans.migration.refresh import ReconciliationError, Refresh
-from salesmart.plans.quality.profile import profile_columns, profile_tables, source_tables
+from salesmart.plans.quality.preflight import preflight
+from salesmart.plans.quality.profile import profile_columns, profile_tables
 from salesmart.plans.quality.validated_load import load_validated
 from salesmart.plans.quality.verify import PUBLISHED_FIGURES, PUBLISHED_WINDOW, verify_kpis
 from salesmart.session import build_session
 from salesmart.sources.jdbc import JdbcSource
+from salesmart.sources.scratch import materialize
 from salesmart.sources.staging import Staging
-from salesmart.sources.tables import ParquetSource, Source, SourceError
+from salesmart.sources.tables import ParquetSource, SourceError
 from salesmart.sources.warehouse import Warehouse, base_tables
-from salesmart.streaming import alerts, lines, live, orders
+from salesmart.streaming import alerts, late_lines, lines, live, orders
+from salesmart.streaming.job import BATCH_BYTES
 
 log = logging.getLogger(__name__)
 
 TABLE_BUILDERS = {
     "validated-fact": load_validated,
     "archive": load_archive,
+    "archive-into-fact": add_archive_to_fact,
     "calendars": publish_date_dimension,
     "slicer-cube": publish_cube,
     "reach-sketches": publish_reach_sketches,
@@ -60,6 +67,7 @@ MERGE_TARGETS = {"orders": OrderCopy, "product-dim": ProductDimCopy, "monthly-su
 
 STREAM_JOBS = {
     "fact-append": lines.FactAppend,
+    "late-order-lines": late_lines.LateOrderLines,
     "staging-ingest": lines.StagingIngest,
     "category-performance": lines.CategoryPerformance,
     "order-state": orders.OrderState,
@@ -76,23 +84,36 @@ class _NoSource(dict):
 
 
 def ready_made_runs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every ``run_<name>`` function of the batch and streaming packages, by name."""
+    """Every ``run_<name>`` function of the batch jobs and reports, by name."""
     runs = {}
-    for package in (plans, streaming):
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            members = vars(import_module(found.name))
-            runs.update({name.removeprefix("run_"): run for name, run in members.items() if name.startswith("run_")})
+    for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
+        members = vars(import_module(found.name))
+        runs.update({name.removeprefix("run_"): run for name, run in members.items() if name.startswith("run_")})
     return dict(sorted(runs.items()))
 
 
-def _order_database(spark: SparkSession, args: Namespace) -> Source:
+def _folder(spark: SparkSession, args: Namespace) -> ParquetSource:
+    return ParquetSource(spark, args.source, strict=True)
+
+
+def _order_database(spark: SparkSession, args: Namespace) -> ParquetSource | JdbcSource:
     if not args.source.startswith("jdbc:"):
-        return ParquetSource(spark, args.source).checked()
+        return _folder(spark, args)
     entries = args.jdbc_properties.read_text().splitlines() if args.jdbc_properties else []
     properties = dict(entry.split("=", 1) for entry in entries if "=" in entry and not entry.startswith("#"))
     return JdbcSource(spark, args.source, properties, args.connections)
 
 
+def _found_tables(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
+    if tables := _order_database(spark, args).base_tables():
+        return tables
+    raise SourceError("the source holds no table")
+
+
+def _selection(args: Namespace) -> Selection:
+    return Selection.from_choices(**{name: getattr(args, name) for name in [*SLICER_COLUMNS, "start", "end"]})
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.namespace, args.location)
 
@@ -104,9 +125,15 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the source's tables and columns with their types, rows and nulls."""
-    if args.source.startswith("jdbc:"):
-        return profile_columns(_order_database(spark, args).base_tables())
-    return profile_columns(source_tables(ParquetSource(spark, args.source)))
+    return profile_columns(_found_tables(spark, args))
+
+
+def _preflight(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare the source's tables with the declared schemas; fail if a migration would lose anything."""
+    report = materialize(preflight(spark, _found_tables(spark, args)), "preflight")
+    if blocking := report.where("blocking").collect():
+        raise SourceError("; ".join(f"{row.table_name}.{row.column_name}: {row.status}" for row in blocking))
+    return report
 
 
 def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -131,8 +158,8 @@ def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _build(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Build one of the further warehouse tables from the source, replacing an earlier one."""
-    return TABLE_BUILDERS[args.name](ParquetSource(spark, args.source), _warehouse(spark, args))
+    """Build one of the further warehouse tables from the source, or add the archive to the fact."""
+    return TABLE_BUILDERS[args.name](_folder(spark, args), _warehouse(spark, args))
 
 
 def _verify(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -148,33 +175,52 @@ def _sidebar(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _page(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compute a dashboard page. 'All', or half a date range, does not filter."""
-    selection = Selection.from_choices(**{name: getattr(args, name) for name in [*SLICER_COLUMNS, "start", "end"]})
-    return PAGES[args.name](_warehouse(spark, args), selection).orderBy("panel", "position")
+    return PAGES[args.name](_warehouse(spark, args), _selection(args)).orderBy("panel", "position")
+
+
+def _chart(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compute one dashboard chart. 'All', or half a date range, does not filter."""
+    return chart(_warehouse(spark, args), args.name, _selection(args))
 
 
 def _apply_changes(spark: SparkSession, args: Namespace) -> None:
     """Bring the stored fact up to date with the order feed."""
-    log.info("months rewritten: %s", refresh_fact(ParquetSource(spark, args.source), _warehouse(spark, args)))
+    log.info("orders rebuilt: %s", refresh_fact(_folder(spark, args), _warehouse(spark, args)))
+
+
+def _catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Bring the fact and the product dimension to one cut-off of both change feeds."""
+    catch_up(_folder(spark, args), _warehouse(spark, args), args.cut_off)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fold pending patches into the stored fact and merge its small files."""
+    return compact_fact(_warehouse(spark, args), args.target_bytes)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Reload one range of order dates in the stored fact."""
-    source = ParquetSource(spark, args.source)
+    source = _folder(spark, args)
     corrected = model.after_order_changes(source) if args.with_changes else source
     log.info("months rewritten: %s", backfill_range(corrected, _warehouse(spark, args), args.start, args.end))
 
 
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge one batch of changes into a maintained table."""
-    target = MERGE_TARGETS[args.name](spark, ParquetSource(spark, args.source), args.state)
+    target = MERGE_TARGETS[args.name](spark, _folder(spark, args), args.state)
     target.merge(spark.read.parquet(args.changes))
     return target.read()
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Start or resume a streaming job on the files arriving in a folder."""
-    job = STREAM_JOBS[args.name](spark, ParquetSource(spark, args.source) if args.source else _NoSource(), args.state)
-    job.start(job.watch(args.landing, args.files_per_batch), args.every).awaitTermination()
+    job_type = STREAM_JOBS[args.name]
+    appends = issubclass(job_type, lines.FactAppend)
+    if appends and "namespace" not in args:
+        raise SourceError("this job appends to a warehouse; name it with --namespace")
+    source = _folder(spark, args) if args.source else _NoSource()
+    job = job_type(spark, source, args.state, *([_warehouse(spark, args)] if appends else []))
+    job.start(job.watch(args.landing, args.batch_bytes), args.every).awaitTermination()
     return job.read()
 
 
@@ -215,6 +261,7 @@ def build_parser() -> ArgumentParser:
 
     command(_run, folder, output).add_argument("name", choices=ready_made_runs(), metavar="name")
     command(_profile, database, output)
+    command(_preflight, database, output)
     command(_extract, database, staging, output)
     command(_load, staging, warehouse, output)
     command(_refresh, database, staging, warehouse, output)
@@ -222,18 +269,21 @@ def build_parser() -> ArgumentParser:
     command(_build, folder, warehouse, output).add_argument("name", choices=TABLE_BUILDERS)
     command(_sidebar, warehouse, output)
     command(_apply_changes, folder, warehouse)
+    command(_catch_up, folder, warehouse).add_argument("--cut-off", type=datetime.fromisoformat, required=True)
+    command(_compact, warehouse, output).add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
 
     verify = command(_verify, warehouse, output)
     verify.add_argument("--start", type=date.fromisoformat, default=PUBLISHED_WINDOW.start)
     verify.add_argument("--end", type=date.fromisoformat, default=PUBLISHED_WINDOW.end)
     verify.add_argument("--expect", type=_figure, action="append", metavar="METRIC=VALUE[:ALLOWED]")
 
-    page = command(_page, warehouse, output)
-    page.add_argument("name", choices=PAGES)
-    for slicer in SLICER_COLUMNS:
-        page.add_argument(f"--{slicer}")
-    page.add_argument("--start", type=date.fromisoformat)
-    page.add_argument("--end", type=date.fromisoformat)
+    for handler, names in [(_page, PAGES), (_chart, CHARTS)]:
+        shown = command(handler, warehouse, output)
+        shown.add_argument("name", choices=names)
+        for slicer in SLICER_COLUMNS:
+            shown.add_argument(f"--{slicer}")
+        shown.add_argument("--start", type=date.fromisoformat)
+        shown.add_argument("--end", type=date.fromisoformat)
 
     backfill = command(_backfill, folder, warehouse)
     backfill.add_argument("--start", type=date.fromisoformat, required=True)
@@ -248,7 +298,9 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("name", choices=STREAM_JOBS)
     stream.add_argument("--landing", required=True, help="folder in which the files arrive")
     stream.add_argument("--source", help="folder with the static tables, for the jobs that look any up")
-    stream.add_argument("--files-per-batch", type=int, default=1000)
+    stream.add_argument("--namespace", default=SUPPRESS, help="the warehouse, for the jobs that append to its fact")
+    stream.add_argument("--location", help="folder for the namespace, if it has to be created")
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="size of the files that a batch takes")
     stream.add_argument("--every", help="keep running, with a batch this often, such as '1 minute'")
     return parser
 

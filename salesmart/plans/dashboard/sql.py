@@ -163,6 +163,18 @@ PRESET_KPIS = f"""{_MATCHES}
 SELECT preset_id, {KPIS} FROM filter_presets LEFT JOIN matched USING (preset_id) GROUP BY preset_id
 """
 
+PRESET_CHARTS = _MATCHES + " UNION ALL ".join(
+    f"""SELECT preset_id, '{chart}' AS chart, {label} AS label, {sublabel}::VARCHAR AS sublabel, {value} AS value
+        FROM matched WHERE label IS NOT NULL AND (sublabel IS NOT NULL OR chart <> 'geo') GROUP BY 1, 2, 3, 4"""
+    for chart, label, sublabel, value in [
+        ("geo", "country", "city", "coalesce(sum(netrevenue), 0)::DOUBLE"),
+        ("category", "categoryname", "NULL", "coalesce(sum(netrevenue), 0)::DOUBLE"),
+        ("title", "title", "NULL", "coalesce(sum(netrevenue), 0)::DOUBLE"),
+        ("per_order", "employeename", "NULL", "coalesce(sum(netrevenue), 0)::DOUBLE / count(DISTINCT orderid)"),
+        ("shipper", "shippingcompany", "NULL", "avg(daystoship)"),
+    ]
+)
+
 PRESET_TRENDS = f"""{_MATCHES}
 SELECT preset_id, {MONTH} AS month, {ORDERS}, {GROSS} FROM matched WHERE orderdate IS NOT NULL GROUP BY 1, 2
 """

@@ -1,9 +1,10 @@
 """The command line, from the arguments to the printed or saved result."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from salesmart.cli import main, ready_made_runs
-from tests.handmade import change, write_source
+from tests.handmade import arrow_table, change, write_source
 from tests.statements import STATEMENTS
 
 
@@ -46,6 +47,9 @@ def test_from_refresh_to_dashboard(source, tmp_path, printed):
     assert "|top|1|Kim|1|" in printed(f"page employee {warehouse} --title All --start 1999-01-01")
     printed(f"apply-changes --source {source} {warehouse}")
     assert "|orders|2.0|2.0|0.0|true|" in printed(f"verify {warehouse} --expect orders=2")
+    assert "|Kim|1.0|1|" in printed(f"chart per_order {warehouse} --title Seller --start 1997-02-01 --end 1997-03-01")
+    printed(f"catch-up --source {source} {warehouse} --cut-off 1998-08-01")
+    assert "|199702|1|1|" in printed(f"compact {warehouse}")
     printed(f"backfill --source {source} {warehouse} --start 1997-02-01 --end 1997-02-28")
     assert "|date|2|1997-01-01|" in printed(f"sidebar {warehouse}")
     assert "|Seller|1997-01|1|2|1200.0|" in printed(f"build slicer-cube --source {source} {warehouse}")
@@ -58,6 +62,13 @@ def test_a_feed_is_merged_or_streamed(spark, source, tmp_path, printed):
     assert "|waiting|" in printed(f"stream shipping-alerts --landing {tmp_path}/feed --state {tmp_path}/alerts")
 
 
+def test_a_preflight_fails_when_a_column_is_missing(source, printed, capsys):
+    assert "|ok|" in printed(f"preflight --source {source}")
+    pq.write_table(arrow_table("shippers", []).drop_columns("company_name"), f"{source}/shippers.parquet")
+    assert main(["preflight", "--source", source]) == 1
+    assert "shippers.company_name: missing_column" in capsys.readouterr().err
+
+
 def test_a_broken_source_gives_a_message_and_a_failing_status(spark, tmp_path, capsys):
     assert main(["extract", "--source", str(tmp_path), "--staging", str(tmp_path / "staging")]) == 1
     assert "order_details is missing" in capsys.readouterr().err
