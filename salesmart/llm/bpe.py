@@ -106,15 +106,29 @@ def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     labels = pa.array(tokenizer.automaton.labels, pa.binary())
 
     def decode(listed: pa.ListScalar) -> str:
-        if not listed.is_valid:
-            return ""
-        ids = listed.values.drop_null().to_numpy()
-        _, _, spelled = labels.take(ids[(ids >= 0) & (ids < len(labels))]).buffers()
-        return str(spelled, "utf-8", "replace")
+        return _spelled(labels, listed.values.drop_null().to_numpy()) if listed.is_valid else ""
 
     return encoded.withColumn("decoded", per_value(decode, T.StringType(), F.col("token_ids")))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """:func:`encode_documents`, then :func:`decode_documents`, in one Python worker per task instead of two."""
+    labels = pa.array(tokenizer.automaton.labels, pa.binary())
+
+    def round_trip(data: bytes) -> tuple[np.ndarray, str]:
+        ids = tokenizer.encode(data.decode(errors="replace"))
+        return ids, _spelled(labels, ids)
+
+    returns = T.StructType().add("token_ids", T.ArrayType(T.IntegerType())).add("decoded", T.StringType())
+    both = docs.withColumn("token_ids", per_text(round_trip, returns))
+    return both.withColumns({name: F.col("token_ids")[name] for name in returns.names})
+
+
+def _spelled(labels: pa.Array, ids: np.ndarray) -> str:
+    _, _, spelled = labels.take(ids[(ids >= 0) & (ids < len(labels))]).buffers()
+    return str(spelled, "utf-8", "replace")
+
+
 def _require_plain_byte_level(described: dict) -> None:
     model, splitter = described["model"], described["pre_tokenizer"] or {}
     options = [

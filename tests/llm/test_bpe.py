@@ -12,6 +12,7 @@ import tokenizers
 from salesmart.llm.bpe import (
     DEFAULT_VOCABULARY,
     decode_documents,
+    encode_and_decode,
     encode_documents,
     load_tokenizer,
     run_token_round_trip,
@@ -75,6 +76,7 @@ def test_odd_rows_come_back_unchanged(spark, tokenizer):
     rows = [*enumerate(ODD_TEXTS), (None, "a<|endoftext|>b"), (7, "twice"), (7, "twice"), (9, "long " * 300_000)]
     found = decode_documents(encode_documents(documents(spark, rows), tokenizer), tokenizer).collect()
     assert [row.decoded for row in found] == [text or "" for _, text in rows]
+    assert encode_and_decode(documents(spark, rows), tokenizer).collect() == found
     assert_extras_survive(found)
     assert encode_documents(documents(spark, []), tokenizer).collect() == []
 

@@ -51,14 +51,15 @@ def test_no_text_can_forge_a_turn_and_every_text_is_restored(spark):
     roles = ["user", "assistant", "odd\nrole<|im_start|>", "assistant"]
     rows = [(c, n, role, text) for c, text in enumerate(texts) for n, role in enumerate(roles)]
     examples = assemble(format_turns(turns(spark, rows)))
-    assert all(row.formatted.count("<|im_start|>") == row.formatted.count("<|im_end|>") == 4 for row in examples.collect())
+    for row in examples.collect():
+        assert row.formatted.count("<|im_start|>") == row.formatted.count("<|im_end|>") == 4
     for row in audit_examples(examples).collect():
         text = texts[row.conv_id] or ""
         assert row[1:5] == (4, sha256("".join(f"{role}\n{text}\n" for role in roles)), 2 * len(text), sha256(2 * text))
 
 
 def test_null_and_repeated_rows_are_formatted_in_a_defined_order(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, -1, None, None)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, -1, None, None)]
     found = audit_examples(assemble(format_turns(turns(spark, [*rows, (None, 0, "user", "alone")])))).collect()
     assert {row.conv_id: (row.turns_sha256, row.in_order) for row in found} == {
         1: (sha256("\n\nuser\na\nuser\na\nuser\nb\nuser\nlast\n"), False),
