@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.bpe import decode_documents, encode_documents, load_tokenizer
+from salesmart.llm.bpe import encode_and_decode, load_tokenizer
 from salesmart.llm.corpus import read_table, without_additions
 from salesmart.llm.line_dedup import dedup_lines
 from salesmart.llm.mixing import mix_sources, repetition_rates
@@ -42,11 +42,10 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, and ``lossless``: whether the ids decode to the text. Null is empty."""
-    tokenizer = load_tokenizer()
 
     def round_trip(rows: DataFrame) -> DataFrame:
         lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
-        decoded = decode_documents(encode_documents(rows, tokenizer), tokenizer)
+        decoded = encode_and_decode(rows, load_tokenizer())
         return decoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "lossless": lossless})
 
     return without_additions(docs, ["decoded"], round_trip)
@@ -65,8 +64,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all :data:`STAGES` to the documents in ``sf_dir``."""
     docs, stored = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        superseded, stored = stored, ScratchTable(stage(spark, docs, sf_dir), name)
+        stored = ScratchTable(stage(spark, docs, sf_dir), name, supersedes=stored)
         docs = stored.rows
-        if superseded:
-            superseded.drop()
     return docs
