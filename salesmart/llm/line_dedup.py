@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm import shingles_numpy, shingles_sql
 from salesmart.llm.corpus import document_key, let, read_table, spare_name
-from salesmart.llm.minhash import LineMatching, band_buckets, shared_buckets, similar_components
+from salesmart.llm.minhash import LineMatching, ShingleSteps, shared_buckets, similar_components
 from salesmart.operators.joins import join_grouped
 from salesmart.sources.scratch import ScratchTable, materialize
 
 _WHITE_SPACE = " \t\n\v\f\r"
 
 
-def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching(), keep_emptied: bool = True) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, matching: LineMatching = LineMatching(), keep_emptied: bool = True, use_numpy: bool = False
+) -> DataFrame:
     """``docs`` with only the first line of each component of matching lines, and the count of ``lines_removed``.
 
     Lines end at line feeds. They are linked if they are equal or ``matching`` finds them similar, and a chain of
@@ -23,9 +26,12 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching(), keep_e
     Blank lines always stay, and null and empty texts are returned as they are. Lines of any length are compared
     whole. Rows equal in id and text are one document and get the same result. A document that loses all its
     content is dropped unless ``keep_emptied``. No documents give no rows.
+
+    By default only built-in functions run. With ``use_numpy``, shingles are hashed in Python, which is cheaper.
     """
     key, surplus = spare_name(docs, "document"), spare_name(docs, "surplus")
-    marked = docs.withColumn(key, document_key()).join(_surplus_lines(docs, matching).toDF(key, surplus), key, "left")
+    losses = _surplus_lines(docs, matching, shingles_numpy if use_numpy else shingles_sql)
+    marked = docs.withColumn(key, document_key()).join(losses.toDF(key, surplus), key, "left")
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), surplus)
@@ -57,16 +63,16 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _surplus_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
+def _surplus_lines(docs: DataFrame, matching: LineMatching, steps: ShingleSteps) -> DataFrame:
     """The key of each document that loses lines, with their numbers."""
     lines = _lines(docs)
     with (
-        ScratchTable(band_buckets(lines, matching), "line_bands") as banded,
+        ScratchTable(steps.band_buckets(lines, matching), "line_bands") as banded,
         ScratchTable(shared_buckets(banded), "line_buckets") as members,
         ScratchTable(_suspects(lines, banded, members), "suspect_lines") as suspects,
         ScratchTable(suspects.drop("place").dropna().dropDuplicates(["node"]), "line_texts") as texts,
     ):
-        roots = similar_components(members, texts.drop("check"), matching)
+        roots = similar_components(members, texts.drop("check"), matching, steps)
         rooted = texts.join(roots, "node", "left").select("node", "check", F.coalesce("root", "node").alias("root"))
         own_check = F.when(F.col("root").isNull(), F.col("check"))
         component = F.struct(F.coalesce("root", "node").alias("root"), own_check.alias("check"))
@@ -87,4 +93,4 @@ def _suspects(lines: DataFrame, banded: DataFrame, members: DataFrame) -> DataFr
 
 def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier line of the corpus equals or closely resembles."""
-    return dedup_lines(read_table(spark, folder, "documents"))
+    return dedup_lines(read_table(spark, folder, "documents"), use_numpy=True)

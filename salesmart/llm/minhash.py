@@ -13,9 +13,10 @@ Both filters of step 2 are exact: they never rule out a pair that verification w
 
 from __future__ import annotations
 
-import random
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,8 +26,7 @@ from salesmart.operators.components import connected_components
 from salesmart.operators.joins import join_grouped
 from salesmart.sources.scratch import ScratchTable
 
-_SHINGLES_PER_ROW = 16
-_SKETCH = [f"bits_{word}" for word in range(16)]
+SKETCH = [f"bits_{word}" for word in range(16)]
 
 
 @dataclass(frozen=True)
@@ -52,53 +52,41 @@ class LineMatching:
         return common.cast("long") * ratio.denominator >= union.cast("long") * ratio.numerator
 
 
-def band_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """For each ``node`` among rows of ``node`` and ``line``: its number of ``copies`` and its ``buckets``."""
-    # Two bytes per character make a shingle a slice at a known offset; UTF-8 would have to be walked to find it.
-    coded = lines.select("node", F.coalesce(F.encode("line", "UTF-16BE"), F.lit(b"")).alias("units"))
-    width = 2 * matching.shingle
-    last = f"greatest(length(units) - {width - 1}, 1)"
-    blocks = coded.selectExpr("*", f"explode(sequence(1, {last}, {2 * _SHINGLES_PER_ROW})) AS offset")
-    # A row carries several shingles, because updating the running minima costs far more than comparing numbers.
-    hashes = {
-        f"hash_{step}": F.expr(f"hash(crc32(substring(units, least(offset + {2 * step}, {last}), {width})))")
-        for step in range(_SHINGLES_PER_ROW)
-    }
-    masks = random.Random(matching.seed)
+class ShingleSteps(Protocol):
+    """The steps that visit every character. The modules ``shingles_sql`` and ``shingles_numpy`` each provide them."""
 
-    def next_minimum() -> Column:
-        mask = masks.getrandbits(32) - (1 << 31)
-        return F.min(F.expr(f"least({', '.join(f'{name} ^ {mask}' for name in hashes)})"))
-
-    bands = [[F.lit(band), *(next_minimum() for _ in range(matching.rows))] for band in range(matching.bands)]
-    return blocks.withColumns(hashes).groupBy("node").agg(
-        F.count_if(F.col("offset") == 1).alias("copies"),
-        F.array([F.xxhash64(*band) for band in bands]).alias("buckets"),
-    )
+    band_buckets: Callable[[DataFrame, LineMatching], DataFrame]
+    with_sketches: Callable[[DataFrame, LineMatching], DataFrame]
+    matching_pairs: Callable[[DataFrame, LineMatching], DataFrame]
 
 
 def shared_buckets(banded: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and ``copies`` for those buckets of :func:`band_buckets` that hold several nodes."""
+    """``bucket``, ``node`` and ``copies`` for those ``buckets`` of the banded lines that hold several nodes."""
     members = banded.select(F.explode("buckets").alias("bucket"), "node", "copies")
     shared = members.groupBy("bucket").count().where(F.col("count") > 1)
-    return join_grouped(members, shared, ["bucket"], "left_semi")
+    return join_grouped(members, shared.hint("shuffle_hash"), ["bucket"], "left_semi")
 
 
-def similar_components(members: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+def similar_components(members: DataFrame, texts: DataFrame, matching: LineMatching, steps: ShingleSteps) -> DataFrame:
     """``node`` and ``root`` for the nodes of :func:`shared_buckets` that match a smaller one, directly or not.
 
     ``texts`` has the ``line`` of each such ``node``. Both inputs are read several times and should be stored.
     """
-    with ScratchTable(texts.join(_sketches(texts, matching), "node"), "line_profiles") as profiles:
-        led = connected_components(_verified(_leader_pairs(members), profiles, matching)).toDF("node", "root")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        both = pairs.distinct().join(profiles, "node").join(_as_other(profiles), "other_node")
+        return steps.matching_pairs(both, matching)
+
+    with ScratchTable(steps.with_sketches(texts, matching), "line_profiles") as profiles:
+        led = connected_components(verified(_leader_pairs(members))).toDF("node", "root")
         with ScratchTable(_in_mixed_buckets(members, led, profiles), "mixed_buckets") as mixed:
             crowded = F.col("members") > matching.crowd
             ordinary = _pairs_across_components(mixed.where(~crowded), matching)
             pairs = ordinary.union(_pairs_by_rare_shingles(mixed.where(crowded), profiles, matching))
-            return connected_components(led.union(_verified(pairs, profiles, matching))).toDF("node", "root")
+            return connected_components(led.union(verified(pairs))).toDF("node", "root")
 
 
-def _shingles(line: str, matching: LineMatching, hashed: bool = False) -> Column:
+def shingles_of(line: str, matching: LineMatching, hashed: bool = False) -> Column:
     """The shingles of a line with their repeats: as 64-bit hashes, or as strings that hold their UTF-32 bytes."""
     width = 4 * matching.shingle
 
@@ -112,20 +100,9 @@ def _shingles(line: str, matching: LineMatching, hashed: bool = False) -> Column
     return let(F.encode(line, "UTF-32"), of_code_points)
 
 
-def _each_shingle(matching: LineMatching) -> Column:
-    return F.explode(F.array_distinct(_shingles("line", matching, hashed=True))).alias("shingle")
-
-
-def _sketches(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """The ``size`` of each node's set of shingles, and a bitmap in which each shingle has flipped one bit.
-
-    Common shingles cancel, so two bitmaps differ in no more bits than their lines differ in shingles.
-    """
-    flips = texts.select("node", _each_shingle(matching)).selectExpr(
-        "node", f"shingle >> 6 & {len(_SKETCH) - 1} AS word", "shiftleft(1L, int(shingle & 63)) AS bit"
-    )
-    words = [F.expr(f"bit_xor(if(word = {word}, bit, 0))").alias(name) for word, name in enumerate(_SKETCH)]
-    return flips.groupBy("node").agg(F.count("*").alias("size"), *words)
+def each_shingle(matching: LineMatching) -> Column:
+    """A row for the hash of each different ``shingle`` of ``line``."""
+    return F.explode(F.array_distinct(shingles_of("line", matching, hashed=True))).alias("shingle")
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
@@ -136,21 +113,18 @@ def _same(name: str) -> Column:
     return F.col(name) == F.col(f"other_{name}")
 
 
-def _sketches_allow(matching: LineMatching) -> Column:
-    flipped = F.expr(" + ".join(f"bit_count({name} ^ other_{name})" for name in _SKETCH))
+def sketches_allow(matching: LineMatching) -> Column:
+    """Whether two sketched lines can match.
+
+    Each shingle flips one bit of its line's sketch. Common shingles cancel, so two sketches differ in no more bits
+    than their lines differ in shingles.
+    """
+    flipped = F.expr(" + ".join(f"bit_count({name} ^ other_{name})" for name in SKETCH))
     size, other_size = F.col("size"), F.col("other_size")
     unshared = F.greatest(flipped, F.abs(size - other_size))
     return matching.reached_by(size + other_size - unshared, size + other_size + unshared)
 
 
-def _verified(pairs: DataFrame, profiles: DataFrame, matching: LineMatching) -> DataFrame:
-    """Those ``pairs`` of ``node`` and ``other_node`` whose exact Jaccard similarity reaches the threshold."""
-    both = pairs.distinct().join(profiles, "node").join(_as_other(profiles), "other_node")
-    union = F.size(F.array_union(_shingles("line", matching), _shingles("other_line", matching)))
-    exact = let(union, lambda size: matching.reached_by(F.col("size") + F.col("other_size") - size, size))
-    return both.where(F.when(_sketches_allow(matching), exact)).select("node", "other_node")
-
-
 def _leader_pairs(members: DataFrame) -> DataFrame:
     leaders = members.groupBy("bucket").agg(F.min(F.struct(-F.col("copies"), "node")).node.alias("other_node"))
     led = join_grouped(members, leaders, ["bucket"])
@@ -167,7 +141,7 @@ def _in_mixed_buckets(members: DataFrame, roots: DataFrame, profiles: DataFrame)
 
 
 def _pairs_across_components(members: DataFrame, matching: LineMatching) -> DataFrame:
-    conditions = [_same("bucket"), F.col("root") < F.col("other_root"), _sketches_allow(matching)]
+    conditions = [_same("bucket"), F.col("root") < F.col("other_root"), sketches_allow(matching)]
     return members.join(_as_other(members), conditions).select("node", "other_node")
 
 
@@ -179,7 +153,7 @@ def _pairs_by_rare_shingles(members: DataFrame, profiles: DataFrame, matching: L
     with shingles of their own, and never meet. Nor do the lines of one component.
     """
     lines = members.select("node", "root").distinct().join(profiles, "node")
-    shingles = lines.select("node", "root", "size", _each_shingle(matching))
+    shingles = lines.select("node", "root", "size", each_shingle(matching))
     counted = join_grouped(shingles, shingles.groupBy("shingle").count(), ["shingle"])
     size, rest = F.col("size"), F.col("rest")
     position = F.row_number().over(Window.partitionBy("node").orderBy("count", "shingle"))
@@ -190,4 +164,4 @@ def _pairs_by_rare_shingles(members: DataFrame, profiles: DataFrame, matching: L
 
     components = shorter.select("shingle", "other_root").distinct()
     met = longer.join(components, "shingle").where(~_same("root")).join(shorter, components.columns)
-    return met.where((F.col("other_size") <= size) & _sketches_allow(matching)).select("node", "other_node")
+    return met.where((F.col("other_size") <= size) & sketches_allow(matching)).select("node", "other_node")

@@ -6,8 +6,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.llm import shingles_numpy, shingles_sql
 from salesmart.llm.line_dedup import dedup_lines
-from salesmart.llm.minhash import LineMatching, band_buckets
+from salesmart.llm.minhash import LineMatching
 from tests.llm.samples import ODD_TEXTS, assert_extras_survive, documents, prose, smallest_reachable, table
 
 
@@ -47,11 +48,12 @@ def awkward_corpus():
     return [*enumerate(ODD_TEXTS), *rows, repeated, repeated, (None, "x\nwithout an id"), (51, "once\n \nx")]
 
 
+@pytest.mark.parametrize("use_numpy", [False, True])
 @pytest.mark.parametrize("crowd", [1000, 3])
-def test_the_first_line_of_each_component_stays(spark, crowd):
+def test_the_first_line_of_each_component_stays(spark, crowd, use_numpy):
     rows = awkward_corpus()
     docs = documents(spark, rows).withColumns({"original": F.col("text"), "n_chars": F.length("text").cast("long")})
-    found = dedup_lines(docs, LineMatching(crowd=crowd)).collect()
+    found = dedup_lines(docs, LineMatching(crowd=crowd), use_numpy=use_numpy).collect()
     assert len(found) == len(rows)
     assert {(row.doc_id, row.original): row.text for row in found} == brute_force(rows)
     assert all(row.n_chars == len(row.text) for row in found if row.text is not None)
@@ -59,15 +61,16 @@ def test_the_first_line_of_each_component_stays(spark, crowd):
     assert_extras_survive(found)
 
 
-def test_banding_finds_nearly_all_pairs_at_the_threshold(spark):
+@pytest.mark.parametrize("steps", [shingles_sql, shingles_numpy])
+def test_banding_finds_nearly_all_pairs_at_the_threshold(spark, steps):
     pairs = [(f"{prose(n, 30)} {prose(n + 5000, 3)}", f"{prose(n, 30)} {prose(n + 9000, 3)}") for n in range(2000)]
     pairs = [pair for pair in pairs if 0.8 <= similarity(*map(shingles, pair)) < 0.83]
     lines = table(spark, enumerate(line for pair in pairs for line in pair), node=pa.int64(), line=pa.string())
-    buckets = {row.node: set(row.buckets) for row in band_buckets(lines, LineMatching()).collect()}
+    buckets = {row.node: set(row.buckets) for row in steps.band_buckets(lines, LineMatching()).collect()}
     assert len(pairs) > 500
     assert sum(bool(buckets[2 * n] & buckets[2 * n + 1]) for n in range(len(pairs))) >= 0.985 * len(pairs)
     assert not any(buckets[2 * n] & buckets[2 * n + 2] for n in range(len(pairs) - 1))
 
 
 def test_no_documents_give_no_rows(spark):
-    assert dedup_lines(documents(spark, [])).collect() == []
+    assert dedup_lines(documents(spark, []), use_numpy=True).collect() == []
