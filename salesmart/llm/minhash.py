@@ -5,8 +5,9 @@ being listed:
 
 1. Every line is verified against the most frequent line of each of its buckets, which joins a crowd of near copies
    with a number of links that is linear in its size.
-2. What is left are pairs from different components. In an ordinary bucket, a sketch rules nearly all of them out
-   inside the join. A crowded bucket is first divided by its lines' rarest shingles.
+2. What is left are the pairs with an *outsider*: a line that is not in its bucket's largest component. A sketch
+   rules nearly all of them out inside the join. A bucket crowded with outsiders is first divided by its lines'
+   rarest shingles.
 
 Both filters of step 2 are exact: they never rule out a pair that verification would accept.
 """
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.corpus import let
+from salesmart.operators.columns import stack
 from salesmart.operators.components import connected_components
 from salesmart.operators.joins import join_grouped
 from salesmart.sources.scratch import ScratchTable
@@ -36,7 +38,7 @@ class LineMatching:
     A line shorter than that is its own only shingle. A pair of similarity ``s`` is compared with the probability
     ``1 - (1 - s ** rows) ** bands``: by default 99.3% at 0.8 and 99.99% at 0.9. More ``rows`` and ``bands`` cost
     more hashing and bring fewer unrelated lines together, which pays for billions of lines. A bucket is crowded
-    above ``crowd`` different lines.
+    above ``crowd`` outsiders.
     """
 
     shingle: int = 10
@@ -79,10 +81,21 @@ def similar_components(members: DataFrame, texts: DataFrame, matching: LineMatch
 
     with ScratchTable(steps.with_sketches(texts, matching), "line_profiles") as profiles:
         led = connected_components(verified(_leader_pairs(members))).toDF("node", "root")
-        with ScratchTable(_in_mixed_buckets(members, led, profiles), "mixed_buckets") as mixed:
-            crowded = F.col("members") > matching.crowd
-            ordinary = _pairs_across_components(mixed.where(~crowded), matching)
-            pairs = ordinary.union(_pairs_by_rare_shingles(mixed.where(crowded), profiles, matching))
+        rooted = members.join(led, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+        crowded, outside = F.col("outsiders") > matching.crowd, F.col("outside")
+        with (
+            ScratchTable(_with_outsiders(rooted), "mixed_buckets") as mixed,
+            ScratchTable(_by_rare_shingles(mixed.where(crowded), profiles, matching), "divided_buckets") as divided,
+        ):
+            ordinary, hosts = mixed.where(~crowded), divided.where("very_early")
+            pairs = stack(
+                _plausible_pairs(one, other, profiles, matching)
+                for one, other in [
+                    (ordinary, ordinary.where(outside)),
+                    (divided, hosts.where(outside)),
+                    (divided.where(outside), hosts.where(~outside)),
+                ]
+            )
             return connected_components(led.union(verified(pairs))).toDF("node", "root")
 
 
@@ -131,26 +144,29 @@ def _leader_pairs(members: DataFrame) -> DataFrame:
     return led.where(~_same("node")).select("node", "other_node")
 
 
-def _in_mixed_buckets(members: DataFrame, roots: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The members of buckets that still hold several components, with their ``root`` and sketch."""
-    rooted = members.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
-    is_mixed = F.min("root") < F.max("root")
-    buckets = rooted.groupBy("bucket").agg(F.count("*").alias("members"), is_mixed.alias("mixed"))
-    mixed = join_grouped(rooted, buckets.where("mixed").drop("mixed"), ["bucket"])
-    return mixed.join(profiles.drop("line"), "node")
+def _with_outsiders(members: DataFrame) -> DataFrame:
+    """The members of buckets that have ``outsiders``, each marked with whether it is ``outside`` itself."""
+    buckets = members.groupBy("bucket", "root").count().groupBy("bucket").agg(
+        F.max(F.struct("count", "root")).root.alias("largest"), (F.sum("count") - F.max("count")).alias("outsiders")
+    )
+    mixed = join_grouped(members, buckets.where(F.col("outsiders") > 0), ["bucket"])
+    return mixed.withColumn("outside", F.col("root") != F.col("largest")).drop("largest")
 
 
-def _pairs_across_components(members: DataFrame, matching: LineMatching) -> DataFrame:
-    conditions = [_same("bucket"), F.col("root") < F.col("other_root"), sketches_allow(matching)]
-    return members.join(_as_other(members), conditions).select("node", "other_node")
+def _plausible_pairs(members: DataFrame, others: DataFrame, profiles: DataFrame, matching: LineMatching) -> DataFrame:
+    """The nodes, smaller first, that share a bucket but not a component and whose sketches allow a match."""
+    one, other = (side.join(profiles.drop("line"), "node") for side in (members, others))
+    met = one.join(_as_other(other), [_same("bucket"), ~_same("root"), sketches_allow(matching)])
+    return met.select(F.least("node", "other_node").alias("node"), F.greatest("node", "other_node").alias("other_node"))
 
 
-def _pairs_by_rare_shingles(members: DataFrame, profiles: DataFrame, matching: LineMatching) -> DataFrame:
-    """Prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+def _by_rare_shingles(members: DataFrame, profiles: DataFrame, matching: LineMatching) -> DataFrame:
+    """The lines of ``members`` in new buckets, one for each of their rarest shingles.
 
-    With all shingles in order of rarity, the first one that two matching lines share must come early in both: the
-    ``rest`` from there on has to hold all that they have in common. Lines that merely fill in one template start
-    with shingles of their own, and never meet. Nor do the lines of one component.
+    This is the prefix filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008). In
+    order of rarity, the first shingle that two matching lines share must come early in both, and ``very_early`` in
+    the shorter, since the rest from there on has to hold all that they have in common. Lines that merely fill in
+    one template start with shingles of their own, and never meet.
     """
     lines = members.select("node", "root").distinct().join(profiles, "node")
     shingles = lines.select("node", "root", "size", each_shingle(matching))
@@ -158,10 +174,6 @@ def _pairs_by_rare_shingles(members: DataFrame, profiles: DataFrame, matching: L
     size, rest = F.col("size"), F.col("rest")
     position = F.row_number().over(Window.partitionBy("node").orderBy("count", "shingle"))
     early = counted.withColumn("rest", size - position + 1).where(matching.reached_by(rest, size))
-    longer = early.where(F.col("count") > 1).drop("count").join(profiles.drop("line", "size"), "node")
-    shorter = _as_other(longer.where(matching.reached_by(rest, 2 * size - rest)))
-    shorter = shorter.withColumnRenamed("other_shingle", "shingle")
-
-    components = shorter.select("shingle", "other_root").distinct()
-    met = longer.join(components, "shingle").where(~_same("root")).join(shorter, components.columns)
-    return met.where((F.col("other_size") <= size) & sketches_allow(matching)).select("node", "other_node")
+    very_early = matching.reached_by(rest, 2 * size - rest).alias("very_early")
+    shared = early.where(F.col("count") > 1).select(F.col("shingle").alias("bucket"), "node", "root", very_early)
+    return _with_outsiders(shared)
