@@ -154,9 +154,25 @@ def _with_outsiders(members: DataFrame) -> DataFrame:
 
 
 def _plausible_pairs(members: DataFrame, others: DataFrame, profiles: DataFrame, matching: LineMatching) -> DataFrame:
-    """The nodes, smaller first, that share a bucket but not a component and whose sketches allow a match."""
-    one, other = (side.join(profiles.drop("line"), "node") for side in (members, others))
-    met = one.join(_as_other(other), [_same("bucket"), ~_same("root"), sketches_allow(matching)])
+    """The nodes, smaller first, that share a bucket but not a component and whose sketches allow a match.
+
+    A pair is needed only in the first bucket that it shares, so it is skipped where its ``earlier`` buckets show
+    that there was one before. In the bucket of a shingle, the ``rest`` of both lines must also suffice for a match.
+    """
+    rest = F.col("rest" if "rest" in members.columns else "size")
+    before = Window.partitionBy("node").orderBy(rest.desc(), "bucket").rowsBetween(-matching.bands, -1)
+    context = {"rest": rest, "earlier": F.collect_list("bucket").over(before)}
+    one, other = (side.join(profiles.drop("line"), "node").withColumns(context) for side in (members, others))
+    size, other_size, common = F.col("size"), F.col("other_size"), F.least("rest", "other_rest")
+    is_longer = (size > other_size) | (_same("size") & (F.col("node") > F.col("other_node")))
+    conditions = [
+        _same("bucket") & ~_same("root"),
+        is_longer | ~F.col("outside"),
+        matching.reached_by(common, size + other_size - common),
+        sketches_allow(matching),
+        ~F.arrays_overlap("earlier", "other_earlier"),
+    ]
+    met = one.join(_as_other(other), conditions)
     return met.select(F.least("node", "other_node").alias("node"), F.greatest("node", "other_node").alias("other_node"))
 
 
@@ -175,5 +191,5 @@ def _by_rare_shingles(members: DataFrame, profiles: DataFrame, matching: LineMat
     position = F.row_number().over(Window.partitionBy("node").orderBy("count", "shingle"))
     early = counted.withColumn("rest", size - position + 1).where(matching.reached_by(rest, size))
     very_early = matching.reached_by(rest, 2 * size - rest).alias("very_early")
-    shared = early.where(F.col("count") > 1).select(F.col("shingle").alias("bucket"), "node", "root", very_early)
-    return _with_outsiders(shared)
+    shared = early.where(F.col("count") > 1).withColumnRenamed("shingle", "bucket")
+    return _with_outsiders(shared.select("bucket", "node", "root", "rest", very_early))
