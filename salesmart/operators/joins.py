@@ -16,6 +16,14 @@ def join_grouped(rows: DataFrame, grouped: DataFrame, keys: Sequence[str], how:
     """Join ``rows`` to a table that has just been grouped by the same ``keys``, such as their own totals.
 
     Spark would reuse the grouping's shuffle for the join, and cannot split a partition that an aggregation
-    depends on. Restating the keys as expressions gives the grouped side a shuffle of its own.
+    depends on. So the grouped side gets a shuffle of its own.
     """
-    return rows.join(grouped.withColumns({key: F.greatest(key, key) for key in keys}), list(keys), how)
+    return rows.join(forget_partitioning(grouped, keys), list(keys), how)
+
+
+def forget_partitioning(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same ``rows`` with their ``keys`` restated as expressions, so that the next step shuffles them anew.
+
+    A grouping by more columns than the join before it would otherwise leave a dominant join key in one task.
+    """
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})
