@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from salesmart.llm.batches import per_text
 from salesmart.llm.corpus import document_key, long_array, read_table, spare_name
 from salesmart.operators.components import connected_components
-from salesmart.operators.joins import join_grouped
+from salesmart.operators.joins import forget_partitioning, join_grouped
 from salesmart.operators.parallelism import shuffle_width
 from salesmart.sources.scratch import ScratchTable, materialize
 
@@ -140,7 +140,7 @@ def _tiles(fingerprints: DataFrame, segments: list[range], tile_size: int) -> Da
     placed = fingerprints.withColumn("cell", cell)
     needed = placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     dealt = join_grouped(placed, needed, ["cell"]).withColumn("tile", F.pmod(F.xxhash64("fingerprint"), "tiles"))
-    return dealt.groupBy("cell", "tile").agg(F.collect_list("fingerprint"))
+    return forget_partitioning(dealt, ["cell"]).groupBy("cell", "tile").agg(F.collect_list("fingerprint"))
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
