@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart import model
 from salesmart.operators.filters import DEFAULT_SELECTION
-from salesmart.operators.joins import join_grouped
+from salesmart.operators.joins import forget_partitioning, join_grouped
 from salesmart.operators.keys import Keys
 from salesmart.operators.measures import summarize
 from salesmart.plans.analysis import customers, products, shipping, trends
@@ -123,6 +123,14 @@ def test_a_dominant_key_is_split_when_rows_join_their_own_totals(spark, kilobyte
     assert splits_a_partition(join_grouped(rows, totals, ["key"]))
 
 
+def test_a_dominant_key_is_split_when_a_finer_grouping_follows_the_join(spark, kilobytes_count_as_skew, configure):
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    rows = spark.range(30_000, numPartitions=8).withColumn("key", F.least("id", F.lit(100)))
+    joined = join_grouped(rows, rows.groupBy("key").count(), ["key"])
+    assert not splits_a_partition(joined.groupBy("key", "id").sum("count"))
+    assert splits_a_partition(forget_partitioning(joined, ["key"]).groupBy("key", "id").sum("count"))
+
+
 def test_finding_heavy_keys_shuffles_only_the_candidates(spark, mixed_dir):
     plan = plan_of(profile.run_approx_heavy_keys(spark, mixed_dir))
     assert set(re.findall(r"hashpartitioning\((\w+)", plan)) == {"candidate"}
