@@ -28,7 +28,7 @@ from salesmart.llm.batches import pieces
 from salesmart.llm.corpus import let, read_table, spare_name, utf8
 from salesmart.llm.fragments import Fragmenter
 from salesmart.llm.suffix_array import EnhancedSuffixArray
-from salesmart.operators.joins import join_grouped
+from salesmart.operators.joins import forget_partitioning, join_grouped
 from salesmart.operators.parallelism import shuffle_width
 from salesmart.sources.scratch import ScratchTable, materialize
 
@@ -118,7 +118,7 @@ def _shared_places(texts: DataFrame, min_length: int, choices: int) -> DataFrame
     with ScratchTable(cut, "all_places") as places:
         sightings = places.groupBy("key").agg(F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("seen"))
         shared = join_grouped(places, sightings.where(F.col("seen") > 1), ["key"], "left_semi")
-        together = shared.groupBy(*(name for name in _PLACES.names if name != "copies"))
+        together = forget_partitioning(shared, ["key"]).groupBy(*(name for name in _PLACES.names if name != "copies"))
         return materialize(together.agg(F.sum("copies").alias("copies")), "places")
 
 
