@@ -30,6 +30,7 @@ from salesmart.llm.fragments import Fragmenter
 from salesmart.llm.suffix_array import EnhancedSuffixArray
 from salesmart.operators.joins import forget_partitioning, join_grouped
 from salesmart.operators.parallelism import shuffle_width
+from salesmart.session import defaults
 from salesmart.sources.scratch import ScratchTable, materialize
 
 _BYTES, _INT, _LONG, _FLAG = pa.binary(), pa.int32(), pa.int64(), pa.bool_()
@@ -38,6 +39,8 @@ _PLACES = pa.schema(dict(key=_LONG, digest=_BYTES, parent=_BYTES, start=_INT, le
 _REPEATS = pa.schema(dict(repeat_id=_BYTES, digest=_BYTES, start=_INT, length=_INT))
 
 _BYTES_PER_SUFFIX_ARRAY = 16 * 1024
+# A batch is held outside the heap by both the executor and its Python worker, in each running task.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
 @dataclass(frozen=True)
@@ -98,15 +101,16 @@ def _passes(docs: DataFrame, search: RepeatSearch) -> list[_Pass]:
     """The stored results of cutting the documents, then their crowded fragments, until none is crowded."""
     texts = docs.select(_text_digest().alias("digest"), F.lit(1).alias("copies"), utf8().alias("data"))
     passes, fetched = [], []
-    for choices in search.choices:
-        places = _shared_places(texts, search.min_length, choices)
-        fetched.append(ScratchTable(_distinct_fragments(places, texts), "fragments"))
-        crowded = (F.col("rivals") > search.max_fragments) & F.lit(choices > 1)
-        repeats = _maximal_repeats(fetched[-1].rows.where(~crowded), search.min_length)
-        passes.append(_Pass(places, materialize(repeats, "repeats")))
-        texts = fetched[-1].rows.where(crowded).select("digest", "copies", "data")
-        if texts.isEmpty():
-            break
+    with defaults(docs.sparkSession, _SMALL_BATCHES):
+        for choices in search.choices:
+            places = _shared_places(texts, search.min_length, choices)
+            fetched.append(ScratchTable(_distinct_fragments(places, texts), "fragments"))
+            crowded = (F.col("rivals") > search.max_fragments) & F.lit(choices > 1)
+            repeats = _maximal_repeats(fetched[-1].rows.where(~crowded), search.min_length)
+            passes.append(_Pass(places, materialize(repeats, "repeats")))
+            texts = fetched[-1].rows.where(crowded).select("digest", "copies", "data")
+            if texts.isEmpty():
+                break
     for table in fetched:
         table.drop()
     return passes
