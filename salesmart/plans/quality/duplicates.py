@@ -1,4 +1,4 @@
-"""Customer accounts that were registered more than once."""
+"""Customer accounts that were registered more than once, and their merger."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart import model
 from salesmart.operators.components import connected_components
 from salesmart.operators.joins import join_grouped
-from salesmart.sources.tables import ParquetSource
+from salesmart.plans.analysis.customers import revenue_per_order_of
+from salesmart.sources.scratch import materialize
+from salesmart.sources.tables import ParquetSource, Source, replacing
 
 # Two accounts are linked when they agree in both columns of one of these pairs.
 MATCH_RULES = (("company_name", "country"), ("contact_name", "city"))
@@ -48,6 +51,30 @@ def duplicate_groups(customers: DataFrame, rules: Sequence[tuple[str, str]] = MA
     return sized.select("customer_id", "group_id", "group_size")
 
 
+def merge_accounts(source: Source, groups: DataFrame) -> Source:
+    """The source with one account left of each of the :func:`duplicate_groups`, which has all the group's orders.
+
+    The fact and every report can be built from the result. Accounts that ``groups`` does not name stay as they are,
+    so it may be cut down to the approved mergers. Orders of a null or unknown customer are not changed.
+    """
+    retired = groups.where(F.col("customer_id") != F.col("group_id")).select("customer_id", "group_id")
+    headers, customers = source["order_headers"], source["customers"]
+    moved = headers.join(retired, "customer_id", "left").withColumn("customer_id", F.nvl("group_id", "customer_id"))
+    remaining = customers.join(retired, "customer_id", "left_anti")
+    return replacing(source, order_headers=moved.select(headers.columns), customers=remaining)
+
+
 def run_customer_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group the customer accounts that a migration should merge."""
     return duplicate_groups(ParquetSource(spark, source_dir)["customers"])
+
+
+def run_merged_customer_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and net revenue over all dates for each company, counted once however many ``accounts`` it has."""
+    source = ParquetSource(spark, source_dir)
+    groups = materialize(duplicate_groups(source["customers"]), "account_groups")
+    merged = merge_accounts(source, groups)
+    companies = merged["customers"].join(groups, "customer_id").select(
+        "customer_id", F.col("company_name").alias("companyname"), "country", F.col("group_size").alias("accounts")
+    )
+    return revenue_per_order_of(companies, model.order_totals(merged), ["customer_id"])

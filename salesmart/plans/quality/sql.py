@@ -1,6 +1,6 @@
 """The results of the quality checks, restated in DuckDB SQL."""
 
-from salesmart.model_sql import AVG_DAYS, ORDERS, STAR_SCHEMA, metric_rows
+from salesmart.model_sql import AVG_DAYS, NET, ORDERS, STAR_SCHEMA, metric_rows
 from salesmart.schemas import ORDER_DATABASE
 
 _PUBLISHED = "(FROM fact WHERE orderdate BETWEEN DATE '1996-11-10' AND DATE '1997-12-27')"
@@ -131,6 +131,15 @@ reach(customer_id, member) AS (
 SELECT customer_id, min(member) AS group_id, count(*) AS group_size FROM reach GROUP BY customer_id
 """
 
+MERGED_CUSTOMER_REVENUE = f"""{STAR_SCHEMA}
+SELECT *, netrevenue / nullif(orders, 0) AS revenue_per_order
+FROM (SELECT c.customer_id, c.company_name AS companyname, c.country, group_size AS accounts, {ORDERS}, {NET}
+      FROM ({DUPLICATE_GROUPS}) account
+      JOIN customers c ON c.customer_id = group_id
+      LEFT JOIN keyed_lines l ON l.customer_id = account.customer_id
+      GROUP BY 1, 2, 3, 4)
+"""
+
 ORDER_ANOMALIES = """
 WITH placed AS (
     SELECT country, order_date AS order_day, count(*) AS orders
