@@ -31,7 +31,7 @@ def dedup_lines(
     """
     key, surplus = spare_name(docs, "document"), spare_name(docs, "surplus")
     losses = _surplus_lines(docs, matching, shingles_numpy if use_numpy else shingles_sql)
-    marked = docs.withColumn(key, document_key()).join(losses.toDF(key, surplus), key, "left")
+    marked = docs.withColumn(key, document_key()).join(losses.toDF(key, surplus).hint("shuffle_hash"), key, "left")
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), surplus)
@@ -74,11 +74,11 @@ def _surplus_lines(docs: DataFrame, matching: LineMatching, steps: ShingleSteps)
     ):
         roots = similar_components(members, texts.drop("check"), matching, steps)
         rooted = texts.join(roots, "node", "left").select("node", "check", F.coalesce("root", "node").alias("root"))
-        own_check = F.when(F.col("root").isNull(), F.col("check"))
-        component = F.struct(F.coalesce("root", "node").alias("root"), own_check.alias("check"))
-        placed = suspects.join(rooted, ["node", "check"], "left").select(component.alias("component"), "place")
-        firsts = placed.groupBy("component").agg(F.min("place").alias("first"))
-        later = join_grouped(placed, firsts, ["component"]).where(F.col("place") != F.col("first"))
+        own_check = F.when(F.col("root").isNull(), F.col("check")).otherwise(0)
+        component = {"root": F.coalesce("root", "node"), "check": own_check}
+        placed = suspects.join(rooted.hint("shuffle_hash"), ["node", "check"], "left").withColumns(component)
+        firsts = placed.groupBy(*component).agg(F.min("place").alias("first")).hint("shuffle_hash")
+        later = join_grouped(placed, firsts, list(component)).where(F.col("place") != F.col("first"))
         return materialize(later.groupBy("place.document").agg(F.collect_set("place.number").alias("lines")), "surplus")
 
 
@@ -87,7 +87,7 @@ def _suspects(lines: DataFrame, banded: DataFrame, members: DataFrame) -> DataFr
     repeated = banded.where(F.col("copies") > 1).select("node", F.lit(False).alias("compared"))
     reasons = repeated.union(members.select("node", F.lit(True)))
     wanted = reasons.groupBy("node").agg(F.max("compared").alias("compared"))
-    found = join_grouped(lines, wanted, ["node"])
+    found = join_grouped(lines, wanted.hint("shuffle_hash"), ["node"])
     return found.select("place", "node", "check", F.when(F.col("compared"), F.col("line")).alias("line"))
 
 

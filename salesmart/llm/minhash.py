@@ -99,23 +99,20 @@ def similar_components(members: DataFrame, texts: DataFrame, matching: LineMatch
             return connected_components(led.union(verified(pairs))).toDF("node", "root")
 
 
-def shingles_of(line: str, matching: LineMatching, hashed: bool = False) -> Column:
-    """The shingles of a line with their repeats: as 64-bit hashes, or as strings that hold their UTF-32 bytes."""
+def shingles_of(line: str, matching: LineMatching) -> Column:
+    """The 64-bit hashes of a line's shingles, with their repeats."""
     width = 4 * matching.shingle
 
     def of_code_points(points: Column) -> Column:
-        def shingle(offset: Column) -> Column:
-            piece = F.substring(points, offset, width)
-            return F.xxhash64(piece) if hashed else piece.cast("string")
-
-        return F.transform(F.sequence(F.lit(1), F.greatest(F.length(points) - width + 1, F.lit(1)), F.lit(4)), shingle)
+        offsets = F.sequence(F.lit(1), F.greatest(F.length(points) - width + 1, F.lit(1)), F.lit(4))
+        return F.transform(offsets, lambda offset: F.xxhash64(F.substring(points, offset, width)))
 
     return let(F.encode(line, "UTF-32"), of_code_points)
 
 
 def each_shingle(matching: LineMatching) -> Column:
     """A row for the hash of each different ``shingle`` of ``line``."""
-    return F.explode(F.array_distinct(shingles_of("line", matching, hashed=True))).alias("shingle")
+    return F.explode(F.array_distinct(shingles_of("line", matching))).alias("shingle")
 
 
 def _as_other(rows: DataFrame) -> DataFrame:

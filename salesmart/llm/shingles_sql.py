@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.corpus import let
-from salesmart.llm.minhash import SKETCH, LineMatching, each_shingle, shingles_of, sketches_allow
+from salesmart.llm.minhash import SKETCH, LineMatching, shingles_of, sketches_allow
 
+# A row carries several shingles, because updating an aggregate costs far more than comparing numbers. Both counts
+# are powers of two, so that a bitwise or finds a shingle's position without the overflow check of an addition.
 _SHINGLES_PER_ROW = 16
+_FLIPS_PER_ROW = 8
 
 
 def band_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
@@ -18,11 +21,10 @@ def band_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
     # Two bytes per character make a shingle a slice at a known offset; UTF-8 would have to be walked to find it.
     coded = lines.select("node", F.coalesce(F.encode("line", "UTF-16BE"), F.lit(b"")).alias("units"))
     width = 2 * matching.shingle
-    last = f"greatest(length(units) - {width - 1}, 1)"
-    blocks = coded.selectExpr("*", f"explode(sequence(1, {last}, {2 * _SHINGLES_PER_ROW})) AS offset")
-    # A row carries several shingles, because updating the running minima costs far more than comparing numbers.
+    bounded = coded.selectExpr("*", f"greatest(length(units) - {width - 1}, 1) AS last")
+    blocks = bounded.selectExpr("*", f"explode(sequence(1, last, {2 * _SHINGLES_PER_ROW})) AS offset")
     hashes = {
-        f"hash_{step}": F.expr(f"hash(crc32(substring(units, least(offset + {2 * step}, {last}), {width})))")
+        f"hash_{step}": F.expr(f"hash(crc32(substring(units, least(offset | {2 * step}, last), {width})))")
         for step in range(_SHINGLES_PER_ROW)
     }
     masks = random.Random(matching.seed)
@@ -40,11 +42,20 @@ def band_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
 
 def with_sketches(texts: DataFrame, matching: LineMatching) -> DataFrame:
     """Each ``node`` and ``line`` with the ``size`` of its set of shingles and the bitmap that they have flipped."""
-    flips = texts.select("node", each_shingle(matching)).selectExpr(
-        "node", f"shingle >> 6 & {len(SKETCH) - 1} AS word", "shiftleft(1L, int(shingle & 63)) AS bit"
-    )
-    words = [F.expr(f"bit_xor(if(word = {word}, bit, 0))").alias(name) for word, name in enumerate(SKETCH)]
-    return texts.join(flips.groupBy("node").agg(F.count("*").alias("size"), *words), "node")
+    sets = texts.select("node", F.array_distinct(shingles_of("line", matching)).alias("shingles"))
+    blocks = sets.selectExpr("*", f"explode(sequence(0, size(shingles) - 1, {_FLIPS_PER_ROW})) AS offset")
+    # The top four bits of a place choose the word, and the lowest six the bit, as a shift ignores all others.
+    steps = range(_FLIPS_PER_ROW)
+    places = [f"int(coalesce(get(shingles, offset | {step}), 0L) >> 32) AS place_{step}" for step in steps]
+    filled = [f"bigint((offset | {step}) < size(shingles)) AS filled_{step}" for step in steps]
+    flips = blocks.selectExpr("node", "size(shingles) AS size", *places, *filled)
+
+    def flipped(word: int) -> Column:
+        bits = (f"shiftleft({1 << word}L >> (place_{step} >>> 28) & filled_{step}, place_{step})" for step in steps)
+        return F.bit_xor(F.expr(" ^ ".join(bits)))
+
+    words = [flipped(word).alias(name) for word, name in enumerate(SKETCH)]
+    return texts.join(flips.groupBy("node").agg(F.max("size").cast("long").alias("size"), *words), "node")
 
 
 def matching_pairs(pairs: DataFrame, matching: LineMatching) -> DataFrame:

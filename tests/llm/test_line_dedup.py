@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import shingles_numpy, shingles_sql
 from salesmart.llm.line_dedup import dedup_lines
-from salesmart.llm.minhash import LineMatching
+from salesmart.llm.minhash import SKETCH, LineMatching
 from tests.llm.samples import ODD_TEXTS, assert_extras_survive, documents, prose, smallest_reachable, table
 
 
@@ -72,5 +72,18 @@ def test_banding_finds_nearly_all_pairs_at_the_threshold(spark, steps):
     assert not any(buckets[2 * n] & buckets[2 * n + 2] for n in range(len(pairs) - 1))
 
 
-def test_no_documents_give_no_rows(spark):
-    assert dedup_lines(documents(spark, []), use_numpy=True).collect() == []
+@pytest.mark.parametrize("steps", [shingles_sql, shingles_numpy])
+def test_each_unshared_shingle_flips_one_bit_of_the_sketch(spark, steps):
+    texts = ["ab" * 50, "😀" * 30, *(prose(1, 40)[:length] for length in range(1, 45))]
+    lines = table(spark, enumerate(texts), node=pa.int64(), line=pa.string())
+    found = steps.with_sketches(lines, LineMatching()).collect()
+    assert {row.line: row.size for row in found} == {text: len(shingles(text)) for text in texts}
+    for one, other in combinations(found, 2):
+        flipped = sum(((one[word] ^ other[word]) % 2**64).bit_count() for word in SKETCH)
+        cancelled = len(shingles(one.line) ^ shingles(other.line)) - flipped
+        assert cancelled in (0, 2, 4, 6, 8)
+
+
+@pytest.mark.parametrize("use_numpy", [False, True])
+def test_no_documents_give_no_rows(spark, use_numpy):
+    assert dedup_lines(documents(spark, []), use_numpy=use_numpy).collect() == []
