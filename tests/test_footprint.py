@@ -7,8 +7,10 @@ from pathlib import Path
 import pytest
 
 from salesmart import model
+from salesmart.plans.migration.refresh import Refresh
 from salesmart.schemas import FACT
-from salesmart.sources.staging import read_csv, write_csv
+from salesmart.session import defaults
+from salesmart.sources.staging import Staging, read_csv, write_csv
 from tests.compare import rows_of
 from tests.handmade import source_of
 
@@ -38,3 +40,20 @@ def test_fact_files_are_compressed_csv(spark, source, tmp_path):
     write_csv(model.fact(source), folder, FACT)
     assert [record[7] for record in unzipped(folder)] == ['Two\nlines, "quoted"'] * 400
     assert rows_of(read_csv(spark, folder, FACT)) == rows_of(model.fact(source))
+
+
+def test_a_refresh_compresses_the_staged_and_the_stored_fact(spark, source, warehouse, tmp_path):
+    staging = Staging(spark, tmp_path)
+    Refresh(source, staging, warehouse).run_through(f"load_{FACT.name}")
+    in_order = [[str(order), str(product)] for order in range(200) for product in (1, 2)]
+    assert [record[:2] for record in unzipped(staging.path(FACT))] == in_order
+    assert {path.split(".")[-2] for path in warehouse.read(FACT.name).inputFiles()} == {"zstd"}
+
+
+def test_a_default_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    first, second = (defaults(spark, {"salesmart.trial": "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("salesmart.trial", None) == "on"
+    assert spark.conf.get("salesmart.trial", None) is None
