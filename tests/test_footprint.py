@@ -2,14 +2,16 @@
 
 import csv
 import gzip
+import hashlib
 from pathlib import Path
 
 import pytest
 
 from salesmart import model
 from salesmart.plans.migration.refresh import Refresh
-from salesmart.schemas import FACT
+from salesmart.schemas import FACT, SUPPLIERS_DIM
 from salesmart.session import defaults
+from salesmart.sources.plain_csv import read_plain_csv
 from salesmart.sources.staging import Staging, read_csv, write_csv
 from tests.compare import rows_of
 from tests.handmade import source_of
@@ -57,3 +59,33 @@ def test_a_default_lasts_until_the_last_of_overlapping_blocks_ends(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get("salesmart.trial", None) == "on"
     assert spark.conf.get("salesmart.trial", None) is None
+
+
+@pytest.fixture
+def shuffled_bytes(spark):
+    """A function that gives the size of the shuffle files written since the test began."""
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(str(folder)).rglob("shuffle_*.data")}
+
+    earlier = shuffle_files()
+    with defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "false"}):
+        yield lambda: sum(path.stat().st_size for path in shuffle_files() - earlier)
+
+
+def test_records_of_one_line_are_read_without_a_shuffle(spark, tmp_path, shuffled_bytes):
+    rows = [(n, hashlib.sha512(bytes(n)).hexdigest(), "b", "c", "d", "e") for n in range(3000)]
+    rows[1500] = (1500, "holds\n7,what,looks,like,a,record\n\nitself", "b", "c\nd", "d", "e")
+    path = tmp_path / "a.csv"
+    with path.open("w", newline="") as file:
+        csv.writer(file).writerows([SUPPLIERS_DIM.headers, *rows])
+    assert rows_of(read_plain_csv(spark, str(path), SUPPLIERS_DIM)) == rows
+    assert shuffled_bytes() < path.stat().st_size / 20
+
+
+def test_a_quote_that_is_never_closed_fails_the_read(spark, tmp_path):
+    # A cut-off record, made up for the test.
+    (tmp_path / "a.csv").write_text('a,b,c,d,e,f\n1,,,,,"open\n2,,,,,\n')
+    with pytest.raises(Exception, match="malformed record: 1,"):
+        read_plain_csv(spark, str(tmp_path), SUPPLIERS_DIM).collect()
