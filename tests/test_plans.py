@@ -12,7 +12,7 @@ from salesmart.operators.keys import Keys
 from salesmart.operators.measures import summarize
 from salesmart.plans.analysis import customers, products, shipping, trends
 from salesmart.plans.dashboard import cards, charts, drill, presets, rollups
-from salesmart.plans.migration.publish import publish_to_scratch
+from salesmart.plans.migration.publish import publish, publish_to_scratch
 from salesmart.plans.quality import anomalies, audit, profile, verify
 from salesmart.schemas import ANALYSIS_VIEW, FACT, PRODUCT_DIM
 from salesmart.sources.tables import ParquetSource, replacing
@@ -116,6 +116,13 @@ def test_the_lines_of_a_dominant_key_are_split_over_tasks(spark, mixed_dir, kilo
     assert splits_a_partition(summarize(lines, ["categoryname"]))
 
 
+def test_the_view_splits_a_dominant_product_over_tasks(spark, mixed_dir, warehouse, kilobytes_count_as_skew):
+    source = ParquetSource(spark, mixed_dir)
+    lopsided = source["order_details"].withColumn("product_id", F.least("product_id", F.lit(1)))
+    publish(replacing(source, order_details=lopsided), warehouse, [FACT, PRODUCT_DIM])
+    assert splits_a_partition(warehouse.read(ANALYSIS_VIEW).select("orderid", "companyname", "productname"))
+
+
 def test_a_dominant_key_is_split_when_rows_join_their_own_totals(spark, kilobytes_count_as_skew):
     rows = spark.range(30_000, numPartitions=8).withColumn("key", F.least("id", F.lit(100)))
     totals = rows.groupBy("key").count()
