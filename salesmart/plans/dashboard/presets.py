@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salesmart import model
 from salesmart.operators.filters import ALL
-from salesmart.operators.measures import KPIS, add_up, measure
+from salesmart.operators.measures import KPIS, add_up, labelled, measure
 from salesmart.plans.dashboard import charts
 from salesmart.sources.tables import ParquetSource
 
@@ -54,6 +54,19 @@ def match_presets(lines: DataFrame, presets: DataFrame) -> DataFrame:
     return probes.join(filed, "anchor").where(in_range & as_wished).select("preset_id", *lines.columns)
 
 
+def preset_orders(matched: DataFrame, label: str) -> DataFrame:
+    """The distinct ``orders`` per preset and ``label`` among the lines that :func:`match_presets` returns.
+
+    An order's presets are noted as bits, 64 ids to a word, so that it is not held and shuffled once for each.
+    """
+    words = labelled(matched, [label, "orderid"]).groupBy(label, "orderid", F.shiftright("preset_id", 6).alias("word"))
+    noted = words.agg(F.bit_or(F.expr("shiftleft(1L, int(coalesce(preset_id, 0) & 63))")).alias("bits"))
+    alike = noted.groupBy(label, "word", "bits").count()
+    bits = alike.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63)))).where(F.getbit("bits", "bit") == 1)
+    preset = (F.shiftleft("word", 6) + F.col("bit")).alias("preset_id")
+    return bits.groupBy(preset, label).agg(F.sum("count").alias("orders"))
+
+
 def preset_kpis(lines: DataFrame, presets: DataFrame) -> DataFrame:
     """The six KPIs of every preset, including those that match nothing."""
     totals = add_up(match_presets(lines, presets), ["preset_id"])

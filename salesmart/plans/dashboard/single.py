@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.columns import stack
 from salesmart.operators.filters import Selection
-from salesmart.operators.measures import add_up, summarize
+from salesmart.operators.measures import labelled, measure, summarize, sums_of
 from salesmart.plans.dashboard import charts
-from salesmart.plans.dashboard.presets import match_presets
+from salesmart.plans.dashboard.presets import match_presets, preset_orders
 from salesmart.plans.migration.publish import publish_to_scratch
 from salesmart.schemas import ANALYSIS_VIEW, FACT, PRODUCT_DIM
+from salesmart.session import SMALL_TASKS, defaults
 from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import ParquetSource
 from salesmart.sources.warehouse import Warehouse
@@ -43,6 +44,8 @@ _PLOTTED = {
     "per_order": (["employeename"], "revenue_per_order"),
     "shipper": (["shippingcompany"], "avg_days"),
 }
+# Employees and shippers are few, so the charts of both can be added up from the same cells.
+_CELLS = (["country", "city"], ["categoryname"], ["title", "employeename", "shippingcompany"])
 
 
 def chart(warehouse: Warehouse, name: str, selection: Selection) -> DataFrame:
@@ -54,18 +57,32 @@ def chart(warehouse: Warehouse, name: str, selection: Selection) -> DataFrame:
 def preset_charts(warehouse: Warehouse, presets: DataFrame) -> DataFrame:
     """Five charts for every saved filter state, as ``preset_id``, ``chart``, ``label``, ``sublabel`` and ``value``."""
     lines = match_presets(warehouse.read(ANALYSIS_VIEW), presets)
-    # An order has one employee and one shipper, so the charts of both can be added up from the same few cells.
-    staff = materialize(add_up(lines, ["preset_id", "title", "employeename", "shippingcompany"]), "preset_cells")
+    with defaults(warehouse.spark, SMALL_TASKS):
+        cells = materialize(_preset_cells(lines), "preset_cells")
+        orders = materialize(preset_orders(lines, "employeename"), "preset_orders")
 
-    def plotted(name: str, labels: list[str], measure: str) -> DataFrame:
-        values = summarize(staff if labels[0] in staff.columns else lines, ["preset_id", *labels], [measure])
-        named = values.withColumnsRenamed({**dict(zip(labels, ["label", "sublabel"])), measure: "value"})
-        return named.withColumn("chart", F.lit(name))
+    def plotted(name: str, labels: list[str], value: str) -> DataFrame:
+        key = ["preset_id", *labels]
+        totals = labelled(cells, labels).groupBy(key).agg(*sums_of(["netrevenue", "timed_lines", "total_days"]))
+        if value == "revenue_per_order":
+            totals = stack([totals, orders]).groupBy(key).agg(*sums_of(["netrevenue", "orders"]))
+        values = totals.select(*key, measure(value).alias("value"), F.lit(name).alias("chart"))
+        return values.withColumnsRenamed(dict(zip(labels, ["label", "sublabel"])))
 
     found = stack(plotted(name, *drawn) for name, drawn in _PLOTTED.items())
     return found.select("preset_id", "chart", "label", "sublabel", "value")
 
 
+def _preset_cells(lines: DataFrame) -> DataFrame:
+    """The sums behind all charts from one pass. A cell's labels are null outside its own one of ``_CELLS``."""
+    labels = [label for cell in _CELLS for label in cell]
+    return lines.groupingSets([["preset_id", *cell] for cell in _CELLS], "preset_id", *labels).agg(
+        F.sum("netrevenue").alias("netrevenue"),
+        F.count("daystoship").alias("timed_lines"),
+        F.sum("daystoship").alias("total_days"),
+    )
+
+
 def run_stored_view_charts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the warehouse, and compute five charts from its view for every saved filter state."""
     warehouse = publish_to_scratch(spark, source_dir, FACT, PRODUCT_DIM)

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from salesmart import model
+from salesmart.plans.dashboard.presets import preset_orders
 from salesmart.plans.migration.refresh import Refresh
 from salesmart.schemas import FACT, SUPPLIERS_DIM
 from salesmart.session import defaults
@@ -89,3 +90,10 @@ def test_a_quote_that_is_never_closed_fails_the_read(spark, tmp_path):
     (tmp_path / "a.csv").write_text('a,b,c,d,e,f\n1,,,,,"open\n2,,,,,\n')
     with pytest.raises(Exception, match="malformed record: 1,"):
         read_plain_csv(spark, str(tmp_path), SUPPLIERS_DIM).collect()
+
+
+def test_orders_are_counted_exactly_for_any_preset_id(spark):
+    presets = [-(2**63), -65, -1, 0, 1, 63, 64, 2**63 - 1]
+    rows = [(preset, order, name) for n, preset in enumerate(presets) for order in range(n + 1) for name in ("a", None)]
+    matched = spark.createDataFrame(rows * 2, "preset_id bigint, orderid bigint, name string")
+    assert rows_of(preset_orders(matched, "name")) == [(preset, "a", n + 1) for n, preset in enumerate(presets)]
