@@ -5,6 +5,7 @@ import gzip
 import hashlib
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from salesmart import model
@@ -97,3 +98,13 @@ def test_orders_are_counted_exactly_for_any_preset_id(spark):
     rows = [(preset, order, name) for n, preset in enumerate(presets) for order in range(n + 1) for name in ("a", None)]
     matched = spark.createDataFrame(rows * 2, "preset_id bigint, orderid bigint, name string")
     assert rows_of(preset_orders(matched, "name")) == [(preset, "a", n + 1) for n, preset in enumerate(presets)]
+
+
+def test_a_large_table_is_partitioned_into_sorted_files_without_a_shuffle(spark, warehouse, configure, shuffled_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1k")
+    rows = spark.range(3000, numPartitions=2).selectExpr("-id AS key", "int(id % 3) AS part")
+    stored = warehouse.replace_table("t", rows, "part", ["key"])
+    assert shuffled_bytes() == 0
+    keys = [pq.read_table(path.removeprefix("file://"))["key"].to_pylist() for path in stored.inputFiles()]
+    assert len(keys) == 6 and all(file == sorted(file) for file in keys)
+    assert sorted(sum(keys, [])) == list(range(-2999, 1))
