@@ -15,6 +15,7 @@ from salesmart.schemas import FACT, SUPPLIERS_DIM
 from salesmart.session import defaults
 from salesmart.sources.plain_csv import read_plain_csv
 from salesmart.sources.staging import Staging, read_csv, write_csv
+from salesmart.streaming.lines import StagingIngest
 from tests.compare import rows_of
 from tests.handmade import source_of
 
@@ -108,3 +109,11 @@ def test_a_large_table_is_partitioned_into_sorted_files_without_a_shuffle(spark,
     keys = [pq.read_table(path.removeprefix("file://"))["key"].to_pylist() for path in stored.inputFiles()]
     assert len(keys) == 6 and all(file == sorted(file) for file in keys)
     assert sorted(sum(keys, [])) == list(range(-2999, 1))
+
+
+def test_compressed_fact_files_are_ingested_once(spark, source, warehouse, tmp_path):
+    write_csv(model.fact(source), f"{tmp_path}/landing/first", FACT)
+    for _ in range(2):
+        job = StagingIngest(spark, {}, tmp_path / "job", warehouse)
+        loaded = job.catch_up(job.watch(f"{tmp_path}/landing"))
+    assert rows_of(loaded) == rows_of(model.fact(source))
