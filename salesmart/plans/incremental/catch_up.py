@@ -16,6 +16,7 @@ from salesmart.operators.measures import summarize
 from salesmart.plans.incremental.fact import FEED_CUT_OFF, rebuild_orders
 from salesmart.plans.migration.publish import publish_to_scratch, store
 from salesmart.schemas import ANALYSIS_VIEW, FACT, PRODUCT_DIM
+from salesmart.session import SMALL_TASKS, defaults
 from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import ParquetSource, Source, replacing
 from salesmart.sources.warehouse import Warehouse
@@ -37,7 +38,8 @@ def catch_up(source: Source, warehouse: Warehouse, cut_off: datetime) -> None:
     is_new = received >= F.lit(reached).cast("timestamp") if reached else F.lit(True)
     for name, rebuild in [("product_changes", _rebuild_products), ("order_changes", rebuild_orders)]:
         feed = source[name].where(received < F.lit(cut_off.isoformat()).cast("timestamp"))
-        rebuild(source, warehouse, feed, feed.where(is_new))
+        with defaults(warehouse.spark, SMALL_TASKS):
+            rebuild(source, warehouse, feed, feed.where(is_new))
     warehouse.set_property(FACT.name, FEED_CUT_OFF, cut_off.isoformat())
 
 
@@ -58,5 +60,6 @@ def run_warehouse_catch_up(
         catch_up(ParquetSource(spark, source_dir), warehouse, cut_off)
         measures = ["lines", "orders", "netrevenue", "avg_days"]
         summary = summarize(warehouse.read(ANALYSIS_VIEW), ["categoryname"], measures, keep_unlabelled=True)
-        summaries.append(materialize(summary.select(F.lit(run).alias("run"), "*"), "caught_up"))
+        with defaults(spark, SMALL_TASKS):
+            summaries.append(materialize(summary.select(F.lit(run).alias("run"), "*"), "caught_up"))
     return stack(summaries)

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import hashlib
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,8 @@ import pytest
 
 from salesmart import model
 from salesmart.plans.dashboard.presets import preset_orders
+from salesmart.plans.incremental import catch_up
+from salesmart.plans.migration.publish import publish
 from salesmart.plans.migration.refresh import Refresh
 from salesmart.schemas import FACT, SUPPLIERS_DIM
 from salesmart.session import defaults
@@ -117,3 +120,10 @@ def test_compressed_fact_files_are_ingested_once(spark, source, warehouse, tmp_p
         job = StagingIngest(spark, {}, tmp_path / "job", warehouse)
         loaded = job.catch_up(job.watch(f"{tmp_path}/landing"))
     assert rows_of(loaded) == rows_of(model.fact(source))
+
+
+def test_a_catch_up_asks_for_small_tasks_while_it_runs(spark, source, warehouse, monkeypatch):
+    setting, seen = "spark.sql.files.openCostInBytes", []
+    monkeypatch.setattr(catch_up, "rebuild_orders", lambda *_: seen.append(spark.conf.get(setting, None)))
+    catch_up.catch_up(source, publish(source, warehouse, [FACT]), datetime.max)
+    assert (seen, spark.conf.get(setting, None)) == (["1MB"], None)
