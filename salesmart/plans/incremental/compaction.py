@@ -29,9 +29,7 @@ def compact_fact(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) ->
     before = materialize(month_files(warehouse), "month_files")
     needed = F.ceil(F.col("bytes") / target_bytes)
     crowded = before.where(F.col("files") > needed).select(MONTH_PARTITION, needed).collect()
-    concurrently(
-        warehouse.spark, lambda month: warehouse.merge_files(FACT.name, MONTH_PARTITION, *month, ["orderid"]), crowded
-    )
+    concurrently(warehouse.spark, lambda month: warehouse.merge_files(FACT.name, MONTH_PARTITION, *month), crowded)
     after = month_files(warehouse).select(MONTH_PARTITION, F.col("files").alias("files_after"))
     report = before.toDF(MONTH_PARTITION, "files_before", "bytes_before").join(after, MONTH_PARTITION)
     return report.select(MONTH_PARTITION, "files_before", "files_after", "bytes_before")

@@ -127,3 +127,12 @@ def test_a_catch_up_asks_for_small_tasks_while_it_runs(spark, source, warehouse,
     monkeypatch.setattr(catch_up, "rebuild_orders", lambda *_: seen.append(spark.conf.get(setting, None)))
     catch_up.catch_up(source, publish(source, warehouse, [FACT]), datetime.max)
     assert (seen, spark.conf.get(setting, None)) == (["1MB"], None)
+
+
+def test_merged_files_are_copied_one_after_the_other(spark, warehouse):
+    even, odd = (spark.range(start, 6, 2, 1).selectExpr("id AS key", "1 AS part") for start in (0, 1))
+    warehouse.replace_table("t", even, "part", ["key"])
+    warehouse.append_once("t", odd, "part", "odd", ["key"])
+    warehouse.merge_files("t", "part", 1, 1)
+    assert len(warehouse.read("t").inputFiles()) == 1
+    assert [row.key for row in warehouse.read("t").collect()] in ([0, 2, 4, 1, 3, 5], [1, 3, 5, 0, 2, 4])
