@@ -40,9 +40,10 @@ class LateOrderLines(FactAppend):
         values = ", ".join(field.simpleString().replace(":", " ") for field in _LINE[1:])
         return self.keyed_table("held", f"order_id bigint, batch bigint, number bigint, {values}", key_columns=3)
 
-    def watch(self, landing: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-        feeds = ("order_details", "order_changes")
-        return stack(watch_table(self.spark, f"{landing}/{feed}", feed, batch_bytes) for feed in feeds)
+    def watch(self, landing: str, batch_bytes: int = BATCH_BYTES, change_bytes: int | None = None) -> DataFrame:
+        """Both feeds as one stream. A batch takes ``batch_bytes`` of each, or ``change_bytes`` of the order feed."""
+        feeds = {"order_details": batch_bytes, "order_changes": change_bytes or batch_bytes}
+        return stack(watch_table(self.spark, f"{landing}/{feed}", feed, size) for feed, size in feeds.items())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Both tables are read as they were before the batch, so a replay decides everything the same way."""
