@@ -70,6 +70,20 @@ def test_counting_orders_reads_no_amounts(spark, mixed_dir):
     assert "unit_price" not in plan and "TakeOrderedAndProject" in plan
 
 
+@pytest.mark.parametrize(
+    "run",
+    [
+        charts.run_bottom_products,
+        charts.run_orders_by_product,
+        charts.run_top_products,
+        rollups.run_category_product_rollup,
+    ],
+)
+def test_reports_by_product_name_sort_no_lines(spark, mixed_dir, run):
+    plan = plan_of(run(spark, mixed_dir))
+    assert not re.search(r"Sort \[(orderid|productid)", plan) and plan.count("ShuffledHashJoin") == 2
+
+
 def reshuffles_orders(report):
     shuffles = re.findall(r"hashpartitioning\((.*?), \d+\)", plan_of(report))
     return any("orderid" in keys and "," in keys for keys in shuffles)
