@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.llm import shingles_numpy, shingles_sql
-from salesmart.llm.line_dedup import dedup_lines
+from salesmart.llm.line_dedup import dedup_lines, run_line_dedup
 from salesmart.llm.minhash import SKETCH, LineMatching
 from tests.llm.samples import ODD_TEXTS, assert_extras_survive, documents, prose, smallest_reachable, table
 
@@ -87,3 +87,10 @@ def test_each_unshared_shingle_flips_one_bit_of_the_sketch(spark, steps):
 @pytest.mark.parametrize("use_numpy", [False, True])
 def test_no_documents_give_no_rows(spark, use_numpy):
     assert dedup_lines(documents(spark, []), use_numpy=use_numpy).collect() == []
+
+
+def test_the_usual_run_needs_no_python_on_the_executors(spark, tmp_path, monkeypatch):
+    docs = spark.sql("SELECT id AS doc_id, 'a line' AS text, 'en' AS lang, 'a' AS source, 8L AS n_chars FROM range(2)")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda *_, **__: pytest.fail("a step runs in Python"))
+    assert sorted(run_line_dedup(spark, str(tmp_path))["doc_id", "text"].collect()) == [(0, "a line"), (1, "")]
