@@ -2,7 +2,8 @@
 
 Two products are linked once for every order that holds both. An order of n products stands for n x n links,
 so scores flow from products to their orders and back instead, which is the same sum at a cost that grows only
-with the number of lines. Only the exact count of neighbours has to pair products, and it pairs classes of them.
+with the number of lines. Only the exact count of neighbours has to pair products, and in large orders it pairs
+classes of them.
 """
 
 from __future__ import annotations
@@ -10,20 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators.centrality import basket_page_rank
 from salesmart.operators.joins import join_grouped
 from salesmart.operators.parallelism import concurrently
 from salesmart.operators.ranking import first_per_group
+from salesmart.session import SMALL_TASKS, defaults
 from salesmart.sources.scratch import ScratchTable, materialize
 from salesmart.sources.tables import ParquetSource
 
-_POOL = ["pool", "private"]
 
-
-def basket_members(details: DataFrame) -> DataFrame:
-    """Each product once per order that holds other products too, with the number of those ``partners``."""
-    members = details.select("order_id", F.col("product_id").alias("productid")).distinct()
-    sizes = members.groupBy("order_id").agg((F.count("*") - 1).alias("partners"))
-    return join_grouped(members, sizes.where(F.col("partners") > 0), ["order_id"])
+def order_baskets(details: DataFrame) -> DataFrame:
+    """The different products of each order that has several, as ascending ``items``."""
+    orders = details.where(F.col("order_id").isNotNull()).groupBy("order_id")
+    return orders.agg(F.sort_array(F.collect_set("product_id")).alias("items")).where(F.size("items") > 1)
 
 
 def _twins(members: DataFrame, column: str, by: str) -> DataFrame:
@@ -37,14 +37,26 @@ def _twins(members: DataFrame, column: str, by: str) -> DataFrame:
     return join_grouped(signed, smallest, ["signature"]).drop("signature")
 
 
-def neighbour_counts(members: DataFrame) -> DataFrame:
+def _pairs(baskets: DataFrame) -> DataFrame:
+    """Each product once with every ``partner`` that it shares a basket with. Only one direction is shuffled."""
+    firsts = baskets.select("items", F.posexplode("items").alias("place", "low"))
+    pairs = firsts.select("low", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("high"))
+    partner = F.when(F.col("productid") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("partner")
+    return pairs.distinct().withColumn("productid", F.explode(F.array("low", "high"))).select("productid", partner)
+
+
+def neighbour_counts(baskets: DataFrame, large_order: int = 500) -> DataFrame:
     """The exact number of different products that each product shares an order with.
 
-    Equal baskets count as one, and so do products that are in the same orders: two huge orders that overlap make
-    three classes. A class's largest order is counted by its size alone. Only its other orders are paired.
+    Ordinary orders list their pairs. Among those of more than ``large_order`` products, equal baskets count as one,
+    and so do products that are in the same orders: two huge orders that overlap make three classes. A class's largest
+    order is counted by its size alone, and only its other orders are paired. A pair found both ways counts once.
     """
-    baskets = _twins(members, "order_id", by="productid").where(F.col("order_id") == F.col("twin"))
-    distinct = members.join(baskets, "order_id", "left_semi")
+    size = F.size("items")
+    pairs, large = _pairs(baskets.where(size <= large_order)), baskets.where(size > large_order)
+    members = large.select("order_id", (size - 1).cast("long").alias("partners"), F.explode("items").alias("productid"))
+    originals = _twins(members, "order_id", by="productid").where(F.col("order_id") == F.col("twin"))
+    distinct = members.join(originals, "order_id", "left_semi")
     with ScratchTable(_twins(members, "productid", by="order_id"), "product_twins") as products:
         leading = products.where(F.col("productid") == F.col("twin"))
         with ScratchTable(distinct.join(leading, "productid").drop("productid"), "basket_classes") as classes:
@@ -55,47 +67,31 @@ def neighbour_counts(members: DataFrame) -> DataFrame:
             new = join_grouped(reached, largest, ["twin"]).join(contents, ["order_id", "other"], "left_anti")
             counts = largest.select("twin", "partners").union(new.select("twin", "twins"))
             totals = counts.groupBy("twin").agg(F.sum("partners").alias("neighbours"))
-            return materialize(join_grouped(products, totals, ["twin"]).select("productid", "neighbours"), "neighbours")
-
-
-def pool_stakes(members: DataFrame, products: DataFrame) -> DataFrame:
-    """The pools that each product pays its score per link into, and how many times it ``draws`` each of them.
-
-    Every order is a pool that its products draw once. What a product paid in itself is no link, so it also has
-    a private pool, which it draws negatively once for each of its orders.
-    """
-    shared = members.join(products, "productid").select("productid", "order_id", F.lit(False), "links", F.lit(1))
-    private = products.select("productid", "productid", F.lit(True), "links", -F.col("orders"))
-    return shared.union(private).toDF("productid", *_POOL, "links", "draws")
-
-
-def _received(stakes: DataFrame, scores: DataFrame) -> DataFrame:
-    """What each product ``received`` from its neighbours when every product has paid out its score."""
-    pools = stakes.join(scores, "productid").groupBy(_POOL).agg(F.sum(F.col("score") / F.col("links")).alias("paid"))
-    drawing = join_grouped(stakes, pools, _POOL)
-    return drawing.groupBy("productid").agg(F.sum(F.col("paid") * F.col("draws")).alias("received"))
-
 
-def affinity_scores(members: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+            partners = products.select(F.col("productid").alias("partner"), F.col("twin").alias("other"))
+            classed = pairs.join(products, "productid").join(partners, "partner")
+            in_largest = join_grouped(classed, largest, ["twin"]).join(contents, ["order_id", "other"], "left_semi")
+            in_others = classed.join(new, ["twin", "other"], "left_semi")
+            terms = (
+                join_grouped(products, totals, ["twin"])
+                .select("productid", "neighbours")
+                .union(pairs.select("productid", F.lit(1)))
+                .union(in_largest.select("productid", F.lit(-1)))
+                .union(in_others.select("productid", F.lit(-1)))
+            )
+            return materialize(terms.groupBy("productid").agg(F.sum("neighbours").alias("neighbours")), "neighbours")
+
+
+def affinity_scores(baskets: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of the linked products after ``iterations`` steps; the scores add up to 1."""
-    totals = members.groupBy("productid").agg(F.count("*").alias("orders"), F.sum("partners").alias("links"))
-    with (
-        ScratchTable(totals, "linked_products") as products,
-        ScratchTable(pool_stakes(members, products), "stakes") as stakes,
-    ):
-        even_share = 1 / max(products.count(), 1)
-        scores = ScratchTable(products.select("productid", F.lit(even_share).alias("score")), "scores")
-        next_score = ((1 - damping) * even_share + damping * F.col("received")).alias("score")
-        for _ in range(iterations):
-            scores = ScratchTable(_received(stakes, scores.rows).select("productid", next_score), "scores", scores)
-    return scores.rows
+    return basket_page_rank(baskets, iterations, damping).toDF("productid", "score")
 
 
 def product_affinity(details: DataFrame) -> DataFrame:
     """Every product that was ever ordered with another one, with its ``neighbours`` and its ``score``."""
-    with ScratchTable(basket_members(details), "basket_members") as members:
+    with defaults(details.sparkSession, SMALL_TASKS), ScratchTable(order_baskets(details), "baskets") as baskets:
         parts = [neighbour_counts, affinity_scores]
-        neighbours, scores = concurrently(details.sparkSession, lambda compute: compute(members), parts)
+        neighbours, scores = concurrently(details.sparkSession, lambda compute: compute(baskets), parts)
     return neighbours.join(scores, "productid")
 
 
