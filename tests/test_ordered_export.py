@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart import model
+from salesmart.plans.migration.extract import extract
 from salesmart.plans.migration.refresh import Refresh
 from salesmart.sources.staging import Staging
 from tests.compare import assert_same_rows
@@ -43,3 +44,10 @@ def test_a_refresh_writes_each_line_once_to_stage_it(spark, source, warehouse, t
     with traffic(spark) as moved:
         Refresh(source, Staging(spark, tmp_path), warehouse).run_through("extract")
     assert 3000 <= moved["written_rows"] < 3010
+
+
+def test_an_extract_writes_only_its_lines_and_its_summary(spark, source, tmp_path):
+    with traffic(spark) as moved:
+        summary = extract(source, Staging(spark, tmp_path)).first()
+    assert (summary.fact_rows, summary.orders, summary.netrevenue) == (3000, 300, 27_000)
+    assert moved["written_rows"] == 3001
