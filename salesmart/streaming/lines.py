@@ -19,7 +19,7 @@ from salesmart.sources.staging import watch_csv
 from salesmart.sources.stored_fact import StoredFact
 from salesmart.sources.tables import Source
 from salesmart.sources.warehouse import Warehouse
-from salesmart.streaming.job import BATCH_BYTES, StreamJob, add_batch, narrowed, upsert_batch
+from salesmart.streaming.job import BATCH_BYTES, StreamJob, add_batch, batch_fact, upsert_batch
 
 
 class FactAppend(StreamJob):
@@ -37,8 +37,8 @@ class FactAppend(StreamJob):
         publish_views(warehouse, [table for table in STAR_TABLES if warehouse.has(table.name)])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with narrowed(self.source, batch) as source:
-            self.append(model.fact(source), batch_id)
+        with Keys(batch.select("order_id")) as named, batch_fact(self.source, batch, named) as rows:
+            self.append(rows, batch_id)
 
     def append(self, lines: DataFrame, batch_id: int) -> None:
         """Append a batch's fact rows under a key that tells it from those of other jobs on the same fact."""
