@@ -7,21 +7,29 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart import model
 from salesmart.operators.changes import DELETE
 from salesmart.operators.columns import stack
 from salesmart.operators.keys import Keys
 from salesmart.operators.ranking import first_per_group
+from salesmart.operators.sieve import marking_query
 from salesmart.schemas import FACT, ORDER_DATABASE
 from salesmart.sources.keyed_table import KeyedTable
 from salesmart.sources.scratch import ScratchTable
 from salesmart.sources.tables import replacing
-from salesmart.streaming.job import BATCH_BYTES, upsert_batch, watch_table
+from salesmart.streaming.job import BATCH_BYTES, batch_fact, upsert_batch, watch_table
 from salesmart.streaming.lines import FactAppend
 
 _ORDER, _LINE = ORDER_DATABASE["order_headers"], ORDER_DATABASE["order_details"]
 
 
+def _missing_or_repeated(named: Keys, orders: DataFrame) -> DataFrame:
+    """Each ``named`` id whose number of ``copies`` in ``orders`` is not one. Only ids are shuffled."""
+    found = named.pick_roughly(orders, "order_id").select("order_id", F.lit(1).alias("found"))
+    sightings = found.union(named.as_column("order_id").withColumn("found", F.lit(0)))
+    counted = sightings.groupBy("order_id").agg(F.sum("found").alias("copies"), (F.min("found") == 0).alias("named"))
+    return counted.where(F.col("named") & (F.col("copies") != 1)).drop("named")
+
+
 class LateOrderLines(FactAppend):
     """Append the lines of known orders, and hold the others until their order arrives in the order feed.
 
@@ -48,22 +56,33 @@ class LateOrderLines(FactAppend):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Both tables are read as they were before the batch, so a replay decides everything the same way."""
         lines = batch.where(F.col("change_id").isNull()).select(_LINE.names)
-        offered = first_per_group(batch.where(F.col("change_op") != DELETE), ["order_id"], ["received_at", "change_id"])
-        with Keys(batch.select("order_id")) as named:
-            in_source = named.pick(self.source["order_headers"], "order_id")
-            known = in_source.unionByName(self.arrivals.lookup(named, version=batch_id)).withColumn("new", F.lit(False))
-            candidates = known.unionByName(offered.select(*_ORDER.names, F.lit(True).alias("new")))
-            with ScratchTable(first_per_group(candidates, ["order_id"], ["new"]), "batch_orders") as orders:
-                arrived = orders.where("new").drop("new")
-                released = self._ever_held.lookup(named, version=batch_id).join(arrived, "order_id", "left_semi")
-                ready = lines.unionByName(released.select(_LINE.names))
-                with Keys(orders.select("customer_id")) as buyers:
-                    customers = buyers.pick(self.source["customers"], "customer_id")
-                    tables = {"order_details": ready, "order_headers": orders, "customers": customers}
-                    self.append(model.fact(replacing(self.source, **tables)), batch_id)
-                tags = {"batch": F.lit(batch_id), "number": F.monotonically_increasing_id()}
-                upsert_batch(self._ever_held, lines.join(orders, "order_id", "left_anti").withColumns(tags), batch_id)
-                upsert_batch(self.arrivals, arrived, batch_id)
+        offers = batch.where(F.col("change_op") != DELETE)
+        with (
+            Keys(batch.select("order_id")) as named,
+            Keys(offers.select("order_id")) as offered,
+            ScratchTable(self._new_orders(offers, offered, batch_id), "new_orders") as arrived,
+        ):
+            known = [self.source["order_headers"], self.arrivals.lookup(named, version=batch_id)]
+            orders = stack([*known, arrived])
+            released = self._ever_held.lookup(offered, version=batch_id).join(arrived, "order_id", "left_semi")
+            ready = lines.unionByName(released.select(_LINE.names))
+            with ScratchTable(_missing_or_repeated(named, orders), "odd_orders") as odd:
+                if not odd.where(F.col("copies") > 1).isEmpty():
+                    orders = orders.dropDuplicates(["order_id"])
+                with batch_fact(replacing(self.source, order_headers=orders), ready, named) as rows:
+                    self.append(rows, batch_id)
+                with Keys(odd.where(F.col("copies") == 0).select("order_id")) as unknown:
+                    waiting = unknown.pick(lines, "order_id").union(lines.where(F.col("order_id").isNull()))
+                    tags = {"batch": F.lit(batch_id), "number": F.monotonically_increasing_id()}
+                    upsert_batch(self._ever_held, waiting.withColumns(tags), batch_id)
+            upsert_batch(self.arrivals, arrived, batch_id)
+
+    def _new_orders(self, offers: DataFrame, offered: Keys, batch_id: int) -> DataFrame:
+        """The first of the ``offers`` for each order that neither the source nor an earlier batch has."""
+        in_source = offered.pick(self.source["order_headers"], "order_id")
+        known = in_source.unionByName(self.arrivals.lookup(offered, version=batch_id))
+        firsts = first_per_group(offers, ["order_id"], ["received_at", "change_id"])
+        return firsts.join(known, "order_id", "left_anti").select(_ORDER.names)
 
     def held(self) -> DataFrame:
         """The lines that still wait for their order."""
@@ -71,6 +90,8 @@ class LateOrderLines(FactAppend):
 
     def read(self) -> DataFrame:
         """The fact and the held lines, with the ``status`` of their order: known, arrived or held."""
-        arrived = self.arrivals.read().select(F.col("order_id").alias("orderid"), F.lit("arrived").alias("status"))
-        appended = super().read().join(arrived, "orderid", "left").fillna("known", ["status"])
+        arrived = self.arrivals.read().select(F.col("order_id").alias("orderid"))
+        query = marking_query("{lines}", FACT.columns, "{arrived}", "orderid")
+        status = F.when(F.col("listed"), "arrived").otherwise("known").alias("status")
+        appended = self.spark.sql(query, lines=super().read(), arrived=arrived).select(*FACT.columns, status)
         return stack([appended, self.held().toDF(*FACT.columns[: len(_LINE)]).withColumn("status", F.lit("held"))])
