@@ -5,7 +5,7 @@ import re
 import pytest
 
 from salesmart.operators import parallelism
-from salesmart.plans.dashboard import charts
+from salesmart.plans.dashboard import charts, rollups
 from salesmart.sources.tables import ParquetSource
 from tests.compare import rows_of
 
@@ -23,6 +23,7 @@ def test_lines_are_not_sorted_for_a_catalog_whose_files_are_small(spark, mixed_d
     [
         charts.run_orders_by_product,
         charts.run_top_products,
+        rollups.run_category_product_rollup,
     ],
 )
 def test_orders_are_counted_in_more_tasks_as_the_lines_outgrow_them(spark, mixed_dir, monkeypatch, run):
