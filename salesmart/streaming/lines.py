@@ -7,12 +7,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from salesmart import model
 from salesmart.operators.keys import Keys
 from salesmart.operators.measures import PERFORMANCE, SUMS, labelled, measure, sums_of
 from salesmart.plans.migration.publish import publish_views
 from salesmart.schemas import FACT, STAR_TABLES
+from salesmart.session import SMALL_TASKS, defaults
 from salesmart.sources.keyed_table import KeyedTable
 from salesmart.sources.scratch import ScratchTable
 from salesmart.sources.staging import watch_csv
@@ -58,6 +60,12 @@ class StagingIngest(FactAppend):
     def watch(self, landing: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         return watch_csv(self.spark, landing, FACT, batch_bytes)
 
+    def start(self, arriving: DataFrame, interval: str | None = None) -> StreamingQuery:
+        # A batch's files are dealt to tasks before the write can ask for small ones. At Spark's usual size, a task
+        # would unpack millions of wide rows and spill them all while it sorts them by month.
+        with defaults(self.spark, SMALL_TASKS):
+            return super().start(arriving, interval)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.append(batch, batch_id)
 
