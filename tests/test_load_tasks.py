@@ -3,12 +3,13 @@
 import pytest
 
 from salesmart.operators import parallelism
+from salesmart.plans.migration.archive import run_archive_into_fact
 from salesmart.plans.quality.validated_load import run_validated_fact_load
 from salesmart.session import defaults
 from tests.handmade import write_source
 
 
-@pytest.mark.parametrize("run", [run_validated_fact_load])
+@pytest.mark.parametrize("run", [run_validated_fact_load, run_archive_into_fact])
 def test_a_large_load_is_not_held_to_the_shuffle_width(spark, tmp_path, configure, monkeypatch, run):
     folder = write_source(
         tmp_path,
