@@ -10,20 +10,25 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import model
 from salesmart.operators.clustering import k_means
+from salesmart.operators.columns import stack
+from salesmart.operators.joins import as_lookup
 from salesmart.operators.measures import labelled
 from salesmart.operators.ordered import BlockWindow
 from salesmart.operators.ranking import top_per_group
 from salesmart.sources.scratch import materialize
-from salesmart.sources.tables import ParquetSource
+from salesmart.sources.tables import ParquetSource, replacing
 
 _PURCHASE = ["customer_id", "productid"]
 # Each cluster is scored as if it had this many average customers more, which steadies small clusters.
 _PRIOR_CUSTOMERS = 20
+# So many places at the top of each taste's ranking are broadcast. The rest is joined by a shuffle.
+_HEAD_PLACES = 4096
+_PLACES_PER_WORD = 32
 
 
 def taste_clusters(purchases: DataFrame, clusters: int = 16, buckets: int = 2**14) -> DataFrame:
@@ -32,8 +37,8 @@ def taste_clusters(purchases: DataFrame, clusters: int = 16, buckets: int = 2**1
     Every purchase counts. Products are hashed into ``buckets``, which bounds the vector of even the largest
     customer, and a bucket weighs less the more customers buy from it.
     """
-    bought = purchases.groupBy("customer_id", F.pmod(F.xxhash64("productid"), F.lit(buckets)).alias("bucket")).count()
-    listed = bought.groupBy("customer_id").agg(F.sum("count").alias("owned"), F.collect_list("bucket").alias("buckets"))
+    bucket = F.pmod(F.xxhash64("productid"), F.lit(buckets))
+    listed = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"), F.collect_set(bucket).alias("buckets"))
     profiles = materialize(listed, "profiles")
     if profiles.isEmpty():
         return profiles.select("customer_id", "owned", F.lit(0).alias("taste"))
@@ -51,7 +56,7 @@ def taste_clusters(purchases: DataFrame, clusters: int = 16, buckets: int = 2**1
 def taste_rankings(purchases: DataFrame, tastes: DataFrame) -> DataFrame:
     """All products in each taste's order of preference, scored by its members' mean ``interest`` in them."""
     sizes = tastes.groupBy("taste").agg(F.count("*").alias("members"))
-    liked = purchases.join(tastes, "customer_id").groupBy("productid", "taste").agg(F.sum("interest").alias("sum"))
+    liked = _with_tastes(purchases, tastes).groupBy("productid", "taste").agg(F.sum("interest").alias("sum"))
     per_product = liked.groupBy("productid").agg(
         F.map_from_entries(F.collect_list(F.struct("taste", "sum"))).alias("by_taste"), F.sum("sum").alias("overall")
     )
@@ -69,27 +74,56 @@ def taste_rankings(purchases: DataFrame, tastes: DataFrame) -> DataFrame:
 def recommend(purchases: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` best products that each customer of ``purchases`` has not bought, or all that remain.
 
-    Someone who owns n products finds them within the first n + ``count`` places of their taste's ranking, each
-    at most ``count`` places after the top or after a product they own. Only those places are tried.
+    Someone who owns n products finds them within the first n + ``count`` places of their taste's ranking. Only
+    those places are tried, and each takes one bit.
     """
     tastes = taste_clusters(purchases)
     ranking = materialize(taste_rankings(purchases, tastes).withColumnRenamed("position", "place"), "rankings")
-    placed = purchases.join(tastes, "customer_id").join(ranking, ["taste", "productid"])
-    taken = placed.where(F.col("place") < F.col("owned") + count).select("customer_id", "taste", "place")
-    starts = taken.union(tastes.select("customer_id", "taste", F.lit(0)))
-    tried = starts.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(count))))
-    nearest = tried.groupBy("customer_id", "taste", (F.col("place") + F.col("step")).alias("place"))
-    free = nearest.agg(F.min("step").alias("step")).where(F.col("step") > 0)
+    customers = tastes.select("customer_id", "taste", (F.col("owned") + count).alias("reach"))
+    free = _free_places(customers, _taken_places(purchases, customers, ranking), count)
     offers = top_per_group(free, ["customer_id"], ["place"], count).join(ranking, ["taste", "place"])
     return offers.select("customer_id", "position", "productid", "score")
 
 
+def _with_tastes(purchases: DataFrame, tastes: DataFrame) -> DataFrame:
+    return purchases.join(as_lookup(tastes), "customer_id")
+
+
+def _taken_places(purchases: DataFrame, customers: DataFrame, ranking: DataFrame) -> DataFrame:
+    """The purchases whose ``place`` is within their customer's ``reach``. Few customers reach beyond the head."""
+    key, in_head = ["taste", "productid"], F.col("place") <= _HEAD_PLACES
+    far_reaching = materialize(customers.where(F.col("reach") > _HEAD_PLACES), "large_customers")
+    head = _with_tastes(purchases, customers).join(F.broadcast(ranking.where(in_head)), key)
+    tail = _with_tastes(purchases, far_reaching).join(ranking.where(~in_head), key)
+    return stack([head, tail]).where(F.col("place") <= F.col("reach"))
+
+
+def _free_places(customers: DataFrame, taken: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` places that are not ``taken`` in each word of a customer's bitmap of places."""
+    key, width = ["customer_id", "taste"], _PLACES_PER_WORD
+    blank = customers.selectExpr(*key, f"explode(sequence(0L, (reach - 1) div {width})) AS word", "0L AS bits")
+    marked = taken.selectExpr(*key, f"(place - 1) div {width}", f"shiftleft(1L, int((place - 1) % {width}))")
+    words = blank.union(marked).groupBy(*key, "word").agg(F.bitwise_not(F.bit_or("bits")).alias("free"))
+    tried = words.selectExpr("*", f"explode(sequence(0, {width - 1})) AS bit")
+    first = tried.where((F.getbit("free", "bit") == 1) & (F.expr("bit_count(free & (shiftleft(1L, bit) - 1))") < count))
+    return first.selectExpr(*key, f"word * {width} + bit + 1 AS place")
+
+
+def _interest(lines: Column) -> Column:
+    """Repeat purchases count, but ever less. As decimals they add up the same in any order, so ties are stable."""
+
+    def weight(number: Column) -> Column:
+        return F.log1p(number).cast("decimal(8,4)")
+
+    # Making a decimal of a double is slow, so the weights of the usual counts are constants.
+    return F.coalesce(*(F.when(lines == usual, weight(F.lit(usual))) for usual in range(4)), weight(lines))
+
+
 def backtest(lines: DataFrame, cutoff: date) -> DataFrame:
     """Recommendations from the lines before ``cutoff``, each marked with whether it was ``bought_later``."""
     before = F.col("orderdate") < cutoff
     pairs = labelled(lines, ["customer_id", "orderdate"]).groupBy(_PURCHASE)
-    # Repeat purchases count, but ever less. As decimals they add up the same in any order, so ties are stable.
-    interest = F.log1p(F.count_if(before)).cast("decimal(8,4)").alias("interest")
+    interest = _interest(F.count_if(before)).alias("interest")
     history = materialize(pairs.agg(interest, F.bool_or(~before).alias("bought_later")), "purchases")
     offers = recommend(history.where(F.col("interest") > 0))
     later = history.where(F.col("interest") == 0).select(*_PURCHASE, "bought_later")
@@ -101,4 +135,5 @@ def run_product_recommendations(
     spark: SparkSession, source_dir: str, cutoff: date = date(1998, 1, 1)
 ) -> DataFrame:
     """Learn five products to offer each customer, and show which of them they went on to buy."""
-    return backtest(model.order_lines(ParquetSource(spark, source_dir)), cutoff)
+    source = ParquetSource(spark, source_dir)
+    return backtest(model.order_lines(replacing(source, order_headers=as_lookup(source["order_headers"]))), cutoff)
