@@ -9,6 +9,7 @@ from salesmart.llm import shingles_numpy, shingles_sql
 from salesmart.llm.corpus import document_key, let, read_table, spare_name
 from salesmart.llm.minhash import LineMatching, ShingleSteps, shared_buckets, similar_components
 from salesmart.operators.joins import join_grouped
+from salesmart.operators.sieve import join_sifted
 from salesmart.sources.scratch import ScratchTable, materialize
 
 _WHITE_SPACE = " \t\n\v\f\r"
@@ -68,8 +69,8 @@ def _surplus_lines(docs: DataFrame, matching: LineMatching, steps: ShingleSteps)
     lines = _lines(docs)
     with (
         ScratchTable(steps.band_buckets(lines, matching), "line_bands") as banded,
-        ScratchTable(shared_buckets(banded), "line_buckets") as members,
-        ScratchTable(_suspects(lines, banded, members), "suspect_lines") as suspects,
+        shared_buckets(banded) as members,
+        _suspects(lines, banded, members) as suspects,
         ScratchTable(suspects.drop("place").dropna().dropDuplicates(["node"]), "line_texts") as texts,
     ):
         roots = similar_components(members, texts.drop("check"), matching, steps)
@@ -82,13 +83,13 @@ def _surplus_lines(docs: DataFrame, matching: LineMatching, steps: ShingleSteps)
         return materialize(later.groupBy("place.document").agg(F.collect_set("place.number").alias("lines")), "surplus")
 
 
-def _suspects(lines: DataFrame, banded: DataFrame, members: DataFrame) -> DataFrame:
+def _suspects(lines: DataFrame, banded: DataFrame, members: DataFrame) -> ScratchTable:
     """The lines that have a copy or share a bucket. Only the latter, which must be compared, keep their text."""
     repeated = banded.where(F.col("copies") > 1).select("node", F.lit(False).alias("compared"))
     reasons = repeated.union(members.select("node", F.lit(True)))
-    wanted = reasons.groupBy("node").agg(F.max("compared").alias("compared"))
-    found = join_grouped(lines, wanted.hint("shuffle_hash"), ["node"])
-    return found.select("place", "node", "check", F.when(F.col("compared"), F.col("line")).alias("line"))
+    text = F.when(F.col("compared"), F.col("line")).alias("line")
+    with ScratchTable(reasons.groupBy("node").agg(F.max("compared").alias("compared")), "wanted_lines") as wanted:
+        return ScratchTable(join_sifted(lines, wanted, "node").select("place", "node", "check", text), "suspect_lines")
 
 
 def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:

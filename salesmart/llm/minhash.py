@@ -26,6 +26,7 @@ from salesmart.llm.corpus import let
 from salesmart.operators.columns import stack
 from salesmart.operators.components import connected_components
 from salesmart.operators.joins import join_grouped
+from salesmart.operators.sieve import join_sifted
 from salesmart.sources.scratch import ScratchTable
 
 SKETCH = [f"bits_{word}" for word in range(16)]
@@ -50,8 +51,16 @@ class LineMatching:
 
     def reached_by(self, common: Column, union: Column) -> Column:
         """Whether ``common / union`` is at least the threshold, decided in whole numbers."""
-        ratio = Fraction(self.threshold).limit_denominator(1_000_000)
-        return common.cast("long") * ratio.denominator >= union.cast("long") * ratio.numerator
+        part, whole = self._ratio()
+        return common.cast("long") * whole >= union.cast("long") * part
+
+    def allows(self, unshared: Column, sizes: Column) -> Column:
+        """Whether two sets match that have ``sizes`` shingles together, of which ``unshared`` are in only one."""
+        part, whole = self._ratio()
+        return unshared.cast("long") * (whole + part) <= sizes.cast("long") * (whole - part)
+
+    def _ratio(self) -> tuple[int, int]:
+        return Fraction(self.threshold).limit_denominator(1_000_000).as_integer_ratio()
 
 
 class ShingleSteps(Protocol):
@@ -62,11 +71,12 @@ class ShingleSteps(Protocol):
     matching_pairs: Callable[[DataFrame, LineMatching], DataFrame]
 
 
-def shared_buckets(banded: DataFrame) -> DataFrame:
+def shared_buckets(banded: DataFrame) -> ScratchTable:
     """``bucket``, ``node`` and ``copies`` for those ``buckets`` of the banded lines that hold several nodes."""
     members = banded.select(F.explode("buckets").alias("bucket"), "node", "copies")
-    shared = members.groupBy("bucket").count().where(F.col("count") > 1)
-    return join_grouped(members, shared.hint("shuffle_hash"), ["bucket"], "left_semi")
+    several = members.groupBy("bucket").count().where(F.col("count") > 1)
+    with ScratchTable(several.select("bucket"), "shared_buckets") as shared:
+        return ScratchTable(join_sifted(members, shared, "bucket"), "line_buckets")
 
 
 def similar_components(members: DataFrame, texts: DataFrame, matching: LineMatching, steps: ShingleSteps) -> DataFrame:
@@ -131,8 +141,7 @@ def sketches_allow(matching: LineMatching) -> Column:
     """
     flipped = F.expr(" + ".join(f"bit_count({name} ^ other_{name})" for name in SKETCH))
     size, other_size = F.col("size"), F.col("other_size")
-    unshared = F.greatest(flipped, F.abs(size - other_size))
-    return matching.reached_by(size + other_size - unshared, size + other_size + unshared)
+    return matching.allows(F.greatest(flipped, F.abs(size - other_size)), size + other_size)
 
 
 def _leader_pairs(members: DataFrame) -> DataFrame:

@@ -15,6 +15,10 @@ from salesmart.llm.minhash import SKETCH, LineMatching, shingles_of, sketches_al
 _SHINGLES_PER_ROW = 16
 _FLIPS_PER_ROW = 8
 
+# Searching a line takes time in the product of both lengths, so longer lines are compared as sets.
+_LONGEST_SEARCHED = 2000
+_SHINGLES_PER_SEARCH = 12
+
 
 def band_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """For each ``node`` among rows of ``node`` and ``line``: its number of ``copies`` and its ``buckets``."""
@@ -60,6 +64,24 @@ def with_sketches(texts: DataFrame, matching: LineMatching) -> DataFrame:
 
 def matching_pairs(pairs: DataFrame, matching: LineMatching) -> DataFrame:
     """``node`` and ``other_node`` of those ``pairs`` of sketched lines whose Jaccard similarity is high enough."""
-    union = F.size(F.array_union(shingles_of("line", matching), shingles_of("other_line", matching)))
+
+    def searchable(line: str) -> Column:
+        return F.length(line).between(matching.shingle, _LONGEST_SEARCHED) & F.is_valid_utf8(line)
+
+    searched = F.col("size") + F.size(_missing_shingles(matching))
+    hashed = F.size(F.array_union(shingles_of("line", matching), shingles_of("other_line", matching)))
+    union = F.when(searchable("line") & searchable("other_line"), searched).otherwise(hashed)
     exact = let(union, lambda size: matching.reached_by(F.col("size") + F.col("other_size") - size, size))
     return pairs.where(F.when(sketches_allow(matching), exact)).select("node", "other_node")
+
+
+def _missing_shingles(matching: LineMatching) -> Column:
+    """The different shingles of ``other_line`` that ``line`` lacks. A run of them that is found whole holds none."""
+
+    def missing_runs(text: Column, shingles: int) -> Column:
+        starts = F.sequence(F.lit(1), F.length(text) - matching.shingle + 1, F.lit(shingles))
+        runs = F.transform(starts, lambda start: F.substring(text, start, shingles + matching.shingle - 1))
+        return F.filter(runs, lambda run: ~F.contains("line", run))
+
+    doubtful = missing_runs(F.col("other_line"), _SHINGLES_PER_SEARCH)
+    return F.array_distinct(F.flatten(F.transform(doubtful, lambda run: missing_runs(run, 1))))
