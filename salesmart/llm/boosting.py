@@ -58,7 +58,8 @@ def fit_trees(examples: np.ndarray, labels: np.ndarray, settings: Boosting = Boo
         return model
 
     edges = np.array([_bin_edges(values, settings.bins) for values in examples.T])
-    binned = np.array([np.searchsorted(upper, values) for upper, values in zip(edges, examples.T)])
+    bin_type = np.min_scalar_type(settings.bins)
+    binned = np.array([np.searchsorted(upper, values).astype(bin_type) for upper, values in zip(edges, examples.T)])
     margins, random = np.full(len(labels), model.bias), np.random.default_rng(settings.seed)
     for tree in range(settings.trees):
         seen = random.permutation(len(edges))[: max(1, round(len(edges) * settings.feature_share))]

@@ -74,7 +74,13 @@ class Tokenizer:
 
 def load_tokenizer(path: str | Path | None = None) -> Tokenizer:
     """Compile a byte-level BPE file of the tokenizers library; by default the one in ``TOKENIZER_DIR``."""
-    described = json.loads(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes())
+    labels, merges, special_tokens = _read_vocabulary(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+    return Tokenizer(TokenAutomaton(labels, merges), _word_pattern(), special_tokens)
+
+
+def _read_vocabulary(path: str | Path) -> tuple[list[bytes], list[Merge], dict[str, int]]:
+    """Each token's bytes, the merges and the special tokens. The parsed file is freed before these are compiled."""
+    described = json.loads(Path(path).read_bytes())
     _require_plain_byte_level(described)
     ids = described["model"]["vocab"]
     shifted = (byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
@@ -84,8 +90,7 @@ def load_tokenizer(path: str | Path | None = None) -> Tokenizer:
     spelled |= {number: token.encode() for token, number in special_tokens.items()}
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in described["model"]["merges"])
     merges = [Merge(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-    labels = [spelled.get(number, b"") for number in range(max(spelled) + 1)]
-    return Tokenizer(TokenAutomaton(labels, merges), _word_pattern(), special_tokens)
+    return [spelled.get(number, b"") for number in range(max(spelled) + 1)], merges, special_tokens
 
 
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -152,10 +157,16 @@ def _word_pattern() -> re.Pattern:
 
 
 def _code_point_ranges(kind: str) -> list[tuple[int, int]]:
-    """Letters and digits differ between Unicode versions, so they are taken from the tokenizers library's own."""
-    script_planes = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x40000))))
-    runs = pre_tokenizers.Split(Regex(f"[^{kind}]+"), "removed").pre_tokenize_str(script_planes)
-    return [(ord(run[0]), ord(run[-1])) for run, _ in runs]
+    """Letters and digits differ between Unicode versions, so they are taken from the tokenizers library's own.
+
+    It is asked a block at a time, as it takes hundreds of bytes per character, which the process then keeps.
+    """
+    splitter, block, ranges = pre_tokenizers.Split(Regex(f"[^{kind}]+"), "removed"), 0x800, []
+    for start in chain(range(0, 0xD800, block), range(0xE000, 0x40000, block)):
+        for run, _ in splitter.pre_tokenize_str("".join(map(chr, range(start, start + block)))):
+            continues = ranges and ranges[-1][1] + 1 == ord(run[0])
+            ranges.append((ranges.pop()[0] if continues else ord(run[0]), ord(run[-1])))
+    return ranges
 
 
 def _gaps(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.corpus import let
-from salesmart.operators.columns import stack
 from salesmart.operators.components import connected_components
 from salesmart.operators.joins import join_grouped
 from salesmart.operators.sieve import join_sifted
@@ -92,23 +91,32 @@ def similar_components(members: DataFrame, texts: DataFrame, matching: LineMatch
     with ScratchTable(steps.with_sketches(texts, matching), "line_profiles") as profiles:
         led = connected_components(verified(_leader_pairs(members))).toDF("node", "root")
         rooted = members.join(led, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
-        crowded, outside = F.col("outsiders") > matching.crowd, F.col("outside")
         with (
             ScratchTable(_with_outsiders(rooted), "mixed_buckets") as mixed,
-            ScratchTable(_by_rare_shingles(mixed.where(crowded), profiles, matching), "divided_buckets") as divided,
+            _outsider_pairs(mixed, profiles, matching) as pairs,
         ):
-            ordinary, hosts = mixed.where(~crowded), divided.where("very_early")
-            pairs = stack(
-                _plausible_pairs(one, other, profiles, matching)
-                for one, other in [
-                    (ordinary, ordinary.where(outside)),
-                    (divided, hosts.where(outside)),
-                    (divided.where(outside), hosts.where(~outside)),
-                ]
-            )
             return connected_components(led.union(verified(pairs))).toDF("node", "root")
 
 
+def _outsider_pairs(mixed: DataFrame, profiles: DataFrame, matching: LineMatching) -> ScratchTable:
+    """The plausible pairs with an outsider in the ``mixed`` buckets.
+
+    Each search is a job of its own. Spark plans and describes a whole job anew after each of its shuffles, so the
+    memory that this takes grows with the square of their number.
+    """
+    crowded, outside = F.col("outsiders") > matching.crowd, F.col("outside")
+    ordinary = mixed.where(~crowded)
+    pairs = ScratchTable(_plausible_pairs(ordinary, ordinary.where(outside), profiles, matching), "line_pairs")
+    if mixed.where(crowded).isEmpty():
+        return pairs
+    with ScratchTable(_by_rare_shingles(mixed.where(crowded), profiles, matching), "divided_buckets") as divided:
+        hosts = divided.where("very_early")
+        for one, other in [(divided, hosts.where(outside)), (divided.where(outside), hosts.where(~outside))]:
+            found = _plausible_pairs(one, other, profiles, matching)
+            pairs = ScratchTable(pairs.rows.union(found).distinct(), "line_pairs", supersedes=pairs)
+    return pairs
+
+
 def shingles_of(line: str, matching: LineMatching) -> Column:
     """The 64-bit hashes of a line's shingles, with their repeats."""
     width = 4 * matching.shingle
