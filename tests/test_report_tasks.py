@@ -14,7 +14,9 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def test_lines_are_not_sorted_for_a_catalog_whose_files_are_small(spark, mixed_dir):
+def test_lines_are_not_sorted_for_a_catalog_whose_files_are_small(spark, mixed_dir, configure):
+    size = parallelism.estimated_bytes(ParquetSource(spark, mixed_dir)["products"])
+    configure("spark.sql.autoBroadcastJoinThreshold", str(size))
     assert "Sort [productid" not in plan_of(charts.run_orders_by_product(spark, mixed_dir))
 
 
