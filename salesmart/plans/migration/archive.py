@@ -99,7 +99,8 @@ def add_archive_to_fact(source: Source, warehouse: Warehouse) -> DataFrame:
             warehouse.replace_partitions(ARCHIVE_LEDGER, new.select("record_id", F.lit(run).alias("run")), "run", [run])
         if noted(run).isEmpty():
             return fact.read().select(FACT.columns)
-        with ScratchTable(parse_records(records.join(noted(run), "record_id", "left_semi")), "archive") as parsed:
+        batch = parse_records(records.join(noted(run), "record_id", "left_semi"))
+        with ScratchTable(batch.select(*(field.name for field in _FIELDS), "reason"), "archive") as parsed:
             fact.append(_accepted_lines(parsed), f"archive_{run}")
         warehouse.set_property(FACT.name, _FINISHED_RUNS, str(run))
 
