@@ -11,7 +11,10 @@ from salesmart import model
 from salesmart.operators.columns import stack
 from salesmart.operators.filters import SLICER_COLUMNS
 from salesmart.operators.measures import PERFORMANCE, aggregates_for, labelled, measure, sums_of
+from salesmart.operators.parallelism import wide_enough_for
 from salesmart.plans.dashboard.charts import STOCK, default_sales
+from salesmart.session import SMALL_TASKS, defaults
+from salesmart.sources.scratch import materialize
 from salesmart.sources.tables import ParquetSource
 
 
@@ -47,10 +50,23 @@ def stock_rollup(products: DataFrame) -> DataFrame:
     return rollup(products, "category", "product", sums_of(STOCK)).fillna(0, STOCK)
 
 
+def in_bounded_tasks(report: DataFrame, catalog: DataFrame) -> DataFrame:
+    """A ``report`` with up to a group per row of ``catalog``, of which no task holds more than a bounded share.
+
+    A grouping takes its width from the session while it runs. Where that is too narrow, the report is therefore
+    computed now and kept in scratch space.
+    """
+    if not (wider := wide_enough_for(catalog)):
+        return report
+    with defaults(report.sparkSession, SMALL_TASKS | wider):
+        return materialize(report, "rollup")
+
+
 def run_category_product_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Performance per product, with category subtotals and a grand total."""
     sales = default_sales(spark, source_dir, "categoryname", "productname")
-    return performance_rollup(sales, "category", "product")
+    catalog = ParquetSource(spark, source_dir)["products"]
+    return in_bounded_tasks(performance_rollup(sales, "category", "product"), catalog)
 
 
 def run_title_employee_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
